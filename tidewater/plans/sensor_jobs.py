@@ -135,3 +135,105 @@ def running_histogram(spark: SparkSession, root: str) -> DataFrame:
 def level_histograms(spark: SparkSession, root: str) -> DataFrame:
     """Final level histogram of every sensor as a map."""
     return running.histogram_map(_readings(spark, root))
+
+
+# Row-wise jobs, routing, partitioning and generated rows.
+
+MAP_PROJECT_SQL = "SELECT seq, CAST(vc * 2 AS INTEGER) AS vc_doubled FROM readings"
+FILTER_PREDICATE_SQL = "SELECT seq, vc FROM readings WHERE vc IS NOT NULL AND vc % 2 = 0"
+FILTER_BY_KEY_SQL = "SELECT seq, id, ts, vc FROM readings WHERE id = 's1'"
+LABEL_PARITY_SQL = """
+SELECT seq, CASE WHEN vc % 2 = 0 THEN '偶数' ELSE '奇数' END || CAST(vc AS VARCHAR) AS label
+FROM readings WHERE vc IS NOT NULL
+"""
+ROUTE_OUTPUTS_SQL = """
+SELECT seq, CASE WHEN id = 's1' THEN 's1' WHEN id = 's2' THEN 's2' ELSE 'main' END AS route
+FROM readings
+"""
+HASH_KEY_COLUMN_SQL = """
+SELECT seq, id, CASE WHEN id IS NULL THEN NULL ELSE CAST(
+  (list_reduce(list_prepend(0::BIGINT, list_transform(
+       list_filter(string_split(id, ''), lambda c: c <> ''), lambda c: ord(c)::BIGINT)),
+     lambda h, u: (h * 31 + u) % 4294967296) + 2147483648) % 4294967296 - 2147483648 AS INTEGER) END
+  AS hash_id
+FROM readings
+"""
+SEQUENCE_SOURCE_SQL = "SELECT 'Number:' || CAST(i AS VARCHAR) AS value FROM range(0, (SELECT count(*) FROM readings)) t(i)"
+
+
+def map_project(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading's level doubled."""
+    from tidewater.operators import projections
+    return projections.map_project(_readings(spark, root))
+
+
+def filter_predicate(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with an even level."""
+    from tidewater.operators import projections
+    return projections.filter_predicate(_readings(spark, root))
+
+
+def filter_by_key(spark: SparkSession, root: str, sensor: str = "s1") -> DataFrame:
+    """Readings of one sensor (exact id match)."""
+    from tidewater.operators import projections
+    return projections.filter_by_key(_readings(spark, root), sensor).select("seq", "id", "ts", "vc")
+
+
+def label_parity(spark: SparkSession, root: str) -> DataFrame:
+    """Levels labelled even or odd."""
+    from tidewater.operators import projections
+    return projections.label_parity(_readings(spark, root))
+
+
+def route_outputs(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Route s1 and s2 to their own outputs and the rest to the main one.
+
+    With ``out_path`` each route is also written to its own folder.
+    """
+    from tidewater.operators import projections
+    routed = projections.route(_readings(spark, root))
+    if out_path:
+        projections.write_routes(routed, out_path)
+    return routed.select("seq", "route")
+
+
+def hash_key_column(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading with the 31-based string hash of its id, applied in SQL
+    through a registered function."""
+    from tidewater.functions.strings import register_string_hash
+    fn = register_string_hash(spark)
+    _readings(spark, root).createOrReplaceTempView("tidewater_readings")
+    return spark.sql(f"SELECT seq, id, {fn}(id) AS hash_id FROM tidewater_readings")
+
+
+def partition_by_key(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
+    """Readings redistributed so that one sensor's rows share a partition."""
+    from tidewater.operators import partitioning
+    return partitioning.partition_by_key(_readings(spark, root).select("seq", "id"), n)
+
+
+def partition_random(spark: SparkSession, root: str, n: int = 4, seed: int = 42) -> DataFrame:
+    """Readings spread evenly by a seeded, retry-stable hash."""
+    from tidewater.operators import partitioning
+    return partitioning.partition_random(_readings(spark, root).select("seq"), n, seed)
+
+
+def partition_rebalance(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
+    """Readings spread round-robin."""
+    from tidewater.operators import partitioning
+    return partitioning.partition_rebalance(_readings(spark, root).select("seq"), n)
+
+
+def generated_table(spark: SparkSession, root: str, seed: int = 42, first: int = 1) -> DataFrame:
+    """A generated table with one row per reading: sequence ``ts`` from
+    ``first``, ``id`` in 1-10 and ``vc`` in 1-100 drawn from seeded hashes."""
+    from tidewater.sources import generators
+    n = _readings(spark, root).count()
+    return generators.generated_table(spark, n, seed=seed, first=first)
+
+
+def sequence_source(spark: SparkSession, root: str, start: int = 0) -> DataFrame:
+    """Numbered text rows 'Number:i', one per reading."""
+    from tidewater.sources import generators
+    n = _readings(spark, root).count()
+    return generators.numbered_rows(spark, n, start=start)
