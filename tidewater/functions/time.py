@@ -14,8 +14,9 @@ def window_start(ts_seconds: Column, size_seconds: int) -> Column:
 
 
 def as_timestamp(seconds: Column) -> Column:
-    """Epoch seconds as a TIMESTAMP instant."""
-    return F.timestamp_seconds(seconds)
+    """Epoch seconds as a TIMESTAMP instant; null where the instant is beyond
+    the TIMESTAMP range instead of failing the job."""
+    return F.timestamp_micros(F.try_multiply(seconds.cast("bigint"), F.lit(1_000_000)))
 
 
 def format_utc(instant: Column, fmt: str = WINDOW_FORMAT) -> Column:

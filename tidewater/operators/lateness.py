@@ -22,12 +22,17 @@ ON_TIME, LATE_ALLOWED, TOO_LATE = "on_time", "late_allowed", "too_late"
 
 
 def late_classes(readings: DataFrame, size: int = 10, delay: int = 3, lateness: int = 2,
-                 key: str = "id", order: str = "seq", ts: str = "ts",
+                 key: str = "id", order: str | list[str] = "seq", ts: str = "ts",
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Readings (non-null key and ``ts``) with ``hi``, ``window_start``
-    (epoch seconds) and ``class``."""
+    (epoch seconds) and ``class``.
+
+    ``order`` is the arrival order: one column, or several compared in turn
+    (the first must be an integer that never decreases along the order).
+    """
     df = readings.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-    scan = Scan(df, [], [order], rows_per_bucket=rows_per_bucket)
+    cols = [order] if isinstance(order, str) else list(order)
+    scan = Scan(df, [], cols, rows_per_bucket=rows_per_bucket)
     summary = scan.summarize(F.max(ts).alias("_bmax"))
     carry = summary.select(BUCKET, F.max("_bmax").over(scan.earlier_buckets).alias("_carry"))
     out = scan.attach(carry)
@@ -51,16 +56,18 @@ def on_time_counts(classes: DataFrame, size: int = 10, key: str = "id") -> DataF
                          as_timestamp(F.col("window_start") + size).alias("window_end"), "cnt")
 
 
-def window_versions(classes: DataFrame, size: int = 10, key: str = "id", order: str = "seq",
+def window_versions(classes: DataFrame, size: int = 10, key: str = "id",
+                    order: str | list[str] = "seq",
                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Results of windows that accept late readings: version 0 is the
     on-time count (when there is one); the j-th late-allowed reading of a
     window, in arrival order, gives version j with count on-time + j."""
     on_time = (classes.where(F.col("class") == ON_TIME)
                .groupBy(key, "window_start").agg(F.count(F.lit(1)).alias("_base")))
-    late = classes.where(F.col("class") == LATE_ALLOWED).select(key, "window_start", order)
-    late = running_aggregates(late, [key, "window_start"], [order],
-                              [("_j", "count", F.col(order))], rows_per_bucket)
+    cols = [order] if isinstance(order, str) else list(order)
+    late = classes.where(F.col("class") == LATE_ALLOWED).select(key, "window_start", *cols)
+    late = running_aggregates(late, [key, "window_start"], cols,
+                              [("_j", "count", F.lit(1))], rows_per_bucket)
     corrections = (late.join(on_time, on=[key, "window_start"], how="left")
                    .select(key, "window_start", F.col("_j").cast("int").alias("version"),
                            (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_j")).alias("cnt")))

@@ -1,0 +1,79 @@
+"""Per-key state across micro-batches for outputs emitted once per row.
+
+Each key's rows of a micro-batch are sorted by their order column once; the
+state holds only what the next batch needs (the last level, the count so
+far).  Batches must bring each key's rows in order, as a keyed topic
+partition does.  A hot key's rows of one batch meet in one call, so batch
+size (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``) bounds that work.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+JUMP_OUTPUT = "seq long, id string, vc int, prev_vc int"
+JUMP_STATE = "prev_vc int"
+COUNT_OUTPUT = "seq long, pos int, word string, cnt long"
+COUNT_STATE = "cnt long"
+TOTAL_OUTPUT = "seq long, id string, total long"
+TOTAL_STATE = "total long"
+
+
+def jump_alerts_stream(readings: DataFrame, limit: int = 10, key: str = "id",
+                       order: str = "seq") -> DataFrame:
+    """Streaming jump alerts; the previous level per sensor lives in state."""
+
+    def step(keys: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
+        prev = state.get[0] if state.exists else 0
+        vc = rows["vc"].to_numpy(dtype=np.int64)
+        before = np.empty_like(vc)
+        before[0] = prev
+        before[1:] = vc[:-1]
+        state.update((int(vc[-1]),))
+        hit = np.abs(vc - before) > limit
+        yield pd.DataFrame({"seq": rows[order].to_numpy()[hit], "id": keys[0],
+                            "vc": vc[hit].astype(np.int32), "prev_vc": before[hit].astype(np.int32)})
+
+    valid = readings.where(F.col(key).isNotNull() & F.col("vc").isNotNull()).select(order, key, "vc")
+    return valid.groupBy(key).applyInPandasWithState(
+        step, JUMP_OUTPUT, JUMP_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def running_total_stream(readings: DataFrame, key: str = "id", order: str = "seq") -> DataFrame:
+    """Streaming per-key running total, one row per reading."""
+
+    def step(keys: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
+        base = state.get[0] if state.exists else 0
+        totals = base + np.cumsum(rows["vc"].to_numpy(dtype=np.int64))
+        state.update((int(totals[-1]),))
+        yield pd.DataFrame({"seq": rows[order].to_numpy(), "id": keys[0], "total": totals})
+
+    valid = readings.where(F.col(key).isNotNull() & F.col("vc").isNotNull()).select(order, key, "vc")
+    return valid.groupBy(key).applyInPandasWithState(
+        step, TOTAL_OUTPUT, TOTAL_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def running_word_count_stream(tokens: DataFrame) -> DataFrame:
+    """Streaming count per token occurrence; the count per word lives in state.
+
+    ``tokens`` has ``seq, pos, word`` (see :func:`tidewater.operators.text.tokenize`).
+    """
+
+    def step(keys: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
+        base = state.get[0] if state.exists else 0
+        counts = base + np.arange(1, len(rows) + 1, dtype=np.int64)
+        state.update((int(counts[-1]),))
+        yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "pos": rows["pos"].to_numpy(dtype=np.int32),
+                            "word": keys[0], "cnt": counts})
+
+    return tokens.groupBy("word").applyInPandasWithState(
+        step, COUNT_OUTPUT, COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
