@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optionally signed run of ASCII digits and nothing else.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+# An optionally signed run of ASCII digits and nothing else (\z: not even a
+# trailing line terminator, which `$` would let through).
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def strict_long(text: Column) -> Column:

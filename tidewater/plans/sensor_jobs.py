@@ -45,10 +45,15 @@ SELECT seq, id,
 """
 
 RUNNING_MAX_BY_SQL = f"""
-SELECT seq, id, arg_max(seq, (vc, -seq)) OVER w AS max_seq,
-       arg_max(ts, (vc, -seq)) OVER w AS ts, max(vc) OVER w AS vc
+SELECT seq, id, arg_max({{'s': seq, 't': ts}}, (vc, -seq)) OVER w AS best
 {_VALID} WINDOW w AS ({_RUN})
 """
+RUNNING_MAX_BY_SQL = f"""
+SELECT seq, id, best.s AS max_seq, best.t AS ts, max(vc) OVER w AS vc
+FROM (SELECT seq, id, vc, arg_max({{'s': seq, 't': ts}}, (vc, -seq)) OVER w AS best
+      {_VALID} WINDOW w AS ({_RUN}))
+WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
 
 RUNNING_REDUCE_SQL = f"""
 SELECT seq, id, ts, CAST(sum(vc) OVER ({_RUN}) AS BIGINT) AS vc_sum

@@ -205,3 +205,59 @@ def sql_stream_view_stream(spark: SparkSession, root: str, trigger: str | None =
     finish(aggregates.record_appends(spark.sql(f"SELECT * FROM {view}"), f"{work}/out",
                                      f"{work}/checkpoint", trigger))
     return spark.read.schema("seq long, words string").parquet(f"{work}/out")
+
+
+# Reference SQL (DuckDB dialect) for the final results of the jobs above.
+_VALID_LINES = r"""
+WITH f AS (SELECT partition_id, record_offset, record_time, value,
+                  string_split(value, ',') AS p FROM sensor_lines)
+SELECT partition_id, record_offset, record_time, p[1] AS id, CAST(p[2] AS BIGINT) AS ts,
+       CAST(p[3] AS INTEGER) AS vc
+FROM f
+WHERE value IS NOT NULL AND len(p) >= 3
+  AND regexp_full_match(p[2], '[+-]?[0-9]+') AND regexp_full_match(p[3], '[+-]?[0-9]+')
+  AND TRY_CAST(p[2] AS BIGINT) IS NOT NULL AND TRY_CAST(p[3] AS INTEGER) IS NOT NULL
+"""
+
+SENSOR_INGEST_SQL = f"SELECT partition_id, record_offset, id, ts, vc FROM ({_VALID_LINES})"
+
+SENSOR_REJECTS_SQL = f"""
+SELECT s.partition_id, s.record_offset, s.value FROM sensor_lines s
+WHERE NOT EXISTS (SELECT 1 FROM ({_VALID_LINES}) v
+                  WHERE v.partition_id = s.partition_id AND v.record_offset = s.record_offset)
+"""
+
+EXACTLY_ONCE_DELIVERY_SQL = "SELECT partition_id, record_offset, value FROM sensor_lines"
+KAFKA_SOURCE_SQL = EXACTLY_ONCE_DELIVERY_SQL
+PARTITION_ROW_COUNT_SQL = "SELECT source_partition, count(*) AS cnt FROM readings GROUP BY 1"
+
+WINDOW_LATE_REPORT_SQL = f"""
+WITH v AS ({_VALID_LINES}),
+c0 AS (SELECT *, ts - ((ts % 10) + 10) % 10 AS ws,
+              max(ts) OVER (ORDER BY record_time, partition_id, record_offset
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hi FROM v),
+c AS (SELECT *, CASE WHEN hi IS NULL OR hi - 3 < ws + 10 THEN 'on_time'
+                     WHEN hi - 3 < ws + 12 THEN 'late_allowed' ELSE 'too_late' END AS class FROM c0),
+base AS (SELECT id, ws, count(*) AS n FROM c WHERE class = 'on_time' GROUP BY 1, 2),
+late AS (SELECT id, ws, CAST(row_number() OVER (PARTITION BY id, ws
+                             ORDER BY record_time, partition_id, record_offset) AS INTEGER) AS version
+         FROM c WHERE class = 'late_allowed'),
+res AS (SELECT id, ws, 0 AS version, n AS cnt FROM base
+        UNION ALL
+        SELECT l.id, l.ws, l.version, coalesce(b.n, 0) + l.version FROM late l
+        LEFT JOIN base b ON l.id = b.id AND l.ws = b.ws)
+SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 10) * 1000000) AS window_end,
+       version, CAST(cnt AS BIGINT) AS cnt FROM res
+"""
+
+def _upsert_sql() -> str:
+    from tidewater.plans.cdc_jobs import UPSERT_LATEST_SQL
+    return f"""
+SELECT '{{"id":' || CAST(id AS VARCHAR) || '}}' AS key,
+       CASE WHEN op = 'd' THEN NULL
+            ELSE json_object('id', id, 'name', name, 'description', description)::VARCHAR END AS value
+FROM ({UPSERT_LATEST_SQL})
+"""
+
+
+CDC_UPSERT_SINK_SQL = _upsert_sql()
