@@ -46,7 +46,7 @@ WHERE rn = 1
 
 UPSERT_LATEST_SQL = _LATEST
 CDC_LIVE_ROWS_SQL = f"SELECT id, name, description, age, op FROM ({_LATEST}) WHERE op IN ('c', 'u')"
-CDC_REPLICATE_SQL = f"SELECT id, name, description FROM ({_LATEST}) WHERE op IN ('r', 'c', 'u')"
+PRODUCTS_MIRROR_SQL = f"SELECT id, name, description FROM ({_LATEST}) WHERE op IN ('r', 'c', 'u')"
 CDC_TABLE_COUNT_SQL = f"SELECT count(*) AS cnt FROM ({_LATEST}) WHERE op IN ('r', 'c', 'u')"
 
 

@@ -34,7 +34,7 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
     return text.word_count(lines_of_table(spark, root, "word_lines"))
 
 
-def running_word_count_batch(spark: SparkSession, root: str) -> DataFrame:
+def running_word_count(spark: SparkSession, root: str) -> DataFrame:
     """At every token occurrence, the count of that word so far (batch form)."""
     return text.running_word_count(read_table(spark, root, "word_lines"))
 
