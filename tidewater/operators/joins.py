@@ -75,14 +75,17 @@ def threshold_alert(readings: DataFrame, thresholds: DataFrame, order: str = "se
                                 F.lit(None).cast("int").alias("vc"), "threshold")
         merged = vals.withColumn("threshold", F.lit(None).cast("int")).unionByName(ctl)
         scan = Scan(merged, [], [order], rows_per_bucket=rows_per_bucket)
-        marked = F.when(F.col("threshold").isNotNull(), F.col(order))
-        summary = scan.summarize(F.max_by("threshold", marked).alias("_bthr"))
-        carry = summary.select(
-            BUCKET, F.last("_bthr", ignorenulls=True).over(scan.earlier_buckets).alias("_cthr"))
-        out = scan.attach(carry)
+        if scan.single:
+            out = scan.df.withColumn("_cthr", F.lit(None).cast("int"))
+        else:
+            marked = F.when(F.col("threshold").isNotNull(), F.col(order))
+            summary = scan.summarize(F.max_by("threshold", marked).alias("_bthr"))
+            carry = summary.select(
+                BUCKET, F.last("_bthr", ignorenulls=True).over(scan.earlier_buckets).alias("_cthr"))
+            out = scan.attach(carry)
         current = F.last("threshold", ignorenulls=True).over(scan.before)
         out = (out.withColumn("_in_force", F.coalesce(current, F.col("_cthr"), F.lit(0)))
                .where(F.col("vc").isNotNull())
-               .drop("threshold").withColumnRenamed("_in_force", "threshold"))
+               .drop("threshold", BUCKET).withColumnRenamed("_in_force", "threshold"))
     return (out.where(F.col("vc") > F.col("threshold"))
             .select(order, "id", "vc", F.col("threshold").cast("int").alias("threshold")))

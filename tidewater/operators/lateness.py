@@ -33,9 +33,12 @@ def late_classes(readings: DataFrame, size: int = 10, delay: int = 3, lateness:
     df = readings.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
     cols = [order] if isinstance(order, str) else list(order)
     scan = Scan(df, [], cols, rows_per_bucket=rows_per_bucket)
-    summary = scan.summarize(F.max(ts).alias("_bmax"))
-    carry = summary.select(BUCKET, F.max("_bmax").over(scan.earlier_buckets).alias("_carry"))
-    out = scan.attach(carry)
+    if scan.single:
+        out = scan.df.withColumn("_carry", F.lit(None).cast("bigint"))
+    else:
+        summary = scan.summarize(F.max(ts).alias("_bmax"))
+        carry = summary.select(BUCKET, F.max("_bmax").over(scan.earlier_buckets).alias("_carry"))
+        out = scan.attach(carry)
     hi = F.greatest(F.max(ts).over(scan.before), F.col("_carry"))
     out = (out.withColumn("hi", hi).drop("_carry", BUCKET)
            .withColumn("window_start", window_start(F.col(ts), size)))
@@ -61,19 +64,27 @@ def window_versions(classes: DataFrame, size: int = 10, key: str = "id",
                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Results of windows that accept late readings: version 0 is the
     on-time count (when there is one); the j-th late-allowed reading of a
-    window, in arrival order, gives version j with count on-time + j."""
-    on_time = (classes.where(F.col("class") == ON_TIME)
-               .groupBy(key, "window_start").agg(F.count(F.lit(1)).alias("_base")))
+    window, in arrival order, gives version j with count on-time + j.
+
+    One ordered scan per ``(key, window)`` gives each row the window's
+    on-time total, its running on-time count (the first on-time row emits
+    version 0) and its running late count (version j).
+    """
     cols = [order] if isinstance(order, str) else list(order)
-    late = classes.where(F.col("class") == LATE_ALLOWED).select(key, "window_start", *cols)
-    late = running_aggregates(late, [key, "window_start"], cols,
-                              [("_j", "count", F.lit(1))], rows_per_bucket)
-    corrections = (late.join(on_time, on=[key, "window_start"], how="left")
-                   .select(key, "window_start", F.col("_j").cast("int").alias("version"),
-                           (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_j")).alias("cnt")))
-    firsts = on_time.select(key, "window_start", F.lit(0).alias("version"),
-                            F.col("_base").alias("cnt"))
-    out = firsts.unionByName(corrections)
+    on = (F.col("class") == ON_TIME).cast("int")
+    late = (F.col("class") == LATE_ALLOWED).cast("int")
+    rows = (classes.where(F.col("class").isin(ON_TIME, LATE_ALLOWED))
+            .select(key, "window_start", *cols, on.alias("_on"), late.alias("_late")))
+    scanned = running_aggregates(rows, [key, "window_start"], cols, [
+        ("_on_total", "total", F.col("_on")),
+        ("_on_run", "sum", F.col("_on")),
+        ("_j", "sum", F.col("_late")),
+    ], rows_per_bucket)
+    first_on = (F.col("_on") == 1) & (F.col("_on_run") == 1)
+    out = scanned.where(first_on | (F.col("_late") == 1)).select(
+        key, "window_start",
+        F.when(first_on, F.lit(0)).otherwise(F.col("_j")).cast("int").alias("version"),
+        F.when(first_on, F.col("_on_total")).otherwise(F.col("_on_total") + F.col("_j")).alias("cnt"))
     return out.select(key, as_timestamp(F.col("window_start")).alias("window_start"),
                       as_timestamp(F.col("window_start") + size).alias("window_end"),
                       "version", F.col("cnt").cast("bigint").alias("cnt"))

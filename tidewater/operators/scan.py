@@ -37,31 +37,23 @@ def int_div(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
-def with_buckets(df: DataFrame, on: str | Column,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``_bucket``: contiguous equal-width ranges of the integer ``on``.
-
-    There are ``ceil(count / rows_per_bucket)`` buckets.  Rows whose ``on``
-    is null get a null bucket.
-    """
-    on_col = (F.col(on) if isinstance(on, str) else on).cast("bigint")
-    stats = df.agg(F.struct(
-        F.min(on_col).alias("lo"),
-        F.max(on_col).alias("hi"),
-        F.count(on_col).alias("n"),
-    ).alias("s")).scalar()
-    n_buckets = F.greatest(F.lit(1).cast("bigint"),
-                           F.ceil(stats["n"] / F.lit(rows_per_bucket)).cast("bigint"))
-    width = int_div(stats["hi"] - stats["lo"], n_buckets) + F.lit(1)
-    return df.withColumn(BUCKET, int_div(on_col - stats["lo"], width))
+def _spec(cols: Sequence[str]):
+    return Window.partitionBy(*cols) if cols else Window
 
 
 class Scan:
     """Bucketed ordered scan of ``df`` per ``keys`` in ``order``.
 
-    ``bucket_on`` (default: the first order column) must be a BIGINT-castable
-    column that is non-decreasing along ``order``.  ``keys`` may be empty for
-    a scan over the whole table.
+    ``bucket_on`` (default: the first order column) must be an integer
+    column that never decreases along ``order``.  ``keys`` may be empty for a
+    scan over the whole table.
+
+    The bucket bounds come from one small aggregation (min, max and count of
+    ``bucket_on``) run when the scan is built.  Any bounds give the same
+    results, since buckets are only contiguous ranges of the order; the
+    bounds only decide how evenly the work spreads.  When everything fits in
+    one bucket (``single``) the scan is a plain per-key window and the carry
+    step is skipped.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -69,14 +61,24 @@ class Scan:
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET):
         self.keys = list(keys)
         self.order = list(order)
-        self.df = with_buckets(df, bucket_on if bucket_on is not None else self.order[0],
-                               rows_per_bucket)
-        self.part = self.keys + [BUCKET]
+        on = bucket_on if bucket_on is not None else self.order[0]
+        on_col = (F.col(on) if isinstance(on, str) else on).cast("bigint")
+        stats = df.agg(F.min(on_col).alias("lo"), F.max(on_col).alias("hi"),
+                       F.count(on_col).alias("n")).first()
+        n_buckets = max(1, -(-int(stats.n or 0) // rows_per_bucket))
+        self.single = n_buckets == 1
+        if self.single:
+            self.df = df.withColumn(BUCKET, F.lit(0).cast("bigint"))
+            self.part = list(self.keys)
+        else:
+            width = (int(stats.hi) - int(stats.lo)) // n_buckets + 1
+            self.df = df.withColumn(BUCKET, int_div(on_col - F.lit(int(stats.lo)), F.lit(width)))
+            self.part = self.keys + [BUCKET]
 
-    # Windows inside one (key, bucket) group.
+    # Windows inside one (key, bucket) group (one key when ``single``).
     @property
     def within(self):
-        return Window.partitionBy(*self.part).orderBy(*self.order)
+        return _spec(self.part).orderBy(*self.order)
 
     @property
     def upto(self):
@@ -86,21 +88,26 @@ class Scan:
     def before(self):
         return self.within.rowsBetween(Window.unboundedPreceding, -1)
 
+    @property
+    def whole_key(self):
+        """All rows of the key, in order (for ``single`` scans)."""
+        return _spec(self.keys).orderBy(*self.order).rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing)
+
     # Windows over the per-(key, bucket) summary table.
     @property
     def buckets(self):
-        spec = Window.partitionBy(*self.keys) if self.keys else Window
-        return spec.orderBy(BUCKET)
+        return _spec(self.keys).orderBy(BUCKET)
 
     @property
     def earlier_buckets(self):
         return self.buckets.rowsBetween(Window.unboundedPreceding, -1)
 
     def summarize(self, *aggs: Column, source: DataFrame | None = None) -> DataFrame:
-        return (source if source is not None else self.df).groupBy(*self.part).agg(*aggs)
+        return (source if source is not None else self.df).groupBy(*self.keys, BUCKET).agg(*aggs)
 
     def attach(self, carry: DataFrame, df: DataFrame | None = None) -> DataFrame:
-        return (df if df is not None else self.df).join(carry, on=self.part, how="left")
+        return (df if df is not None else self.df).join(carry, on=self.keys + [BUCKET], how="left")
 
     def last_in_order(self, value: Column) -> Column:
         """Aggregate: ``value`` at the last row in scan order of a group."""
@@ -115,11 +122,27 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Add running aggregates per key in ``order``, up to and including each row.
 
     ``specs`` holds ``(name, kind, value)`` with kind ``sum``, ``count``,
-    ``max``, ``min`` or ``first``; ``max``/``min`` accept structs, which gives
-    arg-max style results, and ``first`` is the value at the key's first row.
-    Sums and counts come out as BIGINT.
+    ``max``, ``min``, ``first`` or ``total``; ``max``/``min`` accept structs,
+    which gives arg-max style results, ``first`` is the value at the key's
+    first row and ``total`` the sum over all the key's rows.  Sums and counts
+    come out as BIGINT.
     """
     scan = Scan(df, keys, order, bucket_on, rows_per_bucket)
+    if scan.single:
+        out = scan.df
+        for name, kind, value in specs:
+            if kind in ("sum", "count"):
+                agg = F.sum(value) if kind == "sum" else F.count(value)
+                out = out.withColumn(name, agg.over(scan.upto).cast("bigint"))
+            elif kind in ("max", "min"):
+                out = out.withColumn(name, (F.max if kind == "max" else F.min)(value).over(scan.upto))
+            elif kind == "first":
+                out = out.withColumn(name, F.first(value).over(scan.whole_key))
+            elif kind == "total":
+                out = out.withColumn(name, F.sum(value).over(scan.whole_key).cast("bigint"))
+            else:
+                raise ValueError(f"unknown running aggregate kind {kind!r}")
+        return out.drop(BUCKET)
     scan_order = F.col(scan.order[0]) if len(scan.order) == 1 else F.struct(*scan.order)
     summary_aggs, carry_cols = [], []
     for name, kind, value in specs:
@@ -137,10 +160,14 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             summary_aggs.append(F.min_by(F.struct(value.alias("v")), scan_order).alias(part_name))
             whole = scan.buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
             carry_cols.append(F.first(part_name).over(whole).alias(carry_name))
+        elif kind == "total":
+            summary_aggs.append(F.sum(value).cast("bigint").alias(part_name))
+            whole = scan.buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            carry_cols.append(F.sum(part_name).over(whole).alias(carry_name))
         else:
             raise ValueError(f"unknown running aggregate kind {kind!r}")
     summary = scan.summarize(*summary_aggs)
-    carry = summary.select(*scan.part, *carry_cols)
+    carry = summary.select(*scan.keys, BUCKET, *carry_cols)
     out = scan.attach(carry)
     for name, kind, value in specs:
         carry_col = F.col(f"_c_{name}")
@@ -154,6 +181,8 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             out = out.withColumn(name, F.greatest(carry_col, F.max(value).over(scan.upto)))
         elif kind == "first":
             out = out.withColumn(name, carry_col["v"])
+        elif kind == "total":
+            out = out.withColumn(name, carry_col.cast("bigint"))
         else:
             out = out.withColumn(name, F.least(carry_col, F.min(value).over(scan.upto)))
     drop = [BUCKET] + [f"_c_{n}" for n, _, _ in specs]
@@ -168,8 +197,10 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for the first row).  ``value`` may be a struct."""
     scan = Scan(df, keys, order, bucket_on, rows_per_bucket)
     wrapped = F.struct(value.alias("v"))
+    if scan.single:
+        return scan.df.withColumn(name, F.lag(wrapped).over(scan.within)["v"]).drop(BUCKET)
     summary = scan.summarize(scan.last_in_order(wrapped).alias("_last"))
-    carry = summary.select(*scan.part, F.lag("_last").over(scan.buckets).alias("_carry"))
+    carry = summary.select(*scan.keys, BUCKET, F.lag("_last").over(scan.buckets).alias("_carry"))
     out = scan.attach(carry)
     prev = F.coalesce(F.lag(wrapped).over(scan.within), F.col("_carry"))
     return out.withColumn(name, prev["v"]).drop("_carry", BUCKET)
@@ -202,17 +233,19 @@ def running_top_values(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     win, mcols = chained_top(scan.df, scan.upto, scan.within, value, k)
     local = F.filter(F.array(*[F.col(c) for c in mcols]), lambda x: x.isNotNull())
     win = win.withColumn("_local", local).drop(*mcols)
+    if scan.single:
+        return win.withColumnRenamed("_local", name).drop(BUCKET)
     # Top k of each (key, bucket): the in-bucket result at its last row.
-    summary = win.groupBy(*scan.part).agg(scan.last_in_order(F.col("_local")).alias("_bt"))
+    summary = scan.summarize(scan.last_in_order(F.col("_local")).alias("_bt"), source=win)
     # Prefix top k over earlier buckets: explode the <= k values per bucket and
     # run the same chained maxima over the small table.
-    exploded = summary.select(*scan.part, F.posexplode("_bt").alias("_i", "_v"))
-    ex_spec = (Window.partitionBy(*scan.keys) if scan.keys else Window).orderBy(BUCKET, "_i")
+    exploded = summary.select(*scan.keys, BUCKET, F.posexplode("_bt").alias("_i", "_v"))
+    ex_spec = _spec(scan.keys).orderBy(BUCKET, "_i")
     ex_upto = ex_spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ex, ecols = chained_top(exploded, ex_upto, ex_spec, "_v", k, prefix="_e")
-    incl = ex.groupBy(*scan.part).agg(
+    incl = ex.groupBy(*scan.keys, BUCKET).agg(
         F.max_by(F.array(*[F.col(c) for c in ecols]), F.col("_i")).alias("_incl"))
-    carry = incl.select(*scan.part, F.lag("_incl").over(scan.buckets).alias("_carry"))
+    carry = incl.select(*scan.keys, BUCKET, F.lag("_incl").over(scan.buckets).alias("_carry"))
     out = scan.attach(carry, win)
     merged = F.concat(F.coalesce(F.filter("_carry", lambda x: x.isNotNull()),
                                  F.array().cast(f"array<{df.schema[value].dataType.simpleString()}>")),

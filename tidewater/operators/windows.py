@@ -91,20 +91,26 @@ def sessions(readings: DataFrame, gap: int = 10, key: str = "id", ts: str = "ts"
     starts = (prev.isNull() | (F.col(ts) - prev > gap)).cast("int")
     local = scan.df.withColumn("_start", starts).withColumn(
         "_j", F.sum("_start").over(scan.upto) - 1)
-    pieces = local.groupBy(*scan.part, "_j").agg(
-        F.min(ts).alias("_lo"), F.max(ts).alias("_hi"), F.count(F.lit(1)).alias("_cnt"))
-    per_bucket = pieces.groupBy(*scan.part).agg(
-        F.min("_lo").alias("_blo"), F.max("_hi").alias("_bhi"), F.count(F.lit(1)).alias("_bn"))
-    prev_hi = F.lag("_bhi").over(scan.buckets)
-    merged = (prev_hi.isNotNull() & (F.col("_blo") - prev_hi <= gap)).cast("bigint")
-    carry = (per_bucket.withColumn("_merge", merged)
-             .withColumn("_new", F.col("_bn") - F.col("_merge"))
-             .withColumn("_before", F.coalesce(F.sum("_new").over(scan.earlier_buckets), F.lit(0)))
-             .select(*scan.part, "_merge", "_before"))
-    numbered = pieces.join(carry, on=scan.part).withColumn(
-        "_session", F.col("_before") + F.col("_j") - F.col("_merge"))
-    out = numbered.groupBy(key, "_session").agg(
-        F.min("_lo").alias("_first"), F.max("_hi").alias("_last"),
-        F.sum("_cnt").cast("bigint").alias("cnt"))
+    if scan.single:
+        out = local.groupBy(key, "_j").agg(
+            F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("cnt"))
+    else:
+        part = [key, BUCKET]
+        pieces = local.groupBy(*part, "_j").agg(
+            F.min(ts).alias("_lo"), F.max(ts).alias("_hi"), F.count(F.lit(1)).alias("_cnt"))
+        per_bucket = pieces.groupBy(*part).agg(
+            F.min("_lo").alias("_blo"), F.max("_hi").alias("_bhi"), F.count(F.lit(1)).alias("_bn"))
+        prev_hi = F.lag("_bhi").over(scan.buckets)
+        merged = (prev_hi.isNotNull() & (F.col("_blo") - prev_hi <= gap)).cast("bigint")
+        carry = (per_bucket.withColumn("_merge", merged)
+                 .withColumn("_new", F.col("_bn") - F.col("_merge"))
+                 .withColumn("_before", F.coalesce(F.sum("_new").over(scan.earlier_buckets),
+                                                   F.lit(0)))
+                 .select(*part, "_merge", "_before"))
+        numbered = pieces.join(carry, on=part).withColumn(
+            "_session", F.col("_before") + F.col("_j") - F.col("_merge"))
+        out = numbered.groupBy(key, "_session").agg(
+            F.min("_lo").alias("_first"), F.max("_hi").alias("_last"),
+            F.sum("_cnt").cast("bigint").alias("cnt"))
     return out.select(key, as_timestamp(F.col("_first")).alias("session_start"),
                       as_timestamp(F.col("_last") + gap).alias("session_end"), "cnt")

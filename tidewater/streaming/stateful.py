@@ -1,10 +1,13 @@
 """Per-key state across micro-batches for outputs emitted once per row.
 
-Each key's rows of a micro-batch are sorted by their order column once; the
-state holds only what the next batch needs (the last level, the count so
-far).  Batches must bring each key's rows in order, as a keyed topic
-partition does.  A hot key's rows of one batch meet in one call, so batch
-size (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``) bounds that work.
+Keys are grouped by a hash bucket (``groups`` of them), so one vectorized
+pandas call serves many keys of a micro-batch and the per-call overhead does
+not grow with the number of keys.  A bucket's state is a map from key to
+what the next batch needs (the last level, the count so far).  Each key's
+rows of a batch are ordered once; batches must bring each key's rows in
+order, as a keyed topic partition does.  A hot key's rows of one batch meet
+in one call, so batch size (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``)
+bounds that work.
 """
 
 from __future__ import annotations
@@ -18,62 +21,98 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 JUMP_OUTPUT = "seq long, id string, vc int, prev_vc int"
-JUMP_STATE = "prev_vc int"
 COUNT_OUTPUT = "seq long, pos int, word string, cnt long"
-COUNT_STATE = "cnt long"
 TOTAL_OUTPUT = "seq long, id string, total long"
-TOTAL_STATE = "total long"
+_STATE = "keys array<string>, vals array<long>"
+DEFAULT_GROUPS = 256
+
+
+def _grouped(df: DataFrame, key: str, groups: int) -> DataFrame:
+    return df.withColumn("_g", F.pmod(F.xxhash64(F.col(key)), F.lit(groups)).cast("int"))
+
+
+def _load(state: GroupState) -> dict:
+    if not state.exists:
+        return {}
+    keys, vals = state.get
+    return dict(zip(keys, vals))
+
+
+def _save(state: GroupState, memory: dict) -> None:
+    state.update((list(memory.keys()), [int(v) for v in memory.values()]))
+
+
+def _per_key_scan(rows: pd.DataFrame, key: str, order: list[str], value: str,
+                  memory: dict, kind: str) -> pd.DataFrame:
+    """Vectorized per-key scan of one batch: previous value or running sum
+    or running count, starting from ``memory``; updates ``memory``."""
+    rows = rows.sort_values([key, *order], kind="stable").reset_index(drop=True)
+    keys = rows[key]
+    start = keys.map(memory).fillna(0).astype(np.int64) if memory else pd.Series(0, index=rows.index, dtype=np.int64)
+    first = keys.ne(keys.shift())
+    if kind == "previous":
+        vals = rows[value].astype(np.int64)
+        out = vals.shift(1).where(~first, start).astype(np.int64)
+        last = vals.groupby(keys, sort=False).last()
+    elif kind == "sum":
+        out = vals = rows[value].astype(np.int64).groupby(keys, sort=False).cumsum() + start
+        last = out.groupby(keys, sort=False).last()
+    else:  # count
+        out = rows.groupby(keys, sort=False).cumcount().astype(np.int64) + 1 + start
+        last = out.groupby(keys, sort=False).last()
+    memory.update(last.to_dict())
+    rows["_out"] = out
+    return rows
 
 
 def jump_alerts_stream(readings: DataFrame, limit: int = 10, key: str = "id",
-                       order: str = "seq") -> DataFrame:
+                       order: str = "seq", groups: int = DEFAULT_GROUPS) -> DataFrame:
     """Streaming jump alerts; the previous level per sensor lives in state."""
 
-    def step(keys: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
-        prev = state.get[0] if state.exists else 0
-        vc = rows["vc"].to_numpy(dtype=np.int64)
-        before = np.empty_like(vc)
-        before[0] = prev
-        before[1:] = vc[:-1]
-        state.update((int(vc[-1]),))
-        hit = np.abs(vc - before) > limit
-        yield pd.DataFrame({"seq": rows[order].to_numpy()[hit], "id": keys[0],
-                            "vc": vc[hit].astype(np.int32), "prev_vc": before[hit].astype(np.int32)})
+    def step(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        memory = _load(state)
+        rows = _per_key_scan(pd.concat(list(chunks), ignore_index=True), key, [order], "vc",
+                             memory, "previous")
+        _save(state, memory)
+        hit = (rows["vc"].astype(np.int64) - rows["_out"]).abs() > limit
+        sel = rows[hit]
+        yield pd.DataFrame({"seq": sel[order], "id": sel[key], "vc": sel["vc"].astype(np.int32),
+                            "prev_vc": sel["_out"].astype(np.int32)})
 
     valid = readings.where(F.col(key).isNotNull() & F.col("vc").isNotNull()).select(order, key, "vc")
-    return valid.groupBy(key).applyInPandasWithState(
-        step, JUMP_OUTPUT, JUMP_STATE, "append", GroupStateTimeout.NoTimeout)
+    return _grouped(valid, key, groups).groupBy("_g").applyInPandasWithState(
+        step, JUMP_OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def running_total_stream(readings: DataFrame, key: str = "id", order: str = "seq") -> DataFrame:
+def running_total_stream(readings: DataFrame, key: str = "id", order: str = "seq",
+                         groups: int = DEFAULT_GROUPS) -> DataFrame:
     """Streaming per-key running total, one row per reading."""
 
-    def step(keys: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
-        base = state.get[0] if state.exists else 0
-        totals = base + np.cumsum(rows["vc"].to_numpy(dtype=np.int64))
-        state.update((int(totals[-1]),))
-        yield pd.DataFrame({"seq": rows[order].to_numpy(), "id": keys[0], "total": totals})
+    def step(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        memory = _load(state)
+        rows = _per_key_scan(pd.concat(list(chunks), ignore_index=True), key, [order], "vc",
+                             memory, "sum")
+        _save(state, memory)
+        yield pd.DataFrame({"seq": rows[order], "id": rows[key], "total": rows["_out"]})
 
     valid = readings.where(F.col(key).isNotNull() & F.col("vc").isNotNull()).select(order, key, "vc")
-    return valid.groupBy(key).applyInPandasWithState(
-        step, TOTAL_OUTPUT, TOTAL_STATE, "append", GroupStateTimeout.NoTimeout)
+    return _grouped(valid, key, groups).groupBy("_g").applyInPandasWithState(
+        step, TOTAL_OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def running_word_count_stream(tokens: DataFrame) -> DataFrame:
-    """Streaming count per token occurrence; the count per word lives in state.
+def running_word_count_stream(tokens: DataFrame, groups: int = DEFAULT_GROUPS) -> DataFrame:
+    """Streaming count per token occurrence; counts per word live in state.
 
     ``tokens`` has ``seq, pos, word`` (see :func:`tidewater.operators.text.tokenize`).
     """
 
-    def step(keys: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
-        base = state.get[0] if state.exists else 0
-        counts = base + np.arange(1, len(rows) + 1, dtype=np.int64)
-        state.update((int(counts[-1]),))
-        yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "pos": rows["pos"].to_numpy(dtype=np.int32),
-                            "word": keys[0], "cnt": counts})
+    def step(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        memory = _load(state)
+        rows = _per_key_scan(pd.concat(list(chunks), ignore_index=True), "word", ["seq", "pos"],
+                             "pos", memory, "count")
+        _save(state, memory)
+        yield pd.DataFrame({"seq": rows["seq"], "pos": rows["pos"].astype(np.int32),
+                            "word": rows["word"], "cnt": rows["_out"]})
 
-    return tokens.groupBy("word").applyInPandasWithState(
-        step, COUNT_OUTPUT, COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
+    return _grouped(tokens, "word", groups).groupBy("_g").applyInPandasWithState(
+        step, COUNT_OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout)
