@@ -184,16 +184,42 @@ def sequence_kafka_sink(spark: SparkSession, root: str, trigger: str | None = No
     return read_batches(spark, f"{work}/topic", "value string, batch_id long").select("value").distinct()
 
 
-def window_late_report(spark: SparkSession, root: str) -> DataFrame:
+def window_late_report(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Raw messages parsed, then 10 s window counts with 2 s allowed lateness
-    under a 3 s shared watermark, in arrival order."""
+    under a 3 s shared watermark, in arrival order.
+
+    With ``out_path`` the window results, the too-late side output and the
+    quarantined messages are written to ``windows``, ``too_late`` and
+    ``quarantine`` beneath it.
+    """
     from tidewater.operators import lateness
     lines = read_table(spark, root, "sensor_lines")
     parsed = delivery.parse_lines(lines, keep=("partition_id", "record_offset", "record_time"))
     parsed = parsed.withColumn("_t", F.unix_micros("record_time"))
     order = ["_t", "partition_id", "record_offset"]
     classes = lateness.late_classes(parsed, 10, 3, 2, order=order)
-    return lateness.window_versions(classes, 10, order=order)
+    results = lateness.window_versions(classes, 10, order=order)
+    if out_path:
+        results.write.mode("overwrite").parquet(f"{out_path}/windows")
+        (classes.where(F.col("class") == lateness.TOO_LATE)
+         .select("partition_id", "record_offset", "id", "ts", "vc")
+         .write.mode("overwrite").parquet(f"{out_path}/too_late"))
+        delivery.rejected_lines(lines).write.mode("overwrite").parquet(f"{out_path}/quarantine")
+    return results
+
+
+def sql_to_stream(spark: SparkSession, root: str, sensor: str = "s1",
+                  trigger: str | None = None) -> DataFrame:
+    """SQL over the readings stream selects one sensor's readings; a per-key
+    running total carries on as a stream."""
+    from tidewater.plans.sql_jobs import view_with_columns
+    work = run_dir(spark, "sql_to_stream")
+    view = view_with_columns(stream_table(spark, root, "readings"), "readings_live")
+    selected = spark.sql(f"SELECT seq, id, ts, vc FROM {view} WHERE id = :sensor AND vc IS NOT NULL",
+                         args={"sensor": sensor})
+    totals = stateful.running_total_stream(selected)
+    finish(aggregates.record_appends(totals, f"{work}/out", f"{work}/checkpoint", trigger))
+    return spark.read.schema(stateful.TOTAL_OUTPUT).parquet(f"{work}/out")
 
 
 def sql_stream_view_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:

@@ -21,6 +21,12 @@ RUNNING_WORD_COUNT_SQL = f"""
 SELECT seq, pos, word, row_number() OVER (PARTITION BY word ORDER BY seq, pos) AS cnt FROM ({_TOKENS})
 """
 SQL_STREAM_VIEW_SQL = "SELECT seq, value AS words FROM word_lines"
+SPLIT_WORDS_TABLE_SQL = f"""
+SELECT seq, pos, word,
+       CAST(length(word) + length(regexp_replace(word, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g'))
+            AS INTEGER) AS length
+FROM ({_TOKENS})
+"""
 
 
 def tokenize(spark: SparkSession, root: str) -> DataFrame:
