@@ -31,17 +31,6 @@ FROM e WHERE img IS NOT NULL AND json_type(img) = 'OBJECT'
 
 CDC_UNWRAP_SQL = _UNWRAP
 
-CDC_FLAT_JSON_SQL = f"""
-SELECT partition_id, record_offset,
-       '{{' || array_to_string(list_filter([
-           '"age":' || CAST(age AS VARCHAR),
-           '"description":' || to_json(description),
-           '"id":' || CAST(id AS VARCHAR),
-           '"name":' || to_json(name),
-           '"op":' || to_json(op)], lambda x: x IS NOT NULL), ',') || '}}' AS value
-FROM ({_UNWRAP})
-"""
-
 CDC_DROP_TOMBSTONES_SQL = r"""
 SELECT partition_id, record_offset, value FROM cdc_envelopes
 WHERE value IS NOT NULL AND regexp_matches(value, '\S') AND NOT regexp_matches(value, '^\s*null\s*$')

@@ -287,3 +287,20 @@ FROM ({UPSERT_LATEST_SQL})
 
 
 CDC_UPSERT_SINK_SQL = _upsert_sql()
+
+
+def _flat_json_sql() -> str:
+    from tidewater.plans.cdc_jobs import CDC_UNWRAP_SQL
+    return f"""
+SELECT partition_id, record_offset,
+       '{{' || array_to_string(list_filter([
+           '"age":' || CAST(age AS VARCHAR),
+           '"description":' || to_json(description),
+           '"id":' || CAST(id AS VARCHAR),
+           '"name":' || to_json(name),
+           '"op":' || to_json(op)], lambda x: x IS NOT NULL), ',') || '}}' AS value
+FROM ({CDC_UNWRAP_SQL})
+"""
+
+
+CDC_FLAT_JSON_SQL = _flat_json_sql()
