@@ -242,3 +242,24 @@ def test_running_total_stream(spark, work):
     want = normalize(running_total(read_table(spark, data_root(SMALL), "readings")
                                    .where(F.col("id") == "s1")).collect())
     assert got == want
+
+
+def test_late_report_stream_equals_batch(spark, work):
+    from tidewater.operators import lateness
+    from tidewater.streaming.lateness import final_results, late_report_stream
+    root, paths = chunked_table(spark, work, "readings", 5, ["seq"])
+    later = hide(paths[2:])
+
+    def run():
+        src = stream_table(spark, root, "readings", max_files_per_trigger=1)
+        finish(late_report_stream(src, f"{work}/out", f"{work}/late", f"{work}/state", f"{work}/ckpt"))
+
+    run()
+    reveal(later)
+    run()
+    readings = read_table(spark, data_root(SMALL), "readings")
+    classes = lateness.late_classes(readings, 10, 3, 2)
+    want = normalize(lateness.window_versions(classes, 10).collect())
+    assert normalize(final_results(spark, f"{work}/out").collect()) == want
+    got_late = normalize(read_batches(spark, f"{work}/late").drop("batch_id").collect())
+    assert got_late == normalize(lateness.too_late(classes).collect())

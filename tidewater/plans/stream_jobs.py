@@ -184,7 +184,7 @@ def sequence_kafka_sink(spark: SparkSession, root: str, trigger: str | None = No
     return read_batches(spark, f"{work}/topic", "value string, batch_id long").select("value").distinct()
 
 
-def window_late_report(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+def window_late_report_batch(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Raw messages parsed, then 10 s window counts with 2 s allowed lateness
     under a 3 s shared watermark, in arrival order.
 
@@ -208,6 +208,28 @@ def window_late_report(spark: SparkSession, root: str, out_path: str | None = No
     return results
 
 
+def window_late_report(spark: SparkSession, root: str, work: str | None = None,
+                       trigger: str | None = None) -> DataFrame:
+    """Whole late-data job on the raw message stream: messages are parsed and
+    validated (invalid ones quarantined), then counted per 10 s window with
+    2 s allowed lateness under a 3 s watermark shared by all sensors, in
+    arrival order; too-late readings go to their own output.  Returns the
+    last emitted count of every window result."""
+    from tidewater.streaming.lateness import final_results, late_report_stream
+    work = work or run_dir(spark, "window_late_report")
+    lines = stream_table(spark, root, "sensor_lines")
+    parsed = delivery.parse_lines(lines, keep=("partition_id", "record_offset", "record_time"))
+    parsed = parsed.withColumn("arrival_us", F.unix_micros("record_time"))
+    quarantine = aggregates.record_appends(delivery.rejected_lines(lines), f"{work}/quarantine",
+                                           f"{work}/checkpoint-quarantine", trigger)
+    report = late_report_stream(parsed, f"{work}/windows", f"{work}/too_late", f"{work}/state",
+                                f"{work}/checkpoint", order=["arrival_us", "partition_id",
+                                                             "record_offset"], trigger=trigger)
+    finish(report)
+    finish(quarantine)
+    return final_results(spark, f"{work}/windows")
+
+
 def sql_to_stream(spark: SparkSession, root: str, sensor: str = "s1",
                   trigger: str | None = None) -> DataFrame:
     """SQL over the readings stream selects one sensor's readings; a per-key
