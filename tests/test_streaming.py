@@ -263,3 +263,34 @@ def test_late_report_stream_equals_batch(spark, work):
     assert normalize(final_results(spark, f"{work}/out").collect()) == want
     got_late = normalize(read_batches(spark, f"{work}/late").drop("batch_id").collect())
     assert got_late == normalize(lateness.too_late(classes).collect())
+
+
+@pytest.mark.parametrize("kind", ["sum", "max", "max_by", "reduce", "avg", "top_k"])
+def test_running_stream_equals_batch(spark, work, kind):
+    from tidewater.operators import running
+    root, paths = chunked_table(spark, work, "readings", 4, ["seq"])
+    later = hide(paths[2:])
+
+    def run():
+        src = stream_table(spark, root, "readings", max_files_per_trigger=1)
+        finish(aggregates.record_appends(stateful.running_stream(src, kind), f"{work}/out", f"{work}/ckpt"))
+
+    run()
+    reveal(later)
+    run()
+    got = normalize(spark.read.schema(stateful.RUNNING_OUTPUTS[kind]).parquet(f"{work}/out").collect())
+    batch = {"sum": running.running_sum, "max": running.running_max, "max_by": running.running_max_by,
+             "reduce": running.running_reduce, "avg": running.running_avg,
+             "top_k": running.running_top_k}[kind]
+    want = normalize(batch(read_table(spark, data_root(SMALL), "readings")).collect())
+    assert got and got == want
+
+
+def test_histogram_stream_equals_batch(spark, work):
+    from tidewater.operators import running
+    root, _ = chunked_table(spark, work, "readings", 3, ["seq"])
+    src = stream_table(spark, root, "readings", max_files_per_trigger=1)
+    finish(aggregates.record_appends(stateful.running_histogram_stream(src), f"{work}/out", f"{work}/ckpt"))
+    got = normalize(spark.read.schema(stateful.HISTOGRAM_OUTPUT).parquet(f"{work}/out").collect())
+    want = normalize(running.running_histogram(read_table(spark, data_root(SMALL), "readings")).collect())
+    assert got == want

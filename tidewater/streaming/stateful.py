@@ -116,3 +116,109 @@ def running_word_count_stream(tokens: DataFrame, groups: int = DEFAULT_GROUPS) -
 
     return _grouped(tokens, "word", groups).groupBy("_g").applyInPandasWithState(
         step, COUNT_OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+RUNNING_OUTPUTS = {
+    "sum": "seq long, id string, ts long, vc_sum long",
+    "max": "seq long, id string, ts long, vc_max int",
+    "max_by": "seq long, id string, max_seq long, ts long, vc int",
+    "reduce": "seq long, id string, ts long, vc_sum long",
+    "avg": "seq long, id string, avg_trunc double, avg double",
+    "top_k": "seq long, id string, top array<int>",
+}
+_JSON_STATE = "keys array<string>, vals array<string>"
+
+
+def _running_rows(rows: pd.DataFrame, kind: str, memory: dict, k: int) -> pd.DataFrame:
+    """One key's rows of a batch, in order, scanned from its saved state."""
+    import json
+    key = rows["id"].iat[0]
+    state = json.loads(memory[key]) if key in memory else None
+    seqs = rows["seq"].to_numpy(dtype=np.int64)
+    ts = rows["ts"].astype("Int64")
+    vc = rows["vc"].to_numpy(dtype=np.int64)
+    if kind in ("sum", "reduce", "avg"):
+        base_s, base_c = (state["s"], state["c"]) if state else (0, 0)
+        sums = base_s + np.cumsum(vc)
+        counts = base_c + np.arange(1, len(vc) + 1)
+        first_ts = state["t"] if state else (None if pd.isna(ts.iat[0]) else int(ts.iat[0]))
+        memory[key] = json.dumps({"s": int(sums[-1]), "c": int(counts[-1]), "t": first_ts})
+        if kind == "sum":
+            return pd.DataFrame({"seq": seqs, "id": key, "ts": pd.array([first_ts] * len(seqs), dtype="Int64"),
+                                 "vc_sum": sums})
+        if kind == "reduce":
+            return pd.DataFrame({"seq": seqs, "id": key, "ts": ts.to_numpy(), "vc_sum": sums})
+        return pd.DataFrame({"seq": seqs, "id": key,
+                             "avg_trunc": (np.sign(sums) * (np.abs(sums) // counts)).astype(float),
+                             "avg": sums / counts})
+    if kind == "max":
+        base = state["m"] if state else None
+        run = np.maximum.accumulate(vc)
+        if base is not None:
+            run = np.maximum(run, base)
+        first_ts = state["t"] if state else (None if pd.isna(ts.iat[0]) else int(ts.iat[0]))
+        memory[key] = json.dumps({"m": int(run[-1]), "t": first_ts})
+        return pd.DataFrame({"seq": seqs, "id": key, "ts": pd.array([first_ts] * len(seqs), dtype="Int64"),
+                             "vc_max": run.astype(np.int32)})
+    if kind == "max_by":
+        best = state["b"] if state else None  # [vc, seq, ts]
+        out_seq, out_ts, out_vc = [], [], []
+        for s, t, v in zip(seqs, ts, vc):
+            if best is None or v > best[0]:
+                best = [int(v), int(s), None if pd.isna(t) else int(t)]
+            out_vc.append(best[0]); out_seq.append(best[1]); out_ts.append(best[2])
+        memory[key] = json.dumps({"b": best})
+        return pd.DataFrame({"seq": seqs, "id": key, "max_seq": out_seq,
+                             "ts": pd.array(out_ts, dtype="Int64"), "vc": np.array(out_vc, dtype=np.int32)})
+    if kind == "top_k":
+        top = list(state["top"]) if state else []
+        out = []
+        for v in vc:
+            top = sorted(top + [int(v)], reverse=True)[:k]
+            out.append(list(top))
+        memory[key] = json.dumps({"top": top})
+        return pd.DataFrame({"seq": seqs, "id": key, "top": out})
+    raise ValueError(f"unknown running kind {kind!r}")
+
+
+def running_stream(readings: DataFrame, kind: str, k: int = 3,
+                   groups: int = DEFAULT_GROUPS) -> DataFrame:
+    """Streaming form of the per-sensor running aggregates (``sum``, ``max``,
+    ``max_by``, ``reduce``, ``avg``, ``top_k``), one row per reading, with
+    what each sensor needs next (sums, count, first time, best reading, top
+    values) kept in state."""
+
+    def step(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        memory = dict(zip(*state.get)) if state.exists else {}
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(["id", "seq"], kind="stable")
+        parts = [_running_rows(g, kind, memory, k) for _, g in rows.groupby("id", sort=False)]
+        state.update((list(memory.keys()), list(memory.values())))
+        if parts:
+            yield pd.concat(parts, ignore_index=True)
+
+    valid = (readings.where(F.col("id").isNotNull() & F.col("vc").isNotNull())
+             .select("seq", "id", "ts", "vc"))
+    return _grouped(valid, "id", groups).groupBy("_g").applyInPandasWithState(
+        step, RUNNING_OUTPUTS[kind], _JSON_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+HISTOGRAM_OUTPUT = "seq long, id string, vc int, vc_count long"
+
+
+def running_histogram_stream(readings: DataFrame, groups: int = DEFAULT_GROUPS) -> DataFrame:
+    """Streaming histogram entries: per reading, the sensor's count of its
+    level so far; counts per (sensor, level) live in state."""
+
+    def step(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        memory = _load(state)
+        rows = _per_key_scan(pd.concat(list(chunks), ignore_index=True), "_hk", ["seq"], "vc",
+                             memory, "count")
+        _save(state, memory)
+        yield pd.DataFrame({"seq": rows["seq"], "id": rows["id"], "vc": rows["vc"].astype(np.int32),
+                            "vc_count": rows["_out"]})
+
+    valid = (readings.where(F.col("id").isNotNull() & F.col("vc").isNotNull())
+             .select("seq", "id", "vc",
+                     F.concat_ws("\u0000", F.col("id"), F.col("vc").cast("string")).alias("_hk")))
+    return _grouped(valid, "id", groups).groupBy("_g").applyInPandasWithState(
+        step, HISTOGRAM_OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout)
