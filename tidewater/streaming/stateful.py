@@ -219,6 +219,6 @@ def running_histogram_stream(readings: DataFrame, groups: int = DEFAULT_GROUPS)
 
     valid = (readings.where(F.col("id").isNotNull() & F.col("vc").isNotNull())
              .select("seq", "id", "vc",
-                     F.concat_ws("\u0000", F.col("id"), F.col("vc").cast("string")).alias("_hk")))
+                     F.concat(F.col("vc").cast("string"), F.lit(":"), F.col("id")).alias("_hk")))
     return _grouped(valid, "id", groups).groupBy("_g").applyInPandasWithState(
         step, HISTOGRAM_OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout)
