@@ -1,5 +1,6 @@
 """Row-wise operators, routing and partitioning laws."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root, normalize
@@ -70,3 +71,31 @@ def test_generated_rows(spark):
     assert all(0.05 <= s <= 0.15 for s in shares)
     again = generated_table(spark, 2000, seed=3).repartition(7)
     assert normalize(g.collect()) == normalize(again.collect())
+
+
+def test_routes_written_apart(spark, tmp_path):
+    df = spark.createDataFrame([(1, "s1"), (2, "s2"), (3, "x"), (4, None)], "seq long, id string")
+    projections.write_routes(projections.route(df), str(tmp_path / "routes"))
+    back = spark.read.parquet(str(tmp_path / "routes"))
+    assert sorted((r.seq, r.route) for r in back.collect()) == [(1, "s1"), (2, "s2"), (3, "main"), (4, "main")]
+    assert sorted(p.name for p in (tmp_path / "routes").iterdir() if p.name.startswith("route=")) == [
+        "route=main", "route=s1", "route=s2"]
+
+
+def test_jdbc_retries_then_fails(spark, monkeypatch):
+    from tidewater.streaming import delivery
+    calls = []
+    real_jdbc = type(spark.range(1).write).jdbc
+
+    def counting(self, *args, **kwargs):
+        calls.append(kwargs.get("properties", {}).get("batchsize"))
+        return real_jdbc(self, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark.range(1).write), "jdbc", counting)
+    df = spark.createDataFrame([("s1", 1, 1)], "id string, ts long, vc int")
+    with pytest.raises(Exception):
+        # No such driver: every attempt fails without contacting anything.
+        delivery.jdbc_append(df, "jdbc:nosuchdb://nowhere/none", "readings",
+                             {"driver": "no.such.Driver"}, batch_rows=100, retries=3,
+                             backoff_seconds=0)
+    assert calls == ["100"] * 4

@@ -193,12 +193,14 @@ def label_parity(spark: SparkSession, root: str) -> DataFrame:
 def route_outputs(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Route s1 and s2 to their own outputs and the rest to the main one.
 
-    With ``out_path`` each route is also written to its own folder.
+    Each route is written to its own folder ``route=<name>`` under
+    ``out_path`` (a fresh folder under the shared folder by default); the
+    result lists every reading's route.
     """
     from tidewater.operators import projections
+    from tidewater.session import run_dir
     routed = projections.route(_readings(spark, root))
-    if out_path:
-        projections.write_routes(routed, out_path)
+    projections.write_routes(routed, out_path or run_dir(spark, "route_outputs"))
     return routed.select("seq", "route")
 
 

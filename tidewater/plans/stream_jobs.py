@@ -326,3 +326,71 @@ FROM ({CDC_UNWRAP_SQL})
 
 
 CDC_FLAT_JSON_SQL = _flat_json_sql()
+
+
+def _running_stream_job(spark: SparkSession, root: str, kind: str, trigger: str | None) -> DataFrame:
+    work = run_dir(spark, f"running_{kind}_stream")
+    rows = stateful.running_stream(stream_table(spark, root, "readings"), kind)
+    finish(aggregates.record_appends(rows, f"{work}/out", f"{work}/checkpoint", trigger))
+    return spark.read.schema(stateful.RUNNING_OUTPUTS[kind]).parquet(f"{work}/out")
+
+
+def running_sum_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
+    """Running level sum per sensor (first reading's time kept), as a stream."""
+    return _running_stream_job(spark, root, "sum", trigger)
+
+
+def running_max_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
+    """Running maximum level per sensor (first reading's time kept), as a stream."""
+    return _running_stream_job(spark, root, "max", trigger)
+
+
+def running_max_by_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
+    """The reading holding each sensor's highest level so far, as a stream."""
+    return _running_stream_job(spark, root, "max_by", trigger)
+
+
+def running_reduce_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
+    """Per-sensor fold (latest time, summed level), as a stream."""
+    return _running_stream_job(spark, root, "reduce", trigger)
+
+
+def running_avg_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
+    """Per-sensor mean level so far, truncated and exact, as a stream."""
+    return _running_stream_job(spark, root, "avg", trigger)
+
+
+def running_top_k_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
+    """Per-sensor three highest levels so far, as a stream."""
+    return _running_stream_job(spark, root, "top_k", trigger)
+
+
+def running_histogram_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
+    """Per-sensor count of each level so far, one changed entry per reading, as a stream."""
+    work = run_dir(spark, "running_histogram_stream")
+    rows = stateful.running_histogram_stream(stream_table(spark, root, "readings"))
+    finish(aggregates.record_appends(rows, f"{work}/out", f"{work}/checkpoint", trigger))
+    return spark.read.schema(stateful.HISTOGRAM_OUTPUT).parquet(f"{work}/out")
+
+
+def running_total_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
+    """Per-sensor total level so far, as a stream."""
+    work = run_dir(spark, "running_total_stream")
+    rows = stateful.running_total_stream(stream_table(spark, root, "readings"))
+    finish(aggregates.record_appends(rows, f"{work}/out", f"{work}/checkpoint", trigger))
+    return spark.read.schema(stateful.TOTAL_OUTPUT).parquet(f"{work}/out")
+
+
+def _batch_sql(name: str) -> str:
+    from tidewater.plans import sensor_jobs
+    return getattr(sensor_jobs, f"{name.upper()}_SQL")
+
+
+RUNNING_SUM_STREAM_SQL = _batch_sql("running_sum")
+RUNNING_MAX_STREAM_SQL = _batch_sql("running_max")
+RUNNING_MAX_BY_STREAM_SQL = _batch_sql("running_max_by")
+RUNNING_REDUCE_STREAM_SQL = _batch_sql("running_reduce")
+RUNNING_AVG_STREAM_SQL = _batch_sql("running_avg")
+RUNNING_TOP_K_STREAM_SQL = _batch_sql("running_top_k")
+RUNNING_HISTOGRAM_STREAM_SQL = _batch_sql("running_histogram")
+RUNNING_TOTAL_STREAM_SQL = _batch_sql("running_total")
