@@ -2,7 +2,6 @@
 against SQL window functions."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import data_root, normalize
 from tidewater.operators import alerts, running

@@ -294,3 +294,19 @@ def test_histogram_stream_equals_batch(spark, work):
     got = normalize(spark.read.schema(stateful.HISTOGRAM_OUTPUT).parquet(f"{work}/out").collect())
     want = normalize(running.running_histogram(read_table(spark, data_root(SMALL), "readings")).collect())
     assert got == want
+
+
+def test_jump_alert_ttl_stream_restart(spark, work):
+    root, paths = chunked_table(spark, work, "readings", 4, ["seq"])
+    later = hide(paths[2:])
+
+    def run():
+        src = stream_table(spark, root, "readings", max_files_per_trigger=1)
+        finish(aggregates.record_appends(stateful.jump_alerts_ttl_stream(src), f"{work}/out", f"{work}/ckpt"))
+
+    run()
+    reveal(later)
+    run()
+    got = normalize(spark.read.schema(stateful.JUMP_OUTPUT).parquet(f"{work}/out").collect())
+    want = normalize(alerts.jump_alert_ttl(read_table(spark, data_root(SMALL), "readings")).collect())
+    assert got and got == want

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.scan import (
-    DEFAULT_ROWS_PER_BUCKET, Scan, int_div, running_aggregates, running_top_values,
+    DEFAULT_ROWS_PER_BUCKET, int_div, running_aggregates, running_top_values,
 )
 
 

@@ -394,3 +394,14 @@ RUNNING_AVG_STREAM_SQL = _batch_sql("running_avg")
 RUNNING_TOP_K_STREAM_SQL = _batch_sql("running_top_k")
 RUNNING_HISTOGRAM_STREAM_SQL = _batch_sql("running_histogram")
 RUNNING_TOTAL_STREAM_SQL = _batch_sql("running_total")
+
+
+def jump_alert_ttl_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
+    """Jump alerts with a 10 s expiring memory, as a long-lived stream."""
+    work = run_dir(spark, "jump_alert_ttl_stream")
+    rows = stateful.jump_alerts_ttl_stream(stream_table(spark, root, "readings"))
+    finish(aggregates.record_appends(rows, f"{work}/out", f"{work}/checkpoint", trigger))
+    return spark.read.schema(stateful.JUMP_OUTPUT).parquet(f"{work}/out")
+
+
+JUMP_ALERT_TTL_STREAM_SQL = _batch_sql("jump_alert_ttl")

@@ -222,3 +222,44 @@ def running_histogram_stream(readings: DataFrame, groups: int = DEFAULT_GROUPS)
                      F.concat(F.col("vc").cast("string"), F.lit(":"), F.col("id")).alias("_hk")))
     return _grouped(valid, "id", groups).groupBy("_g").applyInPandasWithState(
         step, HISTOGRAM_OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def jump_alerts_ttl_stream(readings: DataFrame, limit: int = 10, ttl_seconds: float = 10.0,
+                           time_col: str = "arrival_time", groups: int = DEFAULT_GROUPS) -> DataFrame:
+    """Streaming jump alerts whose remembered level expires: it counts only if
+    the reading arrived less than ``ttl_seconds`` after the previous one of
+    its sensor.  The last level and its arrival time live in state."""
+    import json
+    ttl_us = int(ttl_seconds * 1_000_000)
+
+    def step(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        memory = dict(zip(*state.get)) if state.exists else {}
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(["id", "seq"], kind="stable")
+        out = []
+        for key, g in rows.groupby("id", sort=False):
+            saved = json.loads(memory[key]) if key in memory else None
+            vc = g["vc"].to_numpy(dtype=np.int64)
+            t = g["_t"].to_numpy(dtype=np.int64)
+            prev_v = np.empty_like(vc)
+            prev_t = np.empty_like(t)
+            prev_v[1:], prev_t[1:] = vc[:-1], t[:-1]
+            has_prev = np.ones(len(vc), dtype=bool)
+            if saved is None:
+                has_prev[0] = False
+                prev_v[0], prev_t[0] = 0, 0
+            else:
+                prev_v[0], prev_t[0] = saved["v"], saved["t"]
+            remembered = np.where(has_prev & (t - prev_t < ttl_us), prev_v, 0)
+            hit = np.abs(vc - remembered) > limit
+            memory[key] = json.dumps({"v": int(vc[-1]), "t": int(t[-1])})
+            out.append(pd.DataFrame({"seq": g["seq"].to_numpy()[hit], "id": key,
+                                     "vc": vc[hit].astype(np.int32),
+                                     "prev_vc": remembered[hit].astype(np.int32)}))
+        state.update((list(memory.keys()), list(memory.values())))
+        if out:
+            yield pd.concat(out, ignore_index=True)
+
+    valid = (readings.where(F.col("id").isNotNull() & F.col("vc").isNotNull())
+             .select("seq", "id", "vc", F.unix_micros(time_col).alias("_t")))
+    return _grouped(valid, "id", groups).groupBy("_g").applyInPandasWithState(
+        step, JUMP_OUTPUT, _JSON_STATE, "append", GroupStateTimeout.NoTimeout)
