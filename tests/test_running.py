@@ -90,3 +90,10 @@ def test_bucketed_matches_plain(spark):
     a = normalize(running.running_top_k(df, rows_per_bucket=5_000).collect())
     b = normalize(running.running_top_k(df).collect())
     assert a == b
+
+
+def test_stream_input_is_refused(spark):
+    from tidewater.sources.tables import stream_table
+    stream = stream_table(spark, data_root("sf0.001"), "readings")
+    with pytest.raises(TypeError, match="tidewater.streaming"):
+        running.running_total(stream)

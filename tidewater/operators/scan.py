@@ -59,6 +59,10 @@ class Scan:
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  bucket_on: str | Column | None = None,
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET):
+        if df.isStreaming:
+            raise TypeError("ordered scans need the whole input; on a stream use the forms in "
+                            "tidewater.streaming (stateful, lateness, alerts) or run the scan "
+                            "inside foreachBatch")
         self.keys = list(keys)
         self.order = list(order)
         on = bucket_on if bucket_on is not None else self.order[0]
