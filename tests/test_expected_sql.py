@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the SQL's rows on the whole
+"""Every job with expected-result SQL returns exactly the SQL's rows on the whole
 sample tables (order-insensitive), and a non-empty result."""
 
 import pytest

@@ -20,17 +20,17 @@ def test_split_edge_cases(spark):
 
 
 def test_word_count_fixture(spark):
-    df = lines(spark, ["hello flink", "hello word", "hello java"])
+    df = lines(spark, ["hello river", "hello word", "hello java"])
     assert normalize(text.word_count(df).collect()) == [
-        ("flink", 1), ("hello", 3), ("java", 1), ("word", 1)]
+        ("river", 1), ("hello", 3), ("java", 1), ("word", 1)]
 
 
 @pytest.mark.parametrize("rpb", [1_000_000, 1])
 def test_running_word_count_fixture(spark, rpb):
-    df = lines(spark, ["hello flink", "hello word", "hello java"])
+    df = lines(spark, ["hello river", "hello word", "hello java"])
     rows = normalize(text.running_word_count(df, rows_per_bucket=rpb).collect())
     assert [(r[2], r[3]) for r in rows] == [
-        ("hello", 1), ("flink", 1), ("hello", 2), ("word", 1), ("hello", 3), ("java", 1)]
+        ("hello", 1), ("river", 1), ("hello", 2), ("word", 1), ("hello", 3), ("java", 1)]
 
 
 def test_utf16_length(spark):
@@ -50,10 +50,10 @@ def test_string_hash_checks(spark):
 
 def test_split_words_table_function(spark):
     fn = register_split_words(spark)
-    spark.createDataFrame([(1, "hello world"), (2, "hello flink"), (3, "a  😀 ")],
+    spark.createDataFrame([(1, "hello world"), (2, "hello river"), (3, "a  😀 ")],
                           "seq long, words string").createOrReplaceTempView("udtf_input")
     rows = spark.sql(f"SELECT l.seq, t.pos, t.word, t.length FROM udtf_input l, "
                      f"LATERAL {fn}(l.words) t ORDER BY l.seq, t.pos").collect()
     assert [tuple(r) for r in rows] == [
-        (1, 0, "hello", 5), (1, 1, "world", 5), (2, 0, "hello", 5), (2, 1, "flink", 5),
+        (1, 0, "hello", 5), (1, 1, "world", 5), (2, 0, "hello", 5), (2, 1, "river", 5),
         (3, 0, "a", 1), (3, 1, "", 0), (3, 2, "😀", 2)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import cdc
 from tidewater.sources.tables import read_table
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 _UNWRAP = r"""
 WITH m AS (
   SELECT partition_id, record_offset, value FROM cdc_envelopes

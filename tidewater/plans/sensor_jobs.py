@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.operators import alerts, running
 from tidewater.sources.tables import read_table
 
-# Reference SQL (DuckDB dialect, tables as views) for the per-reading results.
+# Expected-result SQL (DuckDB dialect, tables as views) for the per-reading results.
 _VALID = "FROM readings WHERE id IS NOT NULL AND vc IS NOT NULL"
 _RUN = "PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 

@@ -255,7 +255,7 @@ def sql_stream_view_stream(spark: SparkSession, root: str, trigger: str | None =
     return spark.read.schema("seq long, words string").parquet(f"{work}/out")
 
 
-# Reference SQL (DuckDB dialect) for the final results of the jobs above.
+# Expected-result SQL (DuckDB dialect).for the final results of the jobs above.
 _VALID_LINES = r"""
 WITH f AS (SELECT partition_id, record_offset, record_time, value,
                   string_split(value, ',') AS p FROM sensor_lines)

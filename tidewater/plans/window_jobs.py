@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.operators import lateness, windows
 from tidewater.sources.tables import read_table
 
-# Reference SQL (DuckDB dialect, tables as views).
+# Expected-result SQL (DuckDB dialect, tables as views).
 _WS = "(ts - ((ts % {n}) + {n}) % {n})"
 _CLASSES = f"""
 SELECT seq, id, ts, vc, {_WS.format(n=10)} AS ws,
