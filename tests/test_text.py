@@ -22,7 +22,7 @@ def test_split_edge_cases(spark):
 def test_word_count_fixture(spark):
     df = lines(spark, ["hello river", "hello word", "hello java"])
     assert normalize(text.word_count(df).collect()) == [
-        ("river", 1), ("hello", 3), ("java", 1), ("word", 1)]
+        ("hello", 3), ("java", 1), ("river", 1), ("word", 1)]
 
 
 @pytest.mark.parametrize("rpb", [1_000_000, 1])
