@@ -41,3 +41,58 @@ def test_scan_matches_brute_force(spark, rows, rpb):
     assert got_agg == {s: w[:4] for s, w in want.items()}
     assert got_prev == {s: w[4] for s, w in want.items()}
     assert got_top == {s: w[5] for s, w in want.items()}
+
+
+def _readings(spark, rows):
+    import datetime as dt
+    from tidewater.sources.tables import READINGS_SCHEMA
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame(
+        [(s, k, t, v, base + dt.timedelta(seconds=s), 0) for s, (k, t, v) in enumerate(rows)],
+        READINGS_SCHEMA)
+
+
+reading_rows = st.lists(
+    st.tuples(st.sampled_from(["hot", "hot", "a", "b"]), st.integers(min_value=0, max_value=80),
+              st.integers(min_value=0, max_value=3)),
+    min_size=1, max_size=50)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=reading_rows, rpb=st.integers(min_value=1, max_value=20), gap=st.integers(0, 12))
+def test_sessions_match_brute_force(spark, rows, rpb, gap):
+    from tidewater.operators.windows import sessions
+    want = []
+    for key in sorted({k for k, _, _ in rows}):
+        times = sorted(t for k, t, _ in rows if k == key)
+        start = prev = times[0]
+        n = 0
+        for t in times:
+            if t - prev > gap:
+                want.append((key, start, prev + gap, n))
+                start, n = t, 0
+            prev = t
+            n += 1
+        want.append((key, start, prev + gap, n))
+    got = sessions(_readings(spark, rows), gap, rows_per_bucket=rpb)
+    got = sorted((r.id, int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.cnt)
+                 for r in got.collect())
+    assert got == sorted(want)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=reading_rows, rpb=st.integers(min_value=1, max_value=20))
+def test_late_classes_match_brute_force(spark, rows, rpb):
+    from tidewater.operators.lateness import late_classes
+    want, hi = {}, None
+    for seq, (_, t, _) in enumerate(rows):
+        end = t - t % 10 + 10
+        if hi is None or hi - 3 < end:
+            want[seq] = "on_time"
+        elif hi - 3 < end + 2:
+            want[seq] = "late_allowed"
+        else:
+            want[seq] = "too_late"
+        hi = t if hi is None else max(hi, t)
+    got = {r.seq: r["class"] for r in late_classes(_readings(spark, rows), rows_per_bucket=rpb).collect()}
+    assert got == want
