@@ -41,6 +41,21 @@ def _spec(cols: Sequence[str]):
     return Window.partitionBy(*cols) if cols else Window
 
 
+def _quantile_buckets(df: DataFrame, on_col: Column, n_buckets: int) -> DataFrame:
+    """Add ``_bucket`` from approximate quantiles of ``on_col``: a binary
+    search over the sorted bounds (Spark ML's ``Bucketizer``), so every
+    bucket is a contiguous range holding about ``count / n_buckets`` rows."""
+    from pyspark.ml.feature import Bucketizer
+
+    probe = df.withColumn("_bkey", on_col.cast("double"))
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    bounds = probe.approxQuantile("_bkey", probs, min(0.01, 0.25 / n_buckets))
+    splits = [float("-inf")] + sorted(set(bounds)) + [float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_bkey", outputCol="_bidx",
+                          handleInvalid="keep").transform(probe)
+    return bucketed.withColumn(BUCKET, F.col("_bidx").cast("bigint")).drop("_bkey", "_bidx")
+
+
 class Scan:
     """Bucketed ordered scan of ``df`` per ``keys`` in ``order``.
 
@@ -48,17 +63,21 @@ class Scan:
     column that never decreases along ``order``.  ``keys`` may be empty for a
     scan over the whole table.
 
-    The bucket bounds come from one small aggregation (min, max and count of
-    ``bucket_on``) run when the scan is built.  Any bounds give the same
-    results, since buckets are only contiguous ranges of the order; the
-    bounds only decide how evenly the work spreads.  When everything fits in
-    one bucket (``single``) the scan is a plain per-key window and the carry
-    step is skipped.
+    The bucket bounds come from the data when the scan is built: one small
+    aggregation (count, min, max of ``bucket_on``) decides how many buckets
+    are needed, and when there is more than one, approximate quantiles place
+    the bounds so that each bucket holds about ``rows_per_bucket`` rows even
+    if arrivals come in bursts (``balance="width"`` uses equal-width ranges
+    instead and skips the quantile pass).  Any bounds give the same results,
+    since buckets are only contiguous ranges of the order; the bounds decide
+    how evenly the work spreads.  When everything fits in one bucket
+    (``single``) the scan is a plain per-key window and the carry step is
+    skipped.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  bucket_on: str | Column | None = None,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET):
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, balance: str = "quantile"):
         if df.isStreaming:
             raise TypeError("ordered scans need the whole input; on a stream use the forms in "
                             "tidewater.streaming (stateful, lateness, alerts) or run the scan "
@@ -70,10 +89,13 @@ class Scan:
         stats = df.agg(F.min(on_col).alias("lo"), F.max(on_col).alias("hi"),
                        F.count(on_col).alias("n")).first()
         n_buckets = max(1, -(-int(stats.n or 0) // rows_per_bucket))
-        self.single = n_buckets == 1
+        self.single = n_buckets == 1 or stats.lo == stats.hi
         if self.single:
             self.df = df.withColumn(BUCKET, F.lit(0).cast("bigint"))
             self.part = list(self.keys)
+        elif balance == "quantile":
+            self.df = _quantile_buckets(df, on_col, n_buckets)
+            self.part = self.keys + [BUCKET]
         else:
             width = (int(stats.hi) - int(stats.lo)) // n_buckets + 1
             self.df = df.withColumn(BUCKET, int_div(on_col - F.lit(int(stats.lo)), F.lit(width)))
