@@ -26,11 +26,15 @@ def utf16_length(text: Column) -> Column:
 
 # SQL body of the 31-based 32-bit string hash (Java's String.hashCode): fold
 # h = h * 31 + unit over the UTF-16 code units modulo 2^32, then read the
-# result as a signed 32-bit integer.  ``{s}`` is the argument.
+# result as a signed 32-bit integer.  The string is walked by code point; a
+# code point above U+FFFF contributes its two surrogate units.  ``{s}`` is
+# the argument.
 STRING_HASH_SQL = (
     "CASE WHEN {s} IS NULL THEN NULL ELSE CAST(("
-    "aggregate(regexp_extract_all(hex(encode({s}, 'UTF-16BE')), '(.{{4}})', 1), 0L, "
-    "(h, u) -> pmod(h * 31 + CAST(conv(u, 16, 10) AS BIGINT), 4294967296L))"
+    "aggregate(split({s}, ''), 0L, (h, c) -> CASE WHEN ascii(c) > 65535 THEN "
+    "pmod((h * 31 + 55296 + shiftright(ascii(c) - 65536, 10)) * 31 "
+    "+ 56320 + ((ascii(c) - 65536) & 1023), 4294967296L) "
+    "ELSE pmod(h * 31 + ascii(c), 4294967296L) END)"
     " + 2147483648L) % 4294967296L - 2147483648L AS INT) END"
 )
 
@@ -39,11 +43,18 @@ STRING_HASH_FUNCTION = "string_hash31"
 
 def string_hash(text: Column) -> Column:
     """Column form of the 31-based string hash; null gives null."""
-    units = F.regexp_extract_all(F.hex(F.encode(text, "UTF-16BE")), F.lit("(.{4})"), 1)
-    folded = F.aggregate(units, F.lit(0).cast("bigint"),
-                         lambda h, u: F.pmod(h * 31 + F.conv(u, 16, 10).cast("bigint"),
-                                             F.lit(4294967296)))
-    signed = (folded + F.lit(2147483648)) % F.lit(4294967296) - F.lit(2147483648)
+    modulus = F.lit(4294967296)
+
+    def step(h: Column, c: Column) -> Column:
+        cp = F.ascii(c).cast("bigint")
+        astral = cp - 65536
+        high = F.lit(55296) + F.shiftright(astral, 10)
+        low = F.lit(56320) + astral.bitwiseAND(F.lit(1023))
+        return F.when(cp > 65535, F.pmod((h * 31 + high) * 31 + low, modulus)).otherwise(
+            F.pmod(h * 31 + cp, modulus))
+
+    folded = F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), step)
+    signed = (folded + F.lit(2147483648)) % modulus - F.lit(2147483648)
     return F.when(text.isNull(), F.lit(None)).otherwise(signed.cast("int"))
 
 
