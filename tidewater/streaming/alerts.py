@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.joins import threshold_alert
-from tidewater.streaming.runner import BATCH_ID, with_trigger, write_batch
+from tidewater.streaming.runner import BATCH_ID, read_saved, with_trigger, write_batch
 
 _STATE_SCHEMA = "seq long, threshold int, batch_id long"
 _FIRST = -(2 ** 63)
@@ -16,9 +16,8 @@ _FIRST = -(2 ** 63)
 def _carried(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame:
     """The threshold in force after all batches before ``batch_id`` (one row,
     or none before the first threshold)."""
-    try:
-        saved = spark.read.schema(_STATE_SCHEMA).parquet(state_path)
-    except Exception:  # no batch has written state yet
+    saved = read_saved(spark, state_path, _STATE_SCHEMA)
+    if saved is None:  # no batch has written state yet
         return spark.createDataFrame([], "seq long, threshold int")
     return (saved.where(F.col(BATCH_ID) < batch_id)
             .agg(F.max_by(F.struct("seq", "threshold"), F.col(BATCH_ID)).alias("s"))

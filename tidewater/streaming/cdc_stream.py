@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import cdc
-from tidewater.streaming.runner import BATCH_ID, read_batches, with_trigger, write_batch
+from tidewater.streaming.runner import BATCH_ID, read_batches, read_saved, with_trigger, write_batch
 
 STATE_SCHEMA = ("id long, name string, description string, age int, op string, "
                 "source_file string, source_pos long, source_row int")
@@ -37,9 +37,8 @@ def _bucket(n_buckets: int):
 def current_manifest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
     """``(bucket, version)`` of the newest published manifest (optionally the
     newest one older than batch ``before``)."""
-    try:
-        manifests = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/manifest")
-    except Exception:  # nothing published yet
+    manifests = read_saved(spark, f"{path}/manifest", MANIFEST_SCHEMA)
+    if manifests is None:  # nothing published yet
         return spark.createDataFrame([], "bucket int, version long")
     if before is not None:
         manifests = manifests.where(F.col(BATCH_ID) < before)

@@ -23,7 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions.time import as_timestamp
 from tidewater.operators import lateness as L
 from tidewater.operators.scan import running_aggregates
-from tidewater.streaming.runner import BATCH_ID, latest_rows, read_batches, with_trigger, write_batch
+from tidewater.streaming.runner import (
+    BATCH_ID, latest_rows, read_batches, read_saved, with_trigger, write_batch,
+)
 
 _HI_SCHEMA = "hi long, batch_id long"
 _WINDOW_SCHEMA = "id string, window_start long, on_total long, late_seen long, batch_id long"
@@ -31,9 +33,8 @@ _FIRST = -(2 ** 63)
 
 
 def _saved(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame | None:
-    try:
-        saved = spark.read.schema(schema).parquet(path)
-    except Exception:  # nothing saved yet
+    saved = read_saved(spark, path, schema)
+    if saved is None:  # nothing saved yet
         return None
     newest = saved.where(F.col(BATCH_ID) < batch_id).agg(F.max(BATCH_ID).alias("b")).first().b
     if newest is None:

@@ -57,3 +57,15 @@ def latest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in batches.columns if c not in keys and c != BATCH_ID]
     last = F.max_by(F.struct(*values), F.col(BATCH_ID))
     return batches.groupBy(*keys).agg(last.alias("_l")).select(*keys, "_l.*")
+
+
+def read_saved(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """Parquet saved under ``path`` by earlier batches, or None when nothing
+    has been saved there yet."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.sources.generators import numbered_rows
-from tidewater.streaming.runner import BATCH_ID, with_trigger, write_batch
+from tidewater.streaming.runner import BATCH_ID, read_saved, with_trigger, write_batch
 
 _STATE_SCHEMA = "next long, batch_id long"
 
 
 def _next_index(spark: SparkSession, state_path: str, batch_id: int, start: int) -> int:
-    try:
-        saved = spark.read.schema(_STATE_SCHEMA).parquet(state_path)
-    except Exception:  # no batch has finished yet
+    saved = read_saved(spark, state_path, _STATE_SCHEMA)
+    if saved is None:  # no batch has finished yet
         return start
     row = saved.where(F.col(BATCH_ID) < batch_id).agg(F.max("next").alias("n")).first()
     return start if row is None or row.n is None else int(row.n)
