@@ -80,14 +80,20 @@ def stream_table(spark: SparkSession, root: str, name: str,
 
     A table is either one Parquet file ``<root>/<name>.parquet`` or a folder
     of that name holding part files; new files dropped into the folder are
-    picked up by later micro-batches.
+    picked up by later micro-batches.  The check goes through the Hadoop
+    file system, so it works for any file system the cluster can read.
     """
-    import os
-
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(root, name)
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
