@@ -405,3 +405,18 @@ def jump_alert_ttl_stream(spark: SparkSession, root: str, trigger: str | None =
 
 
 JUMP_ALERT_TTL_STREAM_SQL = _batch_sql("jump_alert_ttl")
+
+
+def sql_filter(spark: SparkSession, root: str, sensor: str | None = "s1",
+               trigger: str | None = None) -> DataFrame:
+    """Continuous SQL select over the readings stream registered as a view,
+    with the sensor id bound as a SQL parameter (no filter when None)."""
+    from tidewater.plans.sql_jobs import select_by_id, view_with_columns
+    work = run_dir(spark, "sql_filter")
+    view = view_with_columns(stream_table(spark, root, "readings"), "readings_continuous")
+    finish(aggregates.record_appends(select_by_id(spark, view, sensor), f"{work}/out",
+                                     f"{work}/checkpoint", trigger))
+    return spark.read.schema("seq long, id string, ts long, vc int").parquet(f"{work}/out")
+
+
+SQL_FILTER_SQL = "SELECT seq, id, ts, vc FROM readings WHERE id = 's1'"
