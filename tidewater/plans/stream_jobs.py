@@ -244,7 +244,7 @@ def sql_to_stream(spark: SparkSession, root: str, sensor: str = "s1",
     return spark.read.schema(stateful.TOTAL_OUTPUT).parquet(f"{work}/out")
 
 
-def sql_stream_view_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
+def sql_stream_view(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
     """The text feed registered as a streaming SQL view (seq, words) and selected in SQL."""
     from tidewater.plans.sql_jobs import view_with_columns
     work = run_dir(spark, "sql_stream_view")
@@ -420,3 +420,4 @@ def sql_filter(spark: SparkSession, root: str, sensor: str | None = "s1",
 
 
 SQL_FILTER_SQL = "SELECT seq, id, ts, vc FROM readings WHERE id = 's1'"
+SQL_STREAM_VIEW_SQL = "SELECT seq, value AS words FROM word_lines"
