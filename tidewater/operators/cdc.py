@@ -71,8 +71,11 @@ def unwrap(messages: DataFrame, value: str = "value",
     """
     v = F.col(value)
     env = F.from_json(v, ENVELOPE_SCHEMA)
+    # The one-element explode keeps the parse in a single place: filters on
+    # the parsed fields cannot be pushed below it, so each message is parsed
+    # once instead of once per filter.
     parsed = (messages.where(~is_tombstone(v) & v.rlike(r"^\s*\{"))
-              .select(*keep, env.alias("_e")))
+              .select(*keep, F.explode(F.array(env)).alias("_e")))
     op = F.col("_e.op")
     image = F.when(op == "d", F.col("_e.before")).otherwise(F.col("_e.after"))
     return (parsed.where(op.isin(*OPS))
