@@ -96,3 +96,30 @@ def test_late_classes_match_brute_force(spark, rows, rpb):
         hi = t if hi is None else max(hi, t)
     got = {r.seq: r["class"] for r in late_classes(_readings(spark, rows), rows_per_bucket=rpb).collect()}
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(events=st.lists(st.tuples(st.booleans(), st.integers(min_value=-3, max_value=40)),
+                       min_size=1, max_size=60),
+       rpb=st.integers(min_value=1, max_value=20))
+def test_threshold_paths_match_brute_force(spark, events, rpb):
+    import datetime as dt
+    from tidewater.operators.joins import threshold_alert
+    from tidewater.sources.tables import READINGS_SCHEMA, THRESHOLDS_SCHEMA
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # Sparse, uneven seq values on one clock; True marks a threshold row.
+    seqs = [1000 + i * 7 + (i * i) % 13 for i in range(len(events))]
+    readings = [(s, "s1", 0, v, base, 0) for s, (is_thr, v) in zip(seqs, events) if not is_thr]
+    thresholds = [(s, base, v) for s, (is_thr, v) in zip(seqs, events) if is_thr]
+    want, current = [], 0
+    for s, (is_thr, v) in zip(seqs, events):
+        if is_thr:
+            current = v
+        elif v > current:
+            want.append((s, "s1", v, current))
+    r = spark.createDataFrame(readings, READINGS_SCHEMA)
+    t = spark.createDataFrame(thresholds, THRESHOLDS_SCHEMA)
+    for limit in (100_000, 0):
+        got = sorted(tuple(x) for x in threshold_alert(r, t, broadcast_limit=limit,
+                                                       rows_per_bucket=rpb).collect())
+        assert got == sorted(want)

@@ -48,28 +48,27 @@ def interval_join(left: DataFrame, right: DataFrame, lower: int = -2, upper: int
 
 
 def threshold_alert(readings: DataFrame, thresholds: DataFrame, order: str = "seq",
-                    broadcast_limit: int | None = 256,
+                    broadcast_limit: int | None = 100_000,
                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Readings whose level exceeds the threshold in force when they arrived:
     that of the control row with the largest ``order`` below the reading's,
     or 0 before the first.  One threshold applies to all sensors.
 
     When the control table has at most ``broadcast_limit`` rows (counted
-    first), its validity ranges are broadcast to every task and the readings
-    are never shuffled.  Otherwise readings and thresholds are merged in
-    arrival order and scanned per ``order`` bucket, with the last threshold
-    of earlier buckets carried in.
+    first), its validity ranges are broadcast and the readings are never
+    shuffled: the span of the control rows is cut into about four integer
+    buckets per range, each range is listed under every bucket it covers,
+    and a reading is joined on its bucket and checked against the exact
+    bounds, so it meets one or two ranges instead of all of them.  Larger
+    control tables are merged with the readings in arrival order and scanned
+    per ``order`` bucket, with the last threshold of earlier buckets carried in.
     """
     vals = readings.where(F.col("vc").isNotNull()).select(order, "id", "vc")
-    if broadcast_limit is not None and thresholds.limit(broadcast_limit + 1).count() <= broadcast_limit:
-        # Bounded by the check above: the global window sees <= broadcast_limit rows.
-        ranges = thresholds.select(
-            F.col(order).alias("_from"),
-            F.lead(order).over(Window.orderBy(order)).alias("_to"),
-            F.col("threshold").alias("_thr"))
-        cond = (F.col(order) > F.col("_from")) & (F.col("_to").isNull() | (F.col(order) < F.col("_to")))
-        joined = vals.join(F.broadcast(ranges), cond, "left")
-        out = joined.withColumn("threshold", F.coalesce(F.col("_thr"), F.lit(0)))
+    n_ctl = None
+    if broadcast_limit is not None:
+        n_ctl = thresholds.limit(broadcast_limit + 1).count()
+    if n_ctl is not None and n_ctl <= broadcast_limit:
+        out = _broadcast_thresholds(vals, thresholds, order, n_ctl)
     else:
         ctl = thresholds.select(order, F.lit(None).cast("string").alias("id"),
                                 F.lit(None).cast("int").alias("vc"), "threshold")
@@ -89,3 +88,32 @@ def threshold_alert(readings: DataFrame, thresholds: DataFrame, order: str = "se
                .drop("threshold", BUCKET).withColumnRenamed("_in_force", "threshold"))
     return (out.where(F.col("vc") > F.col("threshold"))
             .select(order, "id", "vc", F.col("threshold").cast("int").alias("threshold")))
+
+
+def _broadcast_thresholds(vals: DataFrame, thresholds: DataFrame, order: str,
+                          n_ctl: int) -> DataFrame:
+    """Attach the threshold in force through a broadcast hash join on integer
+    buckets of ``order``; the control table has ``n_ctl`` rows, checked small."""
+    if n_ctl == 0:
+        return vals.withColumn("threshold", F.lit(0))
+    bounds = thresholds.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    lo, hi = int(bounds.lo), int(bounds.hi)
+    n_buckets = 4 * n_ctl
+    width = (hi - lo) // n_buckets + 1
+
+    def bucket_of(col):
+        return F.least(F.lit(n_buckets), int_div(col - F.lit(lo), F.lit(width)))
+
+    # The global window sees at most ``n_ctl`` rows, bounded by the check.
+    ranges = thresholds.select(F.col(order).alias("_from"),
+                               F.lead(order).over(Window.orderBy(order)).alias("_to"),
+                               F.col("threshold").alias("_thr"))
+    last_bucket = F.when(F.col("_to").isNull(), F.lit(n_buckets)).otherwise(
+        bucket_of(F.col("_to") - 1))
+    listed = ranges.select("_from", "_to", "_thr", F.explode(
+        F.sequence(bucket_of(F.col("_from")), last_bucket)).alias("_b"))
+    keyed = vals.withColumn("_b", bucket_of(F.col(order)))
+    cond = ((keyed["_b"] == listed["_b"]) & (F.col(order) > F.col("_from"))
+            & (F.col("_to").isNull() | (F.col(order) < F.col("_to"))))
+    joined = keyed.join(F.broadcast(listed), cond, "left")
+    return joined.select(order, "id", "vc", F.coalesce(F.col("_thr"), F.lit(0)).alias("threshold"))
