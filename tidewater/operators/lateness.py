@@ -16,14 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import as_timestamp, window_start
-from tidewater.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, Scan, running_aggregates
+from tidewater.operators.scan import (
+    BUCKET, DEFAULT_ROWS_PER_BUCKET, Scan, ScanBounds, running_aggregates,
+)
 
 ON_TIME, LATE_ALLOWED, TOO_LATE = "on_time", "late_allowed", "too_late"
 
 
 def late_classes(readings: DataFrame, size: int = 10, delay: int = 3, lateness: int = 2,
                  key: str = "id", order: str | list[str] = "seq", ts: str = "ts",
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                 bounds: ScanBounds | None = None) -> DataFrame:
     """Readings (non-null key and ``ts``) with ``hi``, ``window_start``
     (epoch seconds) and ``class``.
 
@@ -32,7 +35,7 @@ def late_classes(readings: DataFrame, size: int = 10, delay: int = 3, lateness:
     """
     df = readings.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
     cols = [order] if isinstance(order, str) else list(order)
-    scan = Scan(df, [], cols, rows_per_bucket=rows_per_bucket)
+    scan = Scan(df, [], cols, rows_per_bucket=rows_per_bucket, bounds=bounds)
     if scan.single:
         out = scan.df.withColumn("_carry", F.lit(None).cast("bigint"))
     else:
@@ -50,6 +53,15 @@ def late_classes(readings: DataFrame, size: int = 10, delay: int = 3, lateness:
     return out.withColumn("class", cls)
 
 
+def late_bounds(readings: DataFrame, order: str | list[str] = "seq",
+                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> ScanBounds:
+    """Bucket bounds of the arrival order, measured once on the readings and
+    shared by :func:`late_classes` and :func:`window_versions`."""
+    from tidewater.operators.scan import scan_bounds
+    first = order if isinstance(order, str) else order[0]
+    return scan_bounds(readings, first, rows_per_bucket)
+
+
 def on_time_counts(classes: DataFrame, size: int = 10, key: str = "id") -> DataFrame:
     """Per key and window, the count of on-time readings (windows with none
     are absent)."""
@@ -61,14 +73,17 @@ def on_time_counts(classes: DataFrame, size: int = 10, key: str = "id") -> DataF
 
 def window_versions(classes: DataFrame, size: int = 10, key: str = "id",
                     order: str | list[str] = "seq",
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                    bounds: ScanBounds | None = None) -> DataFrame:
     """Results of windows that accept late readings: version 0 is the
     on-time count (when there is one); the j-th late-allowed reading of a
     window, in arrival order, gives version j with count on-time + j.
 
     One ordered scan per ``(key, window)`` gives each row the window's
     on-time total, its running on-time count (the first on-time row emits
-    version 0) and its running late count (version j).
+    version 0) and its running late count (version j).  ``bounds`` measured
+    on the classified table's source (see :func:`late_bounds`) spare a second
+    pass over the classification.
     """
     cols = [order] if isinstance(order, str) else list(order)
     on = (F.col("class") == ON_TIME).cast("int")
@@ -79,7 +94,7 @@ def window_versions(classes: DataFrame, size: int = 10, key: str = "id",
         ("_on_total", "total", F.col("_on")),
         ("_on_run", "sum", F.col("_on")),
         ("_j", "sum", F.col("_late")),
-    ], rows_per_bucket)
+    ], rows_per_bucket, bounds=bounds)
     first_on = (F.col("_on") == 1) & (F.col("_on_run") == 1)
     out = scanned.where(first_on | (F.col("_late") == 1)).select(
         key, "window_start",

@@ -22,6 +22,7 @@ deterministic under task retries.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,16 +42,51 @@ def _spec(cols: Sequence[str]):
     return Window.partitionBy(*cols) if cols else Window
 
 
-def _quantile_buckets(df: DataFrame, on_col: Column, n_buckets: int) -> DataFrame:
-    """Add ``_bucket`` from approximate quantiles of ``on_col``: a binary
-    search over the sorted bounds (Spark ML's ``Bucketizer``), so every
-    bucket is a contiguous range holding about ``count / n_buckets`` rows."""
+@dataclass(frozen=True)
+class ScanBounds:
+    """How to cut an order column into buckets: its range, its row count and,
+    for more than one bucket, the split points (ascending)."""
+    lo: int | None
+    hi: int | None
+    n: int
+    splits: tuple[float, ...] = ()
+
+    @property
+    def single(self) -> bool:
+        return len(self.splits) == 0
+
+
+def scan_bounds(df: DataFrame, on: str | Column, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                balance: str = "quantile") -> ScanBounds:
+    """Measure ``on`` once: count, range and, when more than one bucket is
+    needed, split points at approximate quantiles (or equal widths with
+    ``balance="width"``).  Bounds measured on a table also serve any subset
+    of its rows: buckets stay contiguous ranges of the order."""
+    on_col = (F.col(on) if isinstance(on, str) else on).cast("bigint")
+    stats = df.agg(F.min(on_col).alias("lo"), F.max(on_col).alias("hi"),
+                   F.count(on_col).alias("n")).first()
+    n = int(stats.n or 0)
+    n_buckets = max(1, -(-n // rows_per_bucket))
+    if n_buckets == 1 or stats.lo == stats.hi:
+        return ScanBounds(stats.lo, stats.hi, n)
+    lo, hi = int(stats.lo), int(stats.hi)
+    if balance == "quantile":
+        probe = df.select(on_col.cast("double").alias("_bkey"))
+        probs = [i / n_buckets for i in range(1, n_buckets)]
+        points = probe.approxQuantile("_bkey", probs, min(0.01, 0.25 / n_buckets))
+    else:
+        width = (hi - lo) / n_buckets
+        points = [lo + width * i for i in range(1, n_buckets)]
+    return ScanBounds(lo, hi, n, tuple(sorted(set(points))))
+
+
+def _apply_bounds(df: DataFrame, on_col: Column, bounds: ScanBounds) -> DataFrame:
+    """Add ``_bucket`` by binary search of ``on_col`` over the split points
+    (Spark ML's ``Bucketizer``, evaluated in the JVM)."""
     from pyspark.ml.feature import Bucketizer
 
+    splits = [float("-inf"), *bounds.splits, float("inf")]
     probe = df.withColumn("_bkey", on_col.cast("double"))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = probe.approxQuantile("_bkey", probs, min(0.01, 0.25 / n_buckets))
-    splits = [float("-inf")] + sorted(set(bounds)) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_bkey", outputCol="_bidx",
                           handleInvalid="keep").transform(probe)
     return bucketed.withColumn(BUCKET, F.col("_bidx").cast("bigint")).drop("_bkey", "_bidx")
@@ -77,7 +113,8 @@ class Scan:
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  bucket_on: str | Column | None = None,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, balance: str = "quantile"):
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, balance: str = "quantile",
+                 bounds: ScanBounds | None = None):
         if df.isStreaming:
             raise TypeError("ordered scans need the whole input; on a stream use the forms in "
                             "tidewater.streaming (stateful, lateness, alerts) or run the scan "
@@ -86,19 +123,15 @@ class Scan:
         self.order = list(order)
         on = bucket_on if bucket_on is not None else self.order[0]
         on_col = (F.col(on) if isinstance(on, str) else on).cast("bigint")
-        stats = df.agg(F.min(on_col).alias("lo"), F.max(on_col).alias("hi"),
-                       F.count(on_col).alias("n")).first()
-        n_buckets = max(1, -(-int(stats.n or 0) // rows_per_bucket))
-        self.single = n_buckets == 1 or stats.lo == stats.hi
+        if bounds is None:
+            bounds = scan_bounds(df, on_col, rows_per_bucket, balance)
+        self.bounds = bounds
+        self.single = bounds.single
         if self.single:
             self.df = df.withColumn(BUCKET, F.lit(0).cast("bigint"))
             self.part = list(self.keys)
-        elif balance == "quantile":
-            self.df = _quantile_buckets(df, on_col, n_buckets)
-            self.part = self.keys + [BUCKET]
         else:
-            width = (int(stats.hi) - int(stats.lo)) // n_buckets + 1
-            self.df = df.withColumn(BUCKET, int_div(on_col - F.lit(int(stats.lo)), F.lit(width)))
+            self.df = _apply_bounds(df, on_col, bounds)
             self.part = self.keys + [BUCKET]
 
     # Windows inside one (key, bucket) group (one key when ``single``).
@@ -144,7 +177,8 @@ class Scan:
 def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                        specs: Sequence[tuple[str, str, Column]],
                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                       bucket_on: str | Column | None = None) -> DataFrame:
+                       bucket_on: str | Column | None = None,
+                       bounds: ScanBounds | None = None) -> DataFrame:
     """Add running aggregates per key in ``order``, up to and including each row.
 
     ``specs`` holds ``(name, kind, value)`` with kind ``sum``, ``count``,
@@ -153,7 +187,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     first row and ``total`` the sum over all the key's rows.  Sums and counts
     come out as BIGINT.
     """
-    scan = Scan(df, keys, order, bucket_on, rows_per_bucket)
+    scan = Scan(df, keys, order, bucket_on, rows_per_bucket, bounds=bounds)
     if scan.single:
         out = scan.df
         for name, kind, value in specs:

@@ -197,8 +197,9 @@ def window_late_report_batch(spark: SparkSession, root: str, out_path: str | Non
     parsed = delivery.parse_lines(lines, keep=("partition_id", "record_offset", "record_time"))
     parsed = parsed.withColumn("_t", F.unix_micros("record_time"))
     order = ["_t", "partition_id", "record_offset"]
-    classes = lateness.late_classes(parsed, 10, 3, 2, order=order)
-    results = lateness.window_versions(classes, 10, order=order)
+    bounds = lateness.late_bounds(parsed, order)
+    classes = lateness.late_classes(parsed, 10, 3, 2, order=order, bounds=bounds)
+    results = lateness.window_versions(classes, 10, order=order, bounds=bounds)
     if out_path:
         results.write.mode("overwrite").parquet(f"{out_path}/windows")
         (classes.where(F.col("class") == lateness.TOO_LATE)

@@ -156,8 +156,10 @@ def watermark_out_of_order(spark: SparkSession, root: str) -> DataFrame:
 
 def allowed_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Window counts kept open 2 s past closing, one correction per late reading."""
-    c = lateness.late_classes(_readings(spark, root), size=10, delay=3, lateness=2)
-    return lateness.window_versions(c, size=10)
+    readings = _readings(spark, root)
+    bounds = lateness.late_bounds(readings)
+    c = lateness.late_classes(readings, size=10, delay=3, lateness=2, bounds=bounds)
+    return lateness.window_versions(c, size=10, bounds=bounds)
 
 
 def late_side_output(spark: SparkSession, root: str) -> DataFrame:
