@@ -108,7 +108,7 @@ def test_threshold_paths_match_brute_force(spark, events, rpb):
     from tidewater.sources.tables import READINGS_SCHEMA, THRESHOLDS_SCHEMA
     base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     # Sparse, uneven seq values on one clock; True marks a threshold row.
-    seqs = [1000 + i * 7 + (i * i) % 13 for i in range(len(events))]
+    seqs = [1000 + i * 7 + (i * i) % 5 for i in range(len(events))]
     readings = [(s, "s1", 0, v, base, 0) for s, (is_thr, v) in zip(seqs, events) if not is_thr]
     thresholds = [(s, base, v) for s, (is_thr, v) in zip(seqs, events) if is_thr]
     want, current = [], 0

@@ -49,10 +49,11 @@ def interval_join(left: DataFrame, right: DataFrame, lower: int = -2, upper: int
 
 def threshold_alert(readings: DataFrame, thresholds: DataFrame, order: str = "seq",
                     broadcast_limit: int | None = 100_000,
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                    initial: int = 0) -> DataFrame:
     """Readings whose level exceeds the threshold in force when they arrived:
     that of the control row with the largest ``order`` below the reading's,
-    or 0 before the first.  One threshold applies to all sensors.
+    or ``initial`` (0) before the first.  One threshold applies to all sensors.
 
     When the control table has at most ``broadcast_limit`` rows (counted
     first), its validity ranges are broadcast and the readings are never
@@ -68,7 +69,7 @@ def threshold_alert(readings: DataFrame, thresholds: DataFrame, order: str = "se
     if broadcast_limit is not None:
         n_ctl = thresholds.limit(broadcast_limit + 1).count()
     if n_ctl is not None and n_ctl <= broadcast_limit:
-        out = _broadcast_thresholds(vals, thresholds, order, n_ctl)
+        out = _broadcast_thresholds(vals, thresholds, order, n_ctl, initial)
     else:
         ctl = thresholds.select(order, F.lit(None).cast("string").alias("id"),
                                 F.lit(None).cast("int").alias("vc"), "threshold")
@@ -83,7 +84,7 @@ def threshold_alert(readings: DataFrame, thresholds: DataFrame, order: str = "se
                 BUCKET, F.last("_bthr", ignorenulls=True).over(scan.earlier_buckets).alias("_cthr"))
             out = scan.attach(carry)
         current = F.last("threshold", ignorenulls=True).over(scan.before)
-        out = (out.withColumn("_in_force", F.coalesce(current, F.col("_cthr"), F.lit(0)))
+        out = (out.withColumn("_in_force", F.coalesce(current, F.col("_cthr"), F.lit(initial)))
                .where(F.col("vc").isNotNull())
                .drop("threshold", BUCKET).withColumnRenamed("_in_force", "threshold"))
     return (out.where(F.col("vc") > F.col("threshold"))
@@ -91,11 +92,11 @@ def threshold_alert(readings: DataFrame, thresholds: DataFrame, order: str = "se
 
 
 def _broadcast_thresholds(vals: DataFrame, thresholds: DataFrame, order: str,
-                          n_ctl: int) -> DataFrame:
+                          n_ctl: int, initial: int = 0) -> DataFrame:
     """Attach the threshold in force through a broadcast hash join on integer
     buckets of ``order``; the control table has ``n_ctl`` rows, checked small."""
     if n_ctl == 0:
-        return vals.withColumn("threshold", F.lit(0))
+        return vals.withColumn("threshold", F.lit(initial))
     bounds = thresholds.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
     lo, hi = int(bounds.lo), int(bounds.hi)
     n_buckets = 4 * n_ctl
@@ -116,4 +117,5 @@ def _broadcast_thresholds(vals: DataFrame, thresholds: DataFrame, order: str,
     cond = ((keyed["_b"] == listed["_b"]) & (F.col(order) > F.col("_from"))
             & (F.col("_to").isNull() | (F.col(order) < F.col("_to"))))
     joined = keyed.join(F.broadcast(listed), cond, "left")
-    return joined.select(order, "id", "vc", F.coalesce(F.col("_thr"), F.lit(0)).alias("threshold"))
+    return joined.select(order, "id", "vc",
+                         F.coalesce(F.col("_thr"), F.lit(initial)).alias("threshold"))

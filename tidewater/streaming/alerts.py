@@ -10,7 +10,6 @@ from tidewater.operators.joins import threshold_alert
 from tidewater.streaming.runner import BATCH_ID, read_saved, with_trigger, write_batch
 
 _STATE_SCHEMA = "seq long, threshold int, batch_id long"
-_FIRST = -(2 ** 63)
 
 
 def _carried(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame:
@@ -42,12 +41,12 @@ def threshold_alerts_stream(readings: DataFrame, thresholds: DataFrame, out_path
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         carried = _carried(spark, state_path, batch_id)
-        ctl = (batch.where(F.col("threshold").isNotNull()).select(order, "threshold")
-               .unionByName(carried.select(F.lit(_FIRST).cast("bigint").alias(order), "threshold")))
-        alerts = threshold_alert(batch.where(F.col("threshold").isNull()), ctl, order)
+        before = carried.first()  # one row at most: the threshold in force
+        ctl = batch.where(F.col("threshold").isNotNull()).select(order, "threshold")
+        alerts = threshold_alert(batch.where(F.col("threshold").isNull()), ctl, order,
+                                 initial=before.threshold if before else 0)
         write_batch(alerts, out_path, batch_id)
-        in_force = (batch.where(F.col("threshold").isNotNull()).select(order, "threshold")
-                    .unionByName(carried)
+        in_force = (ctl.unionByName(carried)
                     .agg(F.max_by(F.struct(order, "threshold"), F.col(order)).alias("s"))
                     .where(F.col("s").isNotNull()).select("s.*"))
         write_batch(in_force, state_path, batch_id)
