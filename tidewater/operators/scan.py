@@ -14,9 +14,10 @@ order column into contiguous ranges ("buckets") sized from the data:
    in-bucket result.
 
 Steps 1 and 3 share one hash exchange of the rows on ``(key, bucket)``; only
-the small summary moves a second time.  Bucket bounds come from one scalar
-subquery (min, max and count of the bucketing column), so plans stay lazy and
-deterministic under task retries.
+the small summary moves a second time.  Bucket bounds are measured once when
+the scan is built (count and range, plus approximate quantiles when more
+than one bucket is needed) and enter the plan as constants, so retried tasks
+recompute the same buckets.  Input that fits one bucket skips steps 2 and 3.
 """
 
 from __future__ import annotations
