@@ -310,3 +310,31 @@ def test_jump_alert_ttl_stream_restart(spark, work):
     got = normalize(spark.read.schema(stateful.JUMP_OUTPUT).parquet(f"{work}/out").collect())
     want = normalize(alerts.jump_alert_ttl(read_table(spark, data_root(SMALL), "readings")).collect())
     assert got and got == want
+
+
+def test_mirror_version_published_only_when_complete(spark, work, monkeypatch):
+    from tidewater.streaming import cdc_stream as mirror
+    envelopes = read_table(spark, data_root(SMALL), "cdc_envelopes")
+    changes = cdc.unwrap(envelopes).orderBy("partition_id", "record_offset")
+    first = changes.where("record_offset % 2 = 0")
+    table = f"{work}/table"
+    mirror.merge_changes(first, table, batch_id=0, n_buckets=4)
+    before = normalize(mirror.read_mirror(spark, table).collect())
+
+    real_write = mirror.write_batch
+
+    def fail_on_manifest(df, path, batch_id, fmt="parquet"):
+        if path.endswith("/manifest"):
+            raise RuntimeError("writer lost before publishing")  # made up for the test
+        return real_write(df, path, batch_id, fmt)
+
+    monkeypatch.setattr(mirror, "write_batch", fail_on_manifest)
+    with pytest.raises(RuntimeError):
+        mirror.merge_changes(changes, table, batch_id=1, n_buckets=4)
+    # The new version's data files exist, but readers still see version 0.
+    assert normalize(mirror.read_mirror(spark, table).collect()) == before
+    monkeypatch.setattr(mirror, "write_batch", real_write)
+    mirror.merge_changes(changes, table, batch_id=1, n_buckets=4)  # the replay
+    latest = cdc.latest_per_key(cdc.unwrap(envelopes))
+    assert normalize(mirror.read_mirror(spark, table).collect()) == normalize(
+        cdc.present_rows(latest).collect())
