@@ -77,6 +77,11 @@ SELECT seq, id, list_slice(list_sort(list(vc) OVER w, 'DESC'), 1, 3) AS top
 {_VALID} WINDOW w AS ({_RUN})
 """
 
+LEVEL_HISTOGRAMS_SQL = f"""
+SELECT id, map_from_entries(list((vc, n) ORDER BY vc)) AS histogram
+FROM (SELECT id, vc, count(*) AS n {_VALID} GROUP BY 1, 2) GROUP BY id
+"""
+
 RUNNING_HISTOGRAM_SQL = f"""
 SELECT seq, id, vc, row_number() OVER (PARTITION BY id, vc ORDER BY seq) AS vc_count
 {_VALID}
