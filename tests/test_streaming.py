@@ -338,3 +338,12 @@ def test_mirror_version_published_only_when_complete(spark, work, monkeypatch):
     latest = cdc.latest_per_key(cdc.unwrap(envelopes))
     assert normalize(mirror.read_mirror(spark, table).collect()) == normalize(
         cdc.present_rows(latest).collect())
+
+
+def test_strict_parsing_fails_on_bad_line(spark):
+    # Made-up raw messages: one valid line and one with a decimal level.
+    df = spark.createDataFrame([(0, 0, "s1,1,1"), (0, 1, "s1,1,1.5")],
+                               "partition_id int, record_offset long, value string")
+    assert delivery.parse_lines(df).count() == 1
+    with pytest.raises(Exception, match="invalid sensor message"):
+        delivery.parse_lines(df, strict=True).collect()

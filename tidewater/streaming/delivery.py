@@ -31,14 +31,22 @@ def is_valid_line(value: Column) -> Column:
 
 
 def parse_lines(messages: DataFrame, value: str = "value",
-                keep: tuple[str, ...] = KEEP) -> DataFrame:
+                keep: tuple[str, ...] = KEEP, strict: bool = False) -> DataFrame:
     """Typed readings ``(*keep, id, ts, vc)`` from valid messages; the id is
-    the first field exactly as written."""
+    the first field exactly as written.  Invalid messages are skipped (see
+    :func:`rejected_lines` for the quarantine), or with ``strict`` fail the
+    job naming the first bad message met."""
     v = F.col(value)
     f = _fields(v)
-    return messages.where(is_valid_line(v)).select(
-        *keep, F.get(f, 0).alias("id"), strict_long(F.get(f, 1)).alias("ts"),
-        strict_int(F.get(f, 2)).alias("vc"))
+    ident = F.get(f, 0)
+    if strict:
+        # No filter: every message is projected, and an invalid one raises.
+        ident = F.when(is_valid_line(v), ident).otherwise(F.raise_error(
+            F.concat(F.lit("invalid sensor message: "), F.coalesce(v, F.lit("<null>")))))
+    else:
+        messages = messages.where(is_valid_line(v))
+    return messages.select(*keep, ident.alias("id"), strict_long(F.get(f, 1)).alias("ts"),
+                           strict_int(F.get(f, 2)).alias("vc"))
 
 
 def rejected_lines(messages: DataFrame, value: str = "value",
