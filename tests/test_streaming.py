@@ -347,3 +347,16 @@ def test_strict_parsing_fails_on_bad_line(spark):
     assert delivery.parse_lines(df).count() == 1
     with pytest.raises(Exception, match="invalid sensor message"):
         delivery.parse_lines(df, strict=True).collect()
+
+
+def test_insert_select_stream(spark, work):
+    import uuid
+    from tidewater.plans.sql_jobs import insert_select_stream, view_with_columns
+    root, _ = chunked_table(spark, work, "readings", 2, ["seq"])
+    view = view_with_columns(stream_table(spark, root, "readings", 1), "readings_for_insert")
+    table = f"sink_{uuid.uuid4().hex[:8]}"
+    finish(insert_select_stream(spark, view, table, f"{work}/sink", f"{work}/ckpt"))
+    got = normalize(spark.table(table).collect())
+    want = normalize(read_table(spark, data_root(SMALL), "readings")
+                     .where(F.col("id") == "s1").select("id", "ts", "vc").collect())
+    assert got and got == want

@@ -54,6 +54,22 @@ def insert_select(spark: SparkSession, source_view: str, sink_table: str, sink_p
     return spark.table(sink_table)
 
 
+def insert_select_stream(spark: SparkSession, source_view: str, sink_table: str,
+                         sink_path: str, checkpoint: str, sensor: str = "s1",
+                         trigger: str | None = None):
+    """Streaming form of :func:`insert_select`: the saved query over a
+    streaming view continuously appends to the declared sink table."""
+    from tidewater.streaming.runner import with_trigger
+    query_view = f"{source_view}_{sensor}_only"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {query_view} AS "
+              f"SELECT id, ts, vc FROM {source_view} WHERE id = :sensor", args={"sensor": sensor})
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {sink_table} (id STRING, ts BIGINT, vc INT) "
+              f"USING parquet LOCATION '{sink_path}'")
+    writer = (spark.table(query_view).writeStream.option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    return with_trigger(writer, trigger).toTable(sink_table)
+
+
 def sql_insert_select(spark: SparkSession, root: str) -> DataFrame:
     """One sensor's readings inserted into a declared sink table through SQL."""
     from tidewater.session import run_dir
