@@ -360,3 +360,20 @@ def test_insert_select_stream(spark, work):
     want = normalize(read_table(spark, data_root(SMALL), "readings")
                      .where(F.col("id") == "s1").select("id", "ts", "vc").collect())
     assert got and got == want
+
+
+def test_count_windows_stream_restart(spark, work):
+    from tidewater.operators.windows import count_windows
+    root, paths = chunked_table(spark, work, "readings", 4, ["seq"])
+    later = hide(paths[2:])
+
+    def run():
+        src = stream_table(spark, root, "readings", max_files_per_trigger=1)
+        finish(aggregates.record_appends(stateful.count_windows_stream(src, 5), f"{work}/out", f"{work}/ckpt"))
+
+    run()
+    reveal(later)
+    run()
+    got = normalize(spark.read.schema(stateful.COUNT_WINDOW_OUTPUT).parquet(f"{work}/out").collect())
+    want = normalize(count_windows(read_table(spark, data_root(SMALL), "readings"), 5).collect())
+    assert got and got == want

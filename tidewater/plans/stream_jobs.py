@@ -422,3 +422,19 @@ def sql_filter(spark: SparkSession, root: str, sensor: str | None = "s1",
 
 SQL_FILTER_SQL = "SELECT seq, id, ts, vc FROM readings WHERE id = 's1'"
 SQL_STREAM_VIEW_SQL = "SELECT seq, value AS words FROM word_lines"
+
+
+def count_window_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
+    """Per-sensor groups of 5 consecutive readings, emitted once full, as a stream."""
+    work = run_dir(spark, "count_window_stream")
+    rows = stateful.count_windows_stream(stream_table(spark, root, "readings"), 5)
+    finish(aggregates.record_appends(rows, f"{work}/out", f"{work}/checkpoint", trigger))
+    return spark.read.schema(stateful.COUNT_WINDOW_OUTPUT).parquet(f"{work}/out")
+
+
+def _window_sql(name: str) -> str:
+    from tidewater.plans import window_jobs
+    return getattr(window_jobs, f"{name.upper()}_SQL")
+
+
+COUNT_WINDOW_STREAM_SQL = _window_sql("count_window")

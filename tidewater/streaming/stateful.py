@@ -263,3 +263,37 @@ def jump_alerts_ttl_stream(readings: DataFrame, limit: int = 10, ttl_seconds: fl
              .select("seq", "id", "vc", F.unix_micros(time_col).alias("_t")))
     return _grouped(valid, "id", groups).groupBy("_g").applyInPandasWithState(
         step, JUMP_OUTPUT, _JSON_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+COUNT_WINDOW_OUTPUT = "id string, window_no long, first_seq long, last_seq long, vc_sum long"
+
+
+def count_windows_stream(readings: DataFrame, n: int = 5, groups: int = DEFAULT_GROUPS) -> DataFrame:
+    """Streaming count windows: every ``n`` consecutive readings of a sensor
+    form a group, emitted once full.  The state keeps each sensor's count so
+    far and its open group's first ``seq`` and level sum."""
+    import json
+
+    def step(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        memory = dict(zip(*state.get)) if state.exists else {}
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(["id", "seq"], kind="stable")
+        done = []
+        for key, g in rows.groupby("id", sort=False):
+            saved = json.loads(memory[key]) if key in memory else {"r": 0, "first": None, "sum": 0}
+            r, first, total = saved["r"], saved["first"], saved["sum"]
+            for seq, vc in zip(g["seq"].to_numpy(dtype=np.int64), g["vc"].to_numpy(dtype=np.int64)):
+                if r % n == 0:
+                    first, total = int(seq), 0
+                total += int(vc)
+                r += 1
+                if r % n == 0:
+                    done.append((key, (r - 1) // n, first, int(seq), total))
+            memory[key] = json.dumps({"r": r, "first": first, "sum": total})
+        state.update((list(memory.keys()), list(memory.values())))
+        if done:
+            yield pd.DataFrame(done, columns=["id", "window_no", "first_seq", "last_seq", "vc_sum"])
+
+    valid = (readings.where(F.col("id").isNotNull() & F.col("vc").isNotNull())
+             .select("seq", "id", "vc"))
+    return _grouped(valid, "id", groups).groupBy("_g").applyInPandasWithState(
+        step, COUNT_WINDOW_OUTPUT, _JSON_STATE, "append", GroupStateTimeout.NoTimeout)
