@@ -58,14 +58,17 @@ class ScanBounds:
 
 
 def scan_bounds(df: DataFrame, on: str | Column, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                balance: str = "quantile") -> ScanBounds:
+                balance: str = "quantile", weight: Column | None = None) -> ScanBounds:
     """Measure ``on`` once: count, range and, when more than one bucket is
     needed, split points at approximate quantiles (or equal widths with
     ``balance="width"``).  Bounds measured on a table also serve any subset
-    of its rows: buckets stay contiguous ranges of the order."""
+    of its rows: buckets stay contiguous ranges of the order.  ``weight``
+    counts each row as that many scanned rows (for a scan over rows that
+    each expand into several, measured before the expansion)."""
     on_col = (F.col(on) if isinstance(on, str) else on).cast("bigint")
+    count = F.count(on_col) if weight is None else F.sum(F.when(on_col.isNotNull(), weight))
     stats = df.agg(F.min(on_col).alias("lo"), F.max(on_col).alias("hi"),
-                   F.count(on_col).alias("n")).first()
+                   F.coalesce(count, F.lit(0)).alias("n")).first()
     n = int(stats.n or 0)
     n_buckets = max(1, -(-n // rows_per_bucket))
     if n_buckets == 1 or stats.lo == stats.hi:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.strings import split_on_space, utf16_length
-from tidewater.operators.scan import DEFAULT_ROWS_PER_BUCKET, running_aggregates
+from tidewater.operators.scan import DEFAULT_ROWS_PER_BUCKET, running_aggregates, scan_bounds
 
 
 def tokenize(lines: DataFrame, text: str = "value", order: str = "seq") -> DataFrame:
@@ -31,9 +31,12 @@ def running_word_count(lines: DataFrame, text: str = "value", order: str = "seq"
                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """One row per token occurrence with the count of that word so far in
     ``(order, pos)`` order.  Frequent words are scanned in line-range buckets
-    so that no word lands in a single task."""
+    so that no word lands in a single task; the buckets are measured on the
+    lines, each weighted by its token count, without expanding them."""
+    bounds = scan_bounds(lines, order, rows_per_bucket,
+                         weight=F.size(split_on_space(F.col(text))).cast("bigint"))
     tokens = tokenize(lines, text, order)
     out = running_aggregates(tokens, ["word"], [order, "pos"],
                              [("cnt", "count", F.col("pos"))], rows_per_bucket,
-                             bucket_on=order)
+                             bucket_on=order, bounds=bounds)
     return out.select(order, "pos", "word", "cnt")
