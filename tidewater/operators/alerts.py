@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.running import valid_readings
-from tidewater.operators.scan import DEFAULT_ROWS_PER_BUCKET, with_previous
+from tidewater.operators.scan import DEFAULT_ROWS_PER_BUCKET, ScanBounds, with_previous
 
 
 def jump_alert(readings: DataFrame, limit: int = 10, key: str = "id", order: str = "seq",
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+               bounds: ScanBounds | None = None) -> DataFrame:
     """Readings whose ``vc`` differs from the key's previous reading by more
     than ``limit``.  The previous level starts at 0 and moves on every
     reading, alerting or not."""
     df = valid_readings(readings, key).select(order, key, "vc")
-    df = with_previous(df, [key], [order], F.col("vc"), "prev", rows_per_bucket)
+    df = with_previous(df, [key], [order], F.col("vc"), "prev", rows_per_bucket, bounds=bounds)
     prev = F.coalesce(F.col("prev"), F.lit(0)).cast("int")
     return (df.withColumn("prev_vc", prev)
             .where(F.abs(F.col("vc").cast("bigint") - F.col("prev_vc").cast("bigint")) > limit)
@@ -24,13 +25,14 @@ def jump_alert(readings: DataFrame, limit: int = 10, key: str = "id", order: str
 
 def jump_alert_ttl(readings: DataFrame, limit: int = 10, ttl_seconds: float = 10.0,
                    key: str = "id", order: str = "seq", time_col: str = "arrival_time",
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                   bounds: ScanBounds | None = None) -> DataFrame:
     """:func:`jump_alert` where the remembered level expires: it counts only
     if this reading arrived less than ``ttl_seconds`` after the previous one,
     otherwise the previous level is 0.  Every reading rewrites the memory."""
     df = valid_readings(readings, key).select(order, key, "vc", time_col)
     remembered = F.struct(F.col("vc").alias("vc"), F.unix_micros(time_col).alias("t"))
-    df = with_previous(df, [key], [order], remembered, "prev", rows_per_bucket)
+    df = with_previous(df, [key], [order], remembered, "prev", rows_per_bucket, bounds=bounds)
     fresh = (F.unix_micros(time_col) - F.col("prev.t")) < F.lit(int(ttl_seconds * 1_000_000))
     prev = F.when(F.col("prev").isNotNull() & fresh, F.col("prev.vc")).otherwise(F.lit(0))
     return (df.withColumn("prev_vc", prev.cast("int"))

@@ -256,10 +256,11 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   value: Column, name: str,
                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                  bucket_on: str | Column | None = None) -> DataFrame:
+                  bucket_on: str | Column | None = None,
+                  bounds: ScanBounds | None = None) -> DataFrame:
     """Add ``name``: ``value`` of the key's previous row in ``order`` (null
     for the first row).  ``value`` may be a struct."""
-    scan = Scan(df, keys, order, bucket_on, rows_per_bucket)
+    scan = Scan(df, keys, order, bucket_on, rows_per_bucket, bounds=bounds)
     wrapped = F.struct(value.alias("v"))
     if scan.single:
         return scan.df.withColumn(name, F.lag(wrapped).over(scan.within)["v"]).drop(BUCKET)
@@ -291,9 +292,10 @@ def chained_top(df: DataFrame, upto, row_window, value: str, k: int,
 
 def running_top_values(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                        value: str, k: int, name: str,
-                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                       bounds: ScanBounds | None = None) -> DataFrame:
     """Add ``name``: array of the k largest ``value`` so far per key, descending."""
-    scan = Scan(df, keys, order, None, rows_per_bucket)
+    scan = Scan(df, keys, order, None, rows_per_bucket, bounds=bounds)
     win, mcols = chained_top(scan.df, scan.upto, scan.within, value, k)
     local = F.filter(F.array(*[F.col(c) for c in mcols]), lambda x: x.isNotNull())
     win = win.withColumn("_local", local).drop(*mcols)

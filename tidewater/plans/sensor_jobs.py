@@ -92,54 +92,71 @@ def _readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "readings")
 
 
+def _seq_bounds(readings: DataFrame):
+    """Scan bounds measured on the bare ``seq`` column (a one-column scan);
+    they also serve the filtered readings each job keeps."""
+    from tidewater.operators.scan import scan_bounds
+    return scan_bounds(readings.select("seq"), "seq")
+
+
 def jump_alert(spark: SparkSession, root: str) -> DataFrame:
     """Sensors whose level jumped by more than 10 since their previous reading."""
-    return alerts.jump_alert(_readings(spark, root))
+    r = _readings(spark, root)
+    return alerts.jump_alert(r, bounds=_seq_bounds(r))
 
 
 def jump_alert_ttl(spark: SparkSession, root: str) -> DataFrame:
     """Jump alert whose remembered level expires 10 s (arrival time) after a reading."""
-    return alerts.jump_alert_ttl(_readings(spark, root))
+    r = _readings(spark, root)
+    return alerts.jump_alert_ttl(r, bounds=_seq_bounds(r))
 
 
 def running_sum(spark: SparkSession, root: str) -> DataFrame:
     """Running level sum per sensor, keeping the first reading's event time."""
-    return running.running_sum(_readings(spark, root))
+    r = _readings(spark, root)
+    return running.running_sum(r, bounds=_seq_bounds(r))
 
 
 def running_max(spark: SparkSession, root: str) -> DataFrame:
     """Running maximum level per sensor, keeping the first reading's event time."""
-    return running.running_max(_readings(spark, root))
+    r = _readings(spark, root)
+    return running.running_max(r, bounds=_seq_bounds(r))
 
 
 def running_max_by(spark: SparkSession, root: str) -> DataFrame:
     """The reading holding each sensor's highest level so far."""
-    return running.running_max_by(_readings(spark, root))
+    r = _readings(spark, root)
+    return running.running_max_by(r, bounds=_seq_bounds(r))
 
 
 def running_reduce(spark: SparkSession, root: str) -> DataFrame:
     """Per-sensor fold: latest event time with the summed level."""
-    return running.running_reduce(_readings(spark, root))
+    r = _readings(spark, root)
+    return running.running_reduce(r, bounds=_seq_bounds(r))
 
 
 def running_total(spark: SparkSession, root: str) -> DataFrame:
     """Per-sensor total level so far."""
-    return running.running_total(_readings(spark, root))
+    r = _readings(spark, root)
+    return running.running_total(r, bounds=_seq_bounds(r))
 
 
 def running_avg(spark: SparkSession, root: str) -> DataFrame:
     """Per-sensor mean level so far, truncated and exact."""
-    return running.running_avg(_readings(spark, root))
+    r = _readings(spark, root)
+    return running.running_avg(r, bounds=_seq_bounds(r))
 
 
 def running_top_k(spark: SparkSession, root: str) -> DataFrame:
     """Per-sensor three highest levels so far."""
-    return running.running_top_k(_readings(spark, root), k=3)
+    r = _readings(spark, root)
+    return running.running_top_k(r, k=3, bounds=_seq_bounds(r))
 
 
 def running_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Per-sensor count of each level so far, one changed entry per reading."""
-    return running.running_histogram(_readings(spark, root))
+    r = _readings(spark, root)
+    return running.running_histogram(r, bounds=_seq_bounds(r))
 
 
 def level_histograms(spark: SparkSession, root: str) -> DataFrame:
