@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact, language, mixing, packing, personal
+from tidewater.llm import exact, language, mixing, packing, passages, personal
 from tidewater.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -72,3 +72,9 @@ def find_personal(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in kinds],
         F.sha2(personal.describe_spans(of(*kinds)), 256).alias("base_sha256"),
         personal.describe_spans(F.col("spans")).alias("spans"))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once strings of 100 bytes seen earlier are cut."""
+    cut = passages.remove_repeated_passages(read_table(spark, root, "documents"))
+    return cut.drop("kept")
