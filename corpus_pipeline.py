@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact, jobs, language, mixing, packing
+from tidewater.llm import exact, jobs, language, mixing, packing, shingles
 from tidewater.llm.store import stored
 from tidewater.sources.tables import read_table
 
@@ -26,6 +26,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return exact.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one of each group of documents that share most of their five-word shingles."""
+    return shingles.drop_similar(docs)
+
+
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw nine tenths of the words, each document at most once, to the target weights."""
     rows = docs.withColumn("_domain", jobs.domain(F.col("text")))
@@ -42,6 +47,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("language ID", keep_known_languages),
     ("exact dedup", drop_exact_copies),
+    ("near-duplicate join", drop_near_copies),
     ("mixing", mix_to_weights),
     ("packing", pack),
 ]

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact, language, mixing, packing, passages, personal
+from tidewater.llm import exact, language, mixing, packing, passages, personal, shingles
 from tidewater.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -78,3 +78,8 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document once strings of 100 bytes seen earlier are cut."""
     cut = passages.remove_repeated_passages(read_table(spark, root, "documents"))
     return cut.drop("kept")
+
+
+def group_similar(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return shingles.group_similar(read_table(spark, root, "documents"), size=3, percent=90)
