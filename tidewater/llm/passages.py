@@ -1,7 +1,7 @@
 """Removes passages that already stand earlier in the corpus, byte by byte.
 
 A suffix array over every byte would be a hundred times the corpus.  Sorted
-here are only the suffixes at anchors: of the 32-byte pieces in each string of
+here are only the suffixes at anchors: of the 40-byte pieces in each string of
 ``length`` bytes, the one with the smallest hash.  Equal strings have equal
 anchors, so any repeated string is found through one.  A suffix is held as two
 tokens, fingerprints of the anchor and of the bytes around it.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.store import stored, widened
 from tidewater.llm.textbytes import prefix_hashes, slices, span_hashes
 
-PIECE = 32  # bytes of an anchor
+PIECE = 40  # bytes of an anchor
 SLICE_BYTES = 600_000
 _PLACE_BITS = np.uint64(28)
 NO_ID = -2**63
@@ -68,7 +68,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int):
             hashes[anchor[new]].view(np.int64), span_hashes(prefix, first, stop).view(np.int64))
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+def sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
     """Columns of sorted batches as arrays, each time up to the last change of the first one."""
     rest = None
     for batch in batches:
@@ -103,7 +103,7 @@ def _settle_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         return pa.RecordBatch.from_arrays([pa.array(x[out]) for x in (doc, start, stop, unclear)], ["_id", "start", "stop", "unclear"])
 
     opening = True
-    for part in _neighbours(batches):
+    for part in sorted_groups(batches):
         if held is not None:
             yield rows(*held, opening)
             opening = False
