@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact, language, mixing, packing, passages, personal, shingles
+from tidewater.llm import exact, language, mixing, neighbours, packing, passages, personal, shingles
 from tidewater.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -83,3 +83,9 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def group_similar(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return shingles.group_similar(read_table(spark, root, "documents"), size=3, percent=90)
+
+
+def find_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one."""
+    table = read_table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"))

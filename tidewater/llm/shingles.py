@@ -29,7 +29,7 @@ from tidewater.llm.passages import NO_ID, sorted_groups
 from tidewater.llm.store import stored
 from tidewater.llm.textbytes import LOWER, mix, prefix_hashes, slices, span_hashes, words
 
-COUNTERS = 1 << 18  # for how common shingles are; sharing a counter only costs time
+COUNTERS = 1 << 20  # for how common shingles are; sharing a counter only costs time
 CHUNKS = 16
 SIGNATURE_BITS = 1024
 
@@ -83,7 +83,9 @@ def _same_enough_sets(a, b, n_a, n_b, percent):
 def _join_regions(members: DataFrame, facts: DataFrame, test: Callable, percent: int) -> DataFrame:
     """Smallest document ``comp`` that each document of a region is connected
     with, by pairs that pass ``test`` on their ``fact``.  ``members``: region, ``_id``, ``n``."""
-    order = Window.partitionBy("region").orderBy(F.xxhash64("_id"), "_id")
+    # First the documents found in the most regions: an original comes before its edited copies.
+    order = Window.partitionBy("region").orderBy(F.desc("regions"), "_id")
+    members = members.join(members.groupBy("_id").agg(F.count(F.lit(1)).alias("regions")), "_id")
     members = stored(members.withColumn("rank", F.row_number().over(order) - 1), "regions")
     comps = members.select("_id", F.col("_id").alias("comp")).distinct()
     largest = members.agg(F.max("rank")).first()[0] or 0
@@ -101,7 +103,10 @@ def _join_regions(members: DataFrame, facts: DataFrame, test: Callable, percent:
     while done < largest:
         here = members.join(comps, "_id")
         open_ = here.groupBy("region").agg(F.min("comp").alias("x"), F.max("comp").alias("y"), F.max("rank").alias("z")).where(f"x < y AND z > {done}")
-        here = here.join(open_.select("region"), "region", "left_semi")
+        open_ = stored(open_.select("region"), "regions")
+        if open_.isEmpty():
+            break
+        here = here.join(open_, "region", "left_semi")
         side = lambda df, s: df.select("region", *[F.col(c).alias(f"{c}_{s}") for c in ("_id", "n", "comp", "rank")])
         pairs = (side(here.where(F.col("rank").between(done, done + more - 1)), "a").join(side(here, "b"), "region")
                  .where(f"rank_a < rank_b AND comp_a <> comp_b AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
@@ -148,18 +153,18 @@ def group_similar(docs: DataFrame, text: str = "text", row_id: str = "doc_id", s
                 pa.array([p.tobytes() for p in packed])], ["_id", "n", "f1", "f2", "fact"])
 
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.int32)
         for _, found, _ in each_slice(batches):
-            counts += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            counts += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.int32)
         yield pa.RecordBatch.from_arrays([pa.array(range(CHUNKS), pa.int32()), pa.array([c.tobytes() for c in np.split(counts, CHUNKS)])], ["chunk", "counts"])
 
     def add_up(key, table):
-        total = sum(np.frombuffer(c.as_py(), np.int64) for c in table.column("counts"))
+        total = sum(np.frombuffer(c.as_py(), np.int32).astype(np.int64) for c in table.column("counts"))
         return pa.table({"chunk": [key[0].as_py()], "counts": [total.tobytes()]}, pa.schema([("chunk", pa.int32()), ("counts", pa.binary())]))
 
     summed = rows.mapInArrow(count_all, "chunk int, counts binary").groupBy("chunk").applyInArrow(add_up, "chunk int, counts binary")
     common = np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(summed.collect(), key=lambda r: r.chunk)] or [np.zeros(COUNTERS, np.int64)])
-    common = spark.sparkContext.broadcast(common)  # 2 MB, whatever the size of the corpus
+    common = spark.sparkContext.broadcast(common)  # 8 MB, whatever the size of the corpus
 
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, found, count in each_slice(batches):
