@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact, language, mixing, neighbours, packing, passages, personal, shingles
+from tidewater.llm import exact, hosts, language, lines, mixing, neighbours, packing, passages, personal, shingles
 from tidewater.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -89,3 +89,19 @@ def find_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth one."""
     table = read_table(spark, root, "embeddings")
     return neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"))
+
+
+#: Address rules: verdict, host, start of the path.
+URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+             ("block", "net", "/es/"), ("block", "net", "/fr/")]
+
+
+def judge_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page may be used, by rules and else by the links between hosts."""
+    return hosts.judge_pages(read_table(spark, root, "pages"), URL_RULES)
+
+
+def delete_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the blocks of lines that an earlier one has."""
+    found = lines.delete_shared_blocks(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_lines", "n_deleted", F.sha2("kept", 256).alias("kept_sha256"), F.length("kept").cast("long").alias("kept_chars"))
