@@ -124,6 +124,42 @@ def test_threshold_stream_cuts(spark, work):
     assert got and got == want
 
 
+def test_thresholds_may_arrive_long_before_their_readings(spark, work):
+    root, paths = chunked_table(spark, work, "readings", 4, ["seq"])
+    thresholds = read_table(spark, data_root(SMALL), "thresholds")
+    write_chunks(thresholds.toPandas(), os.path.join(root, "thresholds.parquet"), 1, arrow_schema(SCHEMAS["thresholds"]))
+    later = hide(paths[2:])
+
+    def run():
+        finish(threshold_alerts_stream(
+            spark.readStream.schema(SCHEMAS["readings"]).option("maxFilesPerTrigger", 1).parquet(f"{root}/readings.parquet"),
+            spark.readStream.schema(SCHEMAS["thresholds"]).parquet(f"{root}/thresholds.parquet"),
+            f"{work}/out", f"{work}/state", f"{work}/ckpt"))
+
+    run()
+    reveal(later)
+    run()
+    got = normalize(read_batches(spark, f"{work}/out").drop("batch_id").collect())
+    want = normalize(joins.threshold_alert(read_table(spark, data_root(SMALL), "readings"), thresholds).collect())
+    assert got == want
+
+
+def test_late_report_takes_every_time(spark, work):
+    from pyspark.sql import functions as F
+    from tidewater.operators import lateness as L
+    from tidewater.streaming.lateness import final_results, late_report_stream
+
+    top = 2**63 - 1
+    rows = spark.createDataFrame([(1, "s1", 5, 1), (2, "s1", -2**63, 1), (3, "s1", top, 1), (4, "s1", top - 20, 1), (5, "s1", top - 40, 2)],
+                                 "seq long, id string, ts long, vc int")
+    assert L.window_versions(L.late_classes(rows)).count() == 2
+    rows.coalesce(1).write.parquet(f"{work}/in")
+    finish(late_report_stream(spark.readStream.schema(rows.schema).parquet(f"{work}/in"),
+                              f"{work}/out", f"{work}/late", f"{work}/state", f"{work}/ckpt"))
+    assert final_results(spark, f"{work}/out").count() == 2
+    assert final_results(spark, f"{work}/out").where(F.col("window_start").isNull()).count() == 1
+
+
 def test_cdc_mirror_replay_and_restart(spark, work):
     root, paths = chunked_table(spark, work, "cdc_envelopes", 4,
                                 ["record_time", "partition_id", "record_offset"])

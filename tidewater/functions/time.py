@@ -10,7 +10,14 @@ WINDOW_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 def window_start(ts_seconds: Column, size_seconds: int) -> Column:
     """Start of the epoch-aligned ``[start, start + size)`` window of ``ts``."""
-    return ts_seconds - F.pmod(ts_seconds, F.lit(size_seconds))
+    start = F.try_subtract(ts_seconds, F.pmod(ts_seconds, F.lit(size_seconds)))
+    return F.coalesce(start, F.when(ts_seconds.isNotNull(), F.lit(-2**63)))
+
+
+def shifted(seconds: Column, by: int) -> Column:
+    """``seconds + by``, held at the ends of the 64-bit range instead of failing there."""
+    return F.coalesce(F.try_add(seconds, F.lit(by).cast("bigint")),
+                      F.when(seconds.isNotNull(), F.lit(2**63 - 1 if by > 0 else -2**63)))
 
 
 def as_timestamp(seconds: Column) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import as_timestamp, window_start
+from tidewater.functions.time import as_timestamp, shifted, window_start
 from tidewater.operators.scan import (
     BUCKET, DEFAULT_ROWS_PER_BUCKET, Scan, ScanBounds, running_aggregates,
 )
@@ -45,10 +45,10 @@ def late_classes(readings: DataFrame, size: int = 10, delay: int = 3, lateness:
     hi = F.greatest(F.max(ts).over(scan.before), F.col("_carry"))
     out = (out.withColumn("hi", hi).drop("_carry", BUCKET)
            .withColumn("window_start", window_start(F.col(ts), size)))
-    end = F.col("window_start") + size
-    mark = F.col("hi") - delay
+    end = shifted(F.col("window_start"), size)
+    mark = shifted(F.col("hi"), -delay)
     cls = (F.when(F.col("hi").isNull() | (mark < end), F.lit(ON_TIME))
-           .when(mark < end + lateness, F.lit(LATE_ALLOWED))
+           .when(mark < shifted(end, lateness), F.lit(LATE_ALLOWED))
            .otherwise(F.lit(TOO_LATE)))
     return out.withColumn("class", cls)
 
@@ -68,7 +68,7 @@ def on_time_counts(classes: DataFrame, size: int = 10, key: str = "id") -> DataF
     counts = (classes.where(F.col("class") == ON_TIME)
               .groupBy(key, "window_start").agg(F.count(F.lit(1)).alias("cnt")))
     return counts.select(key, as_timestamp(F.col("window_start")).alias("window_start"),
-                         as_timestamp(F.col("window_start") + size).alias("window_end"), "cnt")
+                         as_timestamp(shifted(F.col("window_start"), size)).alias("window_end"), "cnt")
 
 
 def window_versions(classes: DataFrame, size: int = 10, key: str = "id",
@@ -101,7 +101,7 @@ def window_versions(classes: DataFrame, size: int = 10, key: str = "id",
         F.when(first_on, F.lit(0)).otherwise(F.col("_j")).cast("int").alias("version"),
         F.when(first_on, F.col("_on_total")).otherwise(F.col("_on_total") + F.col("_j")).alias("cnt"))
     return out.select(key, as_timestamp(F.col("window_start")).alias("window_start"),
-                      as_timestamp(F.col("window_start") + size).alias("window_end"),
+                      as_timestamp(shifted(F.col("window_start"), size)).alias("window_end"),
                       "version", F.col("cnt").cast("bigint").alias("cnt"))
 
 

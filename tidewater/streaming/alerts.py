@@ -13,14 +13,13 @@ _STATE_SCHEMA = "seq long, threshold int, batch_id long"
 
 
 def _carried(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame:
-    """The threshold in force after all batches before ``batch_id`` (one row,
-    or none before the first threshold)."""
+    """The thresholds that the latest batch before ``batch_id`` left for later readings."""
     saved = read_saved(spark, state_path, _STATE_SCHEMA)
     if saved is None:  # no batch has written state yet
         return spark.createDataFrame([], "seq long, threshold int")
-    return (saved.where(F.col(BATCH_ID) < batch_id)
-            .agg(F.max_by(F.struct("seq", "threshold"), F.col(BATCH_ID)).alias("s"))
-            .where(F.col("s").isNotNull()).select("s.seq", "s.threshold"))
+    saved = saved.where(F.col(BATCH_ID) < batch_id)
+    newest = saved.agg(F.max(BATCH_ID)).first()[0]
+    return saved.where(F.col(BATCH_ID) == F.lit(newest)).select("seq", "threshold")
 
 
 def threshold_alerts_stream(readings: DataFrame, thresholds: DataFrame, out_path: str,
@@ -29,10 +28,12 @@ def threshold_alerts_stream(readings: DataFrame, thresholds: DataFrame, out_path
     """Alert on readings above the threshold in force, with thresholds
     arriving on their own stream.
 
-    Each micro-batch applies the threshold carried from earlier batches plus
+    Each micro-batch applies the thresholds carried from earlier batches plus
     any that arrived in this batch (in ``order``), writes its alerts, then
-    saves the threshold in force for the next batch under its batch id.  A
-    replayed batch reads the same carried value and overwrites its own output.
+    saves under its batch id what later readings can still need: the last
+    threshold at or below the highest reading seen, and every one above it.  So a
+    threshold may arrive any time ahead of its readings.  A replayed batch
+    reads the same carried rows and overwrites its own output.
     """
     merged = (readings.select(order, "id", "vc", F.lit(None).cast("int").alias("threshold"))
               .unionByName(thresholds.select(order, F.lit(None).cast("string").alias("id"),
@@ -40,15 +41,14 @@ def threshold_alerts_stream(readings: DataFrame, thresholds: DataFrame, out_path
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        carried = _carried(spark, state_path, batch_id)
-        before = carried.first()  # one row at most: the threshold in force
-        ctl = batch.where(F.col("threshold").isNotNull()).select(order, "threshold")
-        alerts = threshold_alert(batch.where(F.col("threshold").isNull()), ctl, order,
-                                 initial=before.threshold if before else 0)
-        write_batch(alerts, out_path, batch_id)
-        in_force = (ctl.unionByName(carried)
-                    .agg(F.max_by(F.struct(order, "threshold"), F.col(order)).alias("s"))
-                    .where(F.col("s").isNotNull()).select("s.*"))
+        known = (batch.where(F.col("threshold").isNotNull()).select(order, "threshold")
+                 .unionByName(_carried(spark, state_path, batch_id).withColumnRenamed("seq", order)))
+        arrived = batch.where(F.col("threshold").isNull())
+        write_batch(threshold_alert(arrived, known, order), out_path, batch_id)
+        highest = arrived.agg(F.max(order)).first()[0]
+        current = known.where(F.col(order) <= F.lit(highest)).agg(F.max(order)).first()[0]
+        in_force = known if current is None else known.where(F.col(order) >= current)
+        in_force = in_force.withColumnRenamed(order, "seq")
         write_batch(in_force, state_path, batch_id)
 
     writer = (merged.writeStream.option("checkpointLocation", checkpoint)

@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.time import as_timestamp
+from tidewater.functions.time import as_timestamp, shifted
 from tidewater.operators import lateness as L
 from tidewater.operators.scan import running_aggregates
 from tidewater.streaming.runner import (
     BATCH_ID, latest_rows, read_batches, read_saved, with_trigger, write_batch,
 )
 
+START_SECOND = "start_second"  # tells windows apart, also those beyond the timestamp range
 _HI_SCHEMA = "hi long, batch_id long"
 _WINDOW_SCHEMA = "id string, window_start long, on_total long, late_seen long, batch_id long"
 _FIRST = -(2 ** 63)
@@ -96,7 +97,8 @@ def late_report_stream(readings: DataFrame, out_path: str, too_late_path: str, s
                                    (F.col("on_total") + F.col("_late_before") + F.col("_j")).alias("cnt")))
             results = firsts.unionByName(corrections).select(
                 key, as_timestamp(F.col("window_start")).alias("window_start"),
-                as_timestamp(F.col("window_start") + size).alias("window_end"),
+                as_timestamp(shifted(F.col("window_start"), size)).alias("window_end"),
+                F.col("window_start").alias(START_SECOND),
                 F.col("version").cast("int").alias("version"), F.col("cnt").cast("bigint").alias("cnt"))
             write_batch(results, out_path, batch_id)
             write_batch(classes.where(F.col("class") == L.TOO_LATE).select(*order, key, "ts", "vc"),
@@ -107,7 +109,7 @@ def late_report_stream(readings: DataFrame, out_path: str, too_late_path: str, s
             hi_value = hi_now.agg(F.max("b").alias("b")).first().b
             write_batch(spark.createDataFrame([(hi_value,)], "hi long"), f"{state_path}/hi", batch_id)
             still_open = merged.where(F.lit(hi_value).isNull() |
-                                      (F.lit(hi_value) - delay < F.col("window_start") + size + lateness))
+                                      (shifted(F.lit(hi_value).cast("bigint"), -delay) < shifted(F.col("window_start"), size + lateness)))
             write_batch(still_open.select(key, "window_start", "on_total", "late_seen"),
                         f"{state_path}/windows", batch_id)
         finally:
@@ -118,6 +120,8 @@ def late_report_stream(readings: DataFrame, out_path: str, too_late_path: str, s
 
 
 def final_results(spark: SparkSession, out_path: str, key: str = "id") -> DataFrame:
-    """The last emitted count of every (key, window, version)."""
+    """The last emitted count of every (key, window, version).  Windows beyond the
+    timestamp range have null bounds but stay apart."""
     rows = read_batches(spark, out_path)
-    return latest_rows(rows, [key, "window_start", "window_end", "version"])
+    return latest_rows(rows, [key, START_SECOND, "version"]).select(
+        key, "window_start", "window_end", "version", "cnt")
