@@ -3,11 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
-from tidewater.llm.shingles import drop_similar, group_similar
+from tidewater.llm.shingles import _same_enough_signatures, _signatures, drop_similar, group_similar
 
 
 def by_pairs(rows, size, percent):
@@ -56,3 +57,14 @@ def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r.a: r.b for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 1 for i in range(2, 41)} | {i: 100 for i in range(101, 140)}
+
+
+def test_signatures_of_different_lengths_rule_out_only_unlinked_sets():
+    draw = np.random.default_rng(5)
+    common, own, other = (draw.integers(0, 2**63, n).astype(np.uint64) for n in (4000, 200, 4200))
+    sets = [common, np.concatenate([common, own]), other]  # 4000 of 4200 shingles shared; none shared
+    width = np.array([4096, 8192, 8192])
+    packed, at = _signatures(np.concatenate(sets), np.repeat(np.arange(3), [len(x) for x in sets]), width)
+    a, b, c = (packed[i:j].tobytes() for i, j in zip(at, at[1:]))
+    n = np.array([4000, 4000]), np.array([4200, 4200])
+    assert list(_same_enough_signatures([a, a], [b, c], *n, 90)) == [True, False]

@@ -31,7 +31,9 @@ from tidewater.llm.textbytes import LOWER, mix, prefix_hashes, slices, span_hash
 
 COUNTERS = 1 << 20  # for how common shingles are; sharing a counter only costs time
 CHUNKS = 16
-SIGNATURE_BITS = 1024
+SIGNATURE_BITS = 1024  # at least; a large set has about one bit for each shingle
+SKETCH = ["s0", "s1", "s2", "s3"]  # the signature folded to 256 bits, carried by every member of a region
+SPREAD = 16
 
 
 def _fold(hashes: list[np.ndarray]) -> np.ndarray:
@@ -41,6 +43,14 @@ def _fold(hashes: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _signatures(found: np.ndarray, row: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row ``width`` bits (a power of two), packed, that tell whether an odd number of
+    its fingerprints fall on them; and the byte offsets of the rows."""
+    ends = np.concatenate([[0], np.cumsum(width)])
+    at = ends[row] + (found & (width[row] - 1).astype(np.uint64)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=ends[-1]) & 1).astype(np.uint8)), ends // 8
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of ``size`` words as fingerprints, by row and then value, and each row's number of them.
     A row with fewer words has them all as its one shingle."""
@@ -70,8 +80,12 @@ def _enough(both: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.
 
 def _same_enough_signatures(a, b, n_a, n_b, percent):
     """Whether the sets may be linked: each bit that differs stands for a shingle that only one has."""
-    x = [np.frombuffer(b"".join(s), np.uint64).reshape(len(s), -1) for s in (a, b)]
-    apart = np.bitwise_count(x[0] ^ x[1]).sum(1).astype(np.int64)
+    def bits_apart(x: bytes, y: bytes) -> int:
+        size = min(len(x), len(y)) // 8  # the longer one is folded to the length of the other
+        x, y = (np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, size)) for s in (x, y))
+        return int(np.bitwise_count(x ^ y).sum())
+
+    apart = np.array([bits_apart(x, y) for x, y in zip(a, b)], np.int64)
     return _enough((n_a + n_b - apart) // 2, n_a, n_b, percent)
 
 
@@ -80,15 +94,32 @@ def _same_enough_sets(a, b, n_a, n_b, percent):
     return _enough(np.array(both, np.int64), n_a, n_b, percent)
 
 
+def _may_link(percent: int) -> str:
+    """Condition on two members of a region.  Their sketches differ in at most as many bits
+    as their sets do in shingles, so it only rules out pairs that cannot be linked."""
+    apart = " + ".join(f"bit_count({b}_a ^ {b}_b)" for b in SKETCH)
+    return (f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) AND "
+            f"{100 + percent} * (n_a + n_b - ({apart})) >= {2 * percent} * (n_a + n_b)")
+
+
+def _with_facts(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """``fact_a`` and ``fact_b`` beside each pair.  Only the facts that the pairs name are moved; those
+    of a document with many partners go to up to ``SPREAD`` places."""
+    pairs = pairs.withColumn("place", F.pmod(F.xxhash64("_id_b"), F.lit(SPREAD)))
+    wanted = pairs.select("_id_a", "place").distinct()
+    fact = lambda s: facts.select(F.col("_id").alias(f"_id_{s}"), F.col("fact").alias(f"fact_{s}"))
+    return pairs.join(fact("b"), "_id_b").join(wanted.join(fact("a"), "_id_a"), ["_id_a", "place"])
+
+
 def _join_regions(members: DataFrame, facts: DataFrame, test: Callable, percent: int) -> DataFrame:
     """Smallest document ``comp`` that each document of a region is connected
-    with, by pairs that pass ``test`` on their ``fact``.  ``members``: region, ``_id``, ``n``."""
+    with, by pairs that pass ``test`` on their ``fact``.  ``members``: region, ``_id``, ``n`` and the sketch."""
     # First the documents found in the most regions: an original comes before its edited copies.
     order = Window.partitionBy("region").orderBy(F.desc("regions"), "_id")
     members = members.join(members.groupBy("_id").agg(F.count(F.lit(1)).alias("regions")), "_id")
-    members = stored(members.withColumn("rank", F.row_number().over(order) - 1), "regions")
-    comps = members.select("_id", F.col("_id").alias("comp")).distinct()
-    largest = members.agg(F.max("rank")).first()[0] or 0
+    members = members.withColumn("rank", F.row_number().over(order) - 1).withColumn("comp", F.col("_id"))
+    members = stored(members.drop("regions"), "regions")
+    comps = members.select("_id", "comp").distinct()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -99,26 +130,27 @@ def _join_regions(members: DataFrame, facts: DataFrame, test: Callable, percent:
                 linked = pa.array(test(a, b, n_a, n_b, percent))
                 yield batch.select(["comp_a", "comp_b"]).filter(linked)
 
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("region", *[F.col(c).alias(f"{c}_{name}") for c in ("_id", "n", "comp", "rank", *SKETCH)])
+
     done, more = 0, 1
-    while done < largest:
-        here = members.join(comps, "_id")
-        open_ = here.groupBy("region").agg(F.min("comp").alias("x"), F.max("comp").alias("y"), F.max("rank").alias("z")).where(f"x < y AND z > {done}")
-        open_ = stored(open_.select("region"), "regions")
-        if open_.isEmpty():
-            break
-        here = here.join(open_, "region", "left_semi")
-        side = lambda df, s: df.select("region", *[F.col(c).alias(f"{c}_{s}") for c in ("_id", "n", "comp", "rank")])
-        pairs = (side(here.where(F.col("rank").between(done, done + more - 1)), "a").join(side(here, "b"), "region")
-                 .where(f"rank_a < rank_b AND comp_a <> comp_b AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-                 .groupBy("_id_a", "_id_b").agg(*[F.first(c).alias(c) for c in ("n_a", "n_b", "comp_a", "comp_b")]))
-        for s in "ab":
-            pairs = pairs.join(facts.select(F.col("_id").alias(f"_id_{s}"), F.col("fact").alias(f"fact_{s}")), f"_id_{s}")
-        links = stored(pairs.select("fact_a", "fact_b", "n_a", "n_b", "comp_a", "comp_b")
+    while not members.isEmpty():
+        pivots = members.where(F.col("rank").between(done, done + more - 1))
+        near = F.expr(f"rank_a < rank_b AND comp_a <> comp_b AND {_may_link(percent)}")
+        a, b = side(pivots, "a"), side(members, "b")
+        pairs = stored(a.join(b, (a.region == b.region) & near).select("_id_a", "_id_b", "n_a", "n_b", "comp_a", "comp_b").distinct(), "pairs")
+        links = stored(_with_facts(pairs, facts).select("fact_a", "fact_b", "n_a", "n_b", "comp_a", "comp_b")
                        .mapInArrow(compare, "comp_a long, comp_b long").distinct().toDF("a", "b"), "links")
         if not links.isEmpty():
             lower = connected_components(links).toDF("comp", "_lower")
-            comps = stored(comps.join(lower, "comp", "left").select("_id", F.coalesce("_lower", "comp").alias("comp")), "links")
+            renew = lambda rows: rows.join(lower, "comp", "left").withColumn("comp", F.coalesce("_lower", "comp")).drop("_lower")
+            comps = stored(renew(comps).select("_id", "comp"), "links")
+            members = renew(members)
         done, more = done + more, more * 4
+        # Regions whose documents are all connected, or have all been pivots, are closed.
+        open_ = (members.groupBy("region").agg(F.min("comp").alias("x"), F.max("comp").alias("y"), F.max("rank").alias("z"))
+                 .where(f"x < y AND z > {done}").select("region"))
+        members = stored(members.join(open_, "region", "left_semi"), "regions")
     return comps
 
 
@@ -146,11 +178,12 @@ def group_similar(docs: DataFrame, text: str = "text", row_id: str = "doc_id", s
             row = np.repeat(np.arange(len(count)), count)
             ends = np.concatenate([[0], np.cumsum(count)])
             total = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (found, mix(found))]
-            bits = np.bincount(row * SIGNATURE_BITS + (found & np.uint64(SIGNATURE_BITS - 1)).astype(np.int64), minlength=len(count) * SIGNATURE_BITS)
-            packed = np.packbits((bits & 1).astype(np.uint8).reshape(len(count), -1), axis=1)
+            width = 2 ** np.ceil(np.log2(np.maximum(count, SIGNATURE_BITS))).astype(np.int64)
+            packed, at = _signatures(found, row, width)
+            sketch = _signatures(found, row, np.full(len(count), 64 * len(SKETCH)))[0].view(np.int64).reshape(-1, len(SKETCH))
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids), pa.array(count), *(pa.array((t[ends[1:]] - t[ends[:-1]]).view(np.int64)) for t in total),
-                pa.array([p.tobytes() for p in packed])], ["_id", "n", "f1", "f2", "fact"])
+                *map(pa.array, sketch.T.copy()), pa.array([packed[i:j].tobytes() for i, j in zip(at, at[1:])], pa.binary())], ["_id", "n", "f1", "f2", *SKETCH, "fact"])
 
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int32)
@@ -179,18 +212,22 @@ def group_similar(docs: DataFrame, text: str = "text", row_id: str = "doc_id", s
                 found_in[near].view(np.int64), content[row[near]], ids[row[near]])], ["region", "f2", "_id"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One member for each different set, from regions that have several (or may go on in the next partition)."""
+        """One member for each different set, from regions that have several (or may go on in the next partition).
+        Regions are named by their members, so that those with the same ones become one."""
         held, opening = None, True
 
         def members(region, content, ids, edge):
             same = region[1:] == region[:-1]
             first = np.append(True, ~(same & (content[1:] == content[:-1])))
+            starts = np.flatnonzero(np.append(True, ~same))
             group = np.cumsum(np.append(True, ~same)) - 1
             several = np.bincount(group, first) > 1
+            name = mix(np.add.reduceat(np.where(first, mix(content.view(np.uint64)), np.uint64(0)), starts)).view(np.int64)
             if edge:
                 several[[0, -1]] = True
+                name[[0, -1]] = region[[0, -1]]
             keep = first & several[group]
-            return pa.RecordBatch.from_arrays([pa.array(region[keep]), pa.array(ids[keep])], ["region", "_id"])
+            return pa.RecordBatch.from_arrays([pa.array(name[group][keep]), pa.array(ids[keep])], ["region", "_id"])
 
         for part in sorted_groups(batches):
             if held is not None:
@@ -200,7 +237,7 @@ def group_similar(docs: DataFrame, text: str = "text", row_id: str = "doc_id", s
         if held is not None:
             yield members(*held, True)
 
-    facts = stored(rows.mapInArrow(describe, "_id long, n long, f1 long, f2 long, fact binary"), "shingles")
+    facts = stored(rows.mapInArrow(describe, "_id long, n long, f1 long, f2 long, s0 long, s1 long, s2 long, s3 long, fact binary"), "shingles")
     equal = ["n", "f1", "f2"]
     firsts = facts.where("n > 0").groupBy(*equal).agg(F.min("_id").alias("_first"))
     first_of = stored(facts.join(firsts, equal, "left").groupBy("_id").agg(F.min(F.coalesce("_first", "_id")).alias("_first")), "shingles")
@@ -208,9 +245,9 @@ def group_similar(docs: DataFrame, text: str = "text", row_id: str = "doc_id", s
     members = (rows.mapInArrow(regions, "region long, f2 long, _id long").repartitionByRange(*order).sortWithinPartitions(*order)
                .mapInArrow(shared, "region long, _id long")
                .join(first_of, "_id").select("region", F.col("_first").alias("_id")).distinct())
-    sizes = facts.groupBy("_id").agg(F.max("n").alias("n"), F.first("fact").alias("fact"))
-    members = stored(members.join(sizes.drop("fact"), "_id"), "regions")
-    near = _join_regions(members, sizes, _same_enough_signatures, percent)
+    facts_of = stored(facts.groupBy("_id").agg(F.max(F.struct("n", *SKETCH, "fact")).alias("m")).select("_id", "m.*"), "shingles")
+    members = stored(members.join(facts_of.drop("fact"), "_id"), "regions")
+    near = _join_regions(members, facts_of, _same_enough_signatures, percent)
     near = stored(near.join(near.groupBy("comp").count().where("count > 1"), "comp").select("_id", "comp"), "regions")
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +257,7 @@ def group_similar(docs: DataFrame, text: str = "text", row_id: str = "doc_id", s
 
     sets = stored(rows.join(near.select("_id"), "_id", "left_semi").dropDuplicates(["_id"]).mapInArrow(whole_sets, "_id long, fact binary"), "shingles")
     # Only documents that the signatures connect can be linked.
-    together = members.join(near, "_id").select(F.xxhash64("region", "comp").alias("region"), "_id", "n")
+    together = members.join(near, "_id").select(F.xxhash64("region", "comp").alias("region"), "_id", "n", *SKETCH)
     comps = _join_regions(together, sets, _same_enough_sets, percent)
     groups = (first_of.join(comps.withColumnRenamed("_id", "_first"), "_first", "left")
               .select("_id", F.coalesce("comp", "_first").alias("_group")))
