@@ -68,3 +68,34 @@ def test_shared_blocks_are_deleted(spark):
     got = {r.doc_id: (r.n_lines, r.n_deleted, r.kept) for r in delete_shared_blocks(docs).collect()}
     assert got == {1: (4, 0, rows[0][1]), 2: (4, 2, "own text\nx"), 3: (4, 0, rows[2][1]), 4: (2, 0, rows[3][1]), 5: (0, 0, ""), 6: (1, 0, ""), None: (1, 0, shared[0])}
     assert delete_shared_blocks(docs.limit(0)).count() == 0
+
+
+def shared_by_search(texts, least):
+    """Lines of each text that lie in a run of ``least`` characters which an earlier text has."""
+    gone = {}
+    for i, text in texts.items():
+        lines, gone[i] = text.split("\n"), set()
+        earlier = [f"\n{t}\n" for j, t in texts.items() if j < i]
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                if sum(map(len, lines[a:b])) >= least and any("\n" + "\n".join(lines[a:b]) + "\n" in t for t in earlier):
+                    gone[i] |= set(range(a, b))
+    return {i: "\n".join(x for k, x in enumerate(t.split("\n")) if k not in gone[i]) for i, t in texts.items()}
+
+
+def test_block_whose_lines_were_each_known_singly(spark):
+    menu = ["Home and news", "Shop and offers", "Help and contact"]
+    texts = {i: f"{line}\nown {i}" for i, line in enumerate(menu)} | {5: "\n".join(["five", *menu]), 6: "\n".join([*menu, "six"])}
+    got = {r.doc_id: r.kept for r in delete_shared_blocks(spark.createDataFrame(texts.items(), "doc_id long, text string")).collect()}
+    assert got == texts | {6: "six"}
+
+
+def test_deleted_lines_equal_plain_search(spark):
+    draw = random.Random(8)
+    words = ["", "a", "bcd", "efghij", "klmnopqrstuv"]
+    texts = {i: "\n".join(draw.choices(words, k=draw.randint(1, 12))) for i in range(150)}
+    docs = spark.createDataFrame(texts.items(), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: (r.n_lines - r.n_deleted, r.kept) for r in delete_shared_blocks(docs, least_chars=20).collect()}
+    want = shared_by_search(texts, 20)
+    assert {i: k for i, (_, k) in got.items()} == want
+    assert all(n == (len(want[i].split("\n")) if n else 0) for i, (n, _) in got.items())

@@ -1,10 +1,10 @@
 """Deletes blocks of lines that an earlier document already has.
 
-Documents are paired through lines they share: each line leads to the earliest
-document that holds it, so a line in very many documents makes one pair
-for each, not one for each two.  The pair's lines are aligned by patience
-diff, which anchors on lines that occur once in both, and the aligned blocks
-are deleted from the later document.
+Any such block is covered by short runs: from each line, the fewest lines
+that hold enough characters, counted forwards and backwards.  Each run leads to
+the earliest document that holds it, so a run in very many documents costs one
+row for each, and no two documents are compared.  ``align`` matches the lines
+of two given texts in order.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.store import stored
 
+STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit numbers
+
 
 def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Positions of matching lines, rising in both lists."""
@@ -52,43 +55,68 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def _runs(lines: np.ndarray, sizes: np.ndarray, count: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """Shortest runs of at least ``least`` characters that begin or end at each line: row, first and last line, fingerprint.
+
+    ``lines``: fingerprints of the lines of all rows, one after the other; ``count``: lines in each row.
+    """
+    at, row = np.arange(len(lines)), np.repeat(np.arange(len(count)), count)
+    begin = (np.cumsum(count) - count)[row]
+    upto = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    ahead = np.maximum(np.searchsorted(upto, upto[:-1] + least) - 1, at)
+    back = np.minimum(np.searchsorted(upto, upto[1:] - least, side="right") - 1, at)
+    forwards = ahead < begin + count[row]
+    backwards = (back >= begin) & (ahead[back] != at)  # the others are there already
+    first, last = np.concatenate([at[forwards], back[backwards]]), np.concatenate([ahead[forwards], at[backwards]])
+    powers = lambda x: np.cumprod(np.full(len(lines), x, np.uint64))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines.view(np.uint64) * powers(STEP))])
+    name = (total[last + 1] - total[first]) * powers(pow(STEP, -1, 1 << 64))[first]
+    return row[first], first - begin[first], last - begin[first], name.view(np.int64)
+
+
 def delete_shared_blocks(docs: DataFrame, text: str = "text", row_id: str = "doc_id", least_chars: int = 40) -> DataFrame:
     """Delete from each document the blocks of lines that it shares with an earlier one (smaller id).
 
-    A block is a run of lines that are aligned and stand together in both
-    documents, with at least ``least_chars`` characters.  Blocks are judged on the texts as
+    A block is a run of lines that stand together in both documents, wherever and however often, with at
+    least ``least_chars`` characters.  Blocks are judged on the texts as
     given.  Returns the id, ``n_lines``, ``n_deleted`` and ``kept`` (the
     text that is left).  A null text has no lines; rows that share an id are not compared.
     """
-    rows = docs.select(F.col(f"`{row_id}`").cast("long").alias("_id"), F.split(F.coalesce(F.col(f"`{text}`"), F.lit("")), "\n").alias("_lines"))
-    lined = stored(rows.select("_id", F.transform("_lines", lambda x: F.xxhash64(x)).alias("lines"), F.transform("_lines", F.length).alias("sizes"))
-                   .where("_id IS NOT NULL").dropDuplicates(["_id"]), "lines")
-    each = lined.select("_id", F.explode(F.array_distinct(F.transform(F.filter(F.arrays_zip("lines", "sizes"), lambda x: x["sizes"] > 0), lambda x: x["lines"]))).alias("line"))
-    first = each.groupBy("line").agg(F.min("_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    pairs = each.join(first, "line").where("first < _id").select("_id", "first").distinct()
-    pairs = pairs.join(lined, "_id").join(lined.select(F.col("_id").alias("first"), F.col("lines").alias("earlier")), "first")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, starts, ends = [], [], []
-            for i, new, sizes, old in zip(*(batch.column(c).to_pylist() for c in ("_id", "lines", "sizes", "earlier"))):
-                block: list[tuple[int, int]] = []
-                for a, b in [*align(old, new), (-1, -1)]:
-                    if block and (a, b) != (block[-1][0] + 1, block[-1][1] + 1):
-                        if sum(sizes[x] for _, x in block) >= least_chars:
-                            ids.append(i)
-                            starts.append(block[0][1])
-                            ends.append(block[-1][1])
-                        block = []
-                    block.append((a, b))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], ["_id", "from", "to"])
-
-    gone = (pairs.mapInArrow(compare, "_id long, from int, to int")
-            .groupBy("_id").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("from", "to")))).alias("_gone")))
     whole = docs.select(F.col(f"`{row_id}`"), F.col(f"`{row_id}`").cast("long").alias("_id"), F.col(f"`{text}`").alias("_text"))
+    whole = whole.withColumn("_version", F.xxhash64("_text"))  # rows that share an id can differ
     lines = F.split("_text", "\n")
-    kept = F.filter(lines, lambda x, i: ~F.array_contains("_gone", i))
-    return whole.join(gone, "_id", "left").select(
+    lined = whole.where("_id IS NOT NULL AND _text IS NOT NULL").select(
+        "_id", "_version", F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"), F.transform(lines, F.length).alias("sizes"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            count = batch.column("lines").value_lengths().to_numpy().astype(np.int64)
+            row, first, last, run = _runs(batch.column("lines").flatten().to_numpy(), batch.column("sizes").flatten().to_numpy(), count, least_chars)
+            ids, versions = (batch.column(c).to_numpy()[row] for c in ("_id", "_version"))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, versions, run, first.astype(np.int32), last.astype(np.int32))],
+                                             ["_id", "_version", "run", "from", "to"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = []
+            for spans in batch.column("spans").to_pylist():
+                blocks.append([])
+                for span in sorted(spans, key=lambda s: s["from"]):
+                    if blocks[-1] and span["from"] <= blocks[-1][-1]["to"] + 1:
+                        blocks[-1][-1]["to"] = max(blocks[-1][-1]["to"], span["to"])
+                    else:
+                        blocks[-1].append(span)
+            kind = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))
+            yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("_version"), pa.array(blocks, kind)], ["_id", "_version", "_gone"])
+
+    runs = stored(lined.mapInArrow(cut, "_id long, _version long, run long, from int, to int"), "lines")
+    earliest = runs.groupBy("run").agg(F.min("_id").alias("first"), F.max("_id").alias("newest")).where("first < newest")
+    earliest = stored(earliest.drop("newest"), "lines")  # as a table of its own, so that the join can split a very common run
+    gone = (runs.join(earliest, "run").where("first < _id").groupBy("_id", "_version").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
+            .mapInArrow(merge, "_id long, _version long, _gone array<struct<from:int,to:int>>"))
+    kept = F.filter(lines, lambda x, i: ~F.exists("_gone", lambda b: i.between(b["from"], b["to"])))
+    deleted = F.aggregate("_gone", F.lit(0), lambda n, b: n + b["to"] - b["from"] + 1)
+    return whole.join(gone, ["_id", "_version"], "left").select(
         F.col(f"`{row_id}`"), F.when(F.col("_text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
-        F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long").alias("n_deleted"),
+        F.when(F.col("_gone").isNull(), 0).otherwise(deleted).cast("long").alias("n_deleted"),
         F.when(F.col("_gone").isNull(), F.coalesce("_text", F.lit(""))).otherwise(F.array_join(kept, "\n")).alias("kept"))
