@@ -90,6 +90,13 @@ def test_block_whose_lines_were_each_known_singly(spark):
     assert got == texts | {6: "six"}
 
 
+def test_passage_that_stands_twice_in_one_document(spark):
+    twice = "A line of more than forty characters stands here twice."
+    rows = [(1, f"a\n{twice}\nb\n{twice}\nc"), (2, f"d\n{twice}\ne"), (3, f"f\n{twice}\ng\n{twice}\nh")]
+    got = {r.doc_id: r.kept for r in delete_shared_blocks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "d\ne", 3: "f\ng\nh"}
+
+
 def test_deleted_lines_equal_plain_search(spark):
     draw = random.Random(8)
     words = ["", "a", "bcd", "efghij", "klmnopqrstuv"]
