@@ -33,6 +33,25 @@ def test_verdicts_follow_links(spark):
     assert got == {1: "allow", 2: "block", 3: "block", 4: "allow", 5: "allow"}
 
 
+def test_distrust_stays_with_the_owner_of_a_domain(spark):
+    rules = [("block", "shop.example.net", "/fr/"), ("block", "site.org", "/x/"), ("block", "github.io", "/x/"), ("block", "co.uk", "/x/")]
+    want = {"http://shop.example.net/fr/": "block", "http://shop.example.net/": "block", "http://news.example.net/": "allow", "http://example.net/": "block",
+            "http://site.org/x/": "block", "http://blog.site.org/": "block", "http://github.io/x/": "block", "http://me.github.io/": "allow",
+            "http://one.co.uk/x/": "block", "http://two.co.uk/": "allow"}
+    pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(want)], "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in judge_pages(pages, rules).collect()}
+    assert {u: got[i] for i, u in enumerate(want)} == want
+
+
+def test_a_trace_of_distrust_does_not_block(spark):
+    link = '<a href="http://{}/x">'
+    farm = [(i, f"http://h{i}.org/", link.format("bad.net")) for i in range(1, 201)]
+    readers = [(i, f"http://h{i}.org/", link.format("h1.org")) for i in range(201, 401)]
+    pages = spark.createDataFrame([(0, "http://bad.net/fr/", ""), *farm, *readers], "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in judge_pages(pages, URL_RULES).collect()}
+    assert got == {i: "block" if i <= 200 else "allow" for i in range(401)}
+
+
 def test_scores_equal_plain_iteration(spark):
     links = [("a", "b"), ("b", "c"), ("c", "a"), ("a", "c"), ("d", "a"), ("a", "b")]
     seeds = [("a", "allow", 1.0), ("c", "block", 1.0)]
