@@ -32,10 +32,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw nine tenths of the words, each document at most once, to the target weights."""
+    """Draw as many words as there are to the target weights; small sources are passed over twice."""
     rows = docs.withColumn("_domain", jobs.domain(F.col("text")))
     mixed = mixing.mix_sources(rows, ["_domain", "lang", "source"], mixing.word_count(F.col("text")),
-                               weights=jobs.MIX_WEIGHTS, share=0.9, seed=7)
+                               weights=jobs.MIX_WEIGHTS, max_epochs=2, seed=7)
     return mixed.select(docs.columns)
 
 
