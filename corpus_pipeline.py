@@ -16,8 +16,11 @@ from tidewater.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language."""
-    labelled = language.label_languages(docs, language.fit_languages(docs))
+    """Drop documents without any text in a language; without labels to learn from, those without a letter."""
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = language.label_languages(docs, model)
     return labelled.where("lang_pred <> 'und'").select(docs.columns)
 
 
