@@ -50,6 +50,7 @@ def test_one_stays_and_odd_rows(spark):
     got = drop_similar(df)
     assert got.columns == df.columns
     assert {2, 9} <= {r.doc_id for r in got.collect()} and 5 not in {r.doc_id for r in got.collect()}
+    assert sorted((r.doc_id or 0) for r in got.collect()) == [0, 0, 2, 9, 9]
     assert drop_similar(df.limit(0)).count() == 0
 
 

@@ -266,7 +266,7 @@ def group_similar(docs: DataFrame, text: str = "text", row_id: str = "doc_id", s
 
 
 def drop_similar(docs: DataFrame, text: str = "text", row_id: str = "doc_id", size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document left of each group, the one with the smallest id."""
+    """``docs`` with one document left of each group, the one with the smallest id; no id counts as the smallest."""
     groups = group_similar(docs, text, row_id, size, percent)
-    gone = groups.where(F.col(f"`{row_id}`") != F.col("component_id")).select(F.col(f"`{row_id}`")).distinct()
+    gone = groups.where(~F.col(f"`{row_id}`").eqNullSafe(F.col("component_id"))).select(F.col(f"`{row_id}`")).distinct()
     return docs.join(gone, row_id, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
