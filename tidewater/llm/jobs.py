@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact, hosts, language, lines, mixing, neighbours, packing, passages, personal, shingles
+from tidewater.llm import exact, hosts, language, lines, mixing, neighbours, packing, passages, personal, shingles, topk
 from tidewater.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -91,6 +91,12 @@ def find_neighbours(spark: SparkSession, root: str) -> DataFrame:
     return neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"))
 
 
+def find_best_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best matches to every twentieth vector among all others, by exact whole-number scores."""
+    table = read_table(spark, root, "embeddings")
+    return topk.best_matches(table, table.where("vec_id % 20 = 0"))
+
+
 #: Address rules: verdict, host, start of the path.
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
              ("block", "net", "/es/"), ("block", "net", "/fr/")]
