@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.store import widened
-from tidewater.llm.textbytes import LOWER, mix, slices
+from tidewater.llm.textbytes import LOWER, frees_memory, mix, slices
 
 # First code points of Unicode ranges, and the script that each begins.
 SCRIPTS = (
@@ -218,4 +218,4 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -
                         parts[first + r] = []
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found), pa.array(sure), pa.array(parts, arrow)], schema.names)
 
-    return slim.mapInArrow(label, schema)
+    return slim.mapInArrow(frees_memory(label), schema)

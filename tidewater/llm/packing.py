@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.store import widened
+from tidewater.llm.textbytes import frees_memory
 from tidewater.llm.wordtokens import word_tokenizer
 
 SENTENCE_CUT = 1.0  # cost of a cut, in tokens of padding
@@ -147,7 +148,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", row_id:
         if held:
             yield flush(True)
 
-    return rows.mapInArrow(pack, schema)
+    return rows.mapInArrow(frees_memory(pack), schema)
 
 
 def ids_checksum(pieces: DataFrame, ids: str = "ids", to: str = "ids_crc32") -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.components import connected_components
 from tidewater.llm.passages import NO_ID, sorted_groups
 from tidewater.llm.store import stored
-from tidewater.llm.textbytes import LOWER, mix, prefix_hashes, slices, span_hashes, words
+from tidewater.llm.textbytes import LOWER, frees_memory, mix, prefix_hashes, slices, span_hashes, words
 
 COUNTERS = 1 << 20  # for how common shingles are; sharing a counter only costs time
 CHUNKS = 16
@@ -195,7 +195,7 @@ def group_similar(docs: DataFrame, text: str = "text", row_id: str = "doc_id", s
         total = sum(np.frombuffer(c.as_py(), np.int32).astype(np.int64) for c in table.column("counts"))
         return pa.table({"chunk": [key[0].as_py()], "counts": [total.tobytes()]}, pa.schema([("chunk", pa.int32()), ("counts", pa.binary())]))
 
-    summed = rows.mapInArrow(count_all, "chunk int, counts binary").groupBy("chunk").applyInArrow(add_up, "chunk int, counts binary")
+    summed = rows.mapInArrow(frees_memory(count_all), "chunk int, counts binary").groupBy("chunk").applyInArrow(add_up, "chunk int, counts binary")
     common = np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(summed.collect(), key=lambda r: r.chunk)] or [np.zeros(COUNTERS, np.int64)])
     common = spark.sparkContext.broadcast(common)  # 8 MB, whatever the size of the corpus
 
@@ -237,12 +237,12 @@ def group_similar(docs: DataFrame, text: str = "text", row_id: str = "doc_id", s
         if held is not None:
             yield members(*held, True)
 
-    facts = stored(rows.mapInArrow(describe, "_id long, n long, f1 long, f2 long, s0 long, s1 long, s2 long, s3 long, fact binary"), "shingles")
+    facts = stored(rows.mapInArrow(frees_memory(describe), "_id long, n long, f1 long, f2 long, s0 long, s1 long, s2 long, s3 long, fact binary"), "shingles")
     equal = ["n", "f1", "f2"]
     firsts = facts.where("n > 0").groupBy(*equal).agg(F.min("_id").alias("_first"))
     first_of = stored(facts.join(firsts, equal, "left").groupBy("_id").agg(F.min(F.coalesce("_first", "_id")).alias("_first")), "shingles")
     order = ["region", "f2", "_id"]
-    members = (rows.mapInArrow(regions, "region long, f2 long, _id long").repartitionByRange(*order).sortWithinPartitions(*order)
+    members = (rows.mapInArrow(frees_memory(regions), "region long, f2 long, _id long").repartitionByRange(*order).sortWithinPartitions(*order)
                .mapInArrow(shared, "region long, _id long")
                .join(first_of, "_id").select("region", F.col("_first").alias("_id")).distinct())
     facts_of = stored(facts.groupBy("_id").agg(F.max(F.struct("n", *SKETCH, "fact")).alias("m")).select("_id", "m.*"), "shingles")
@@ -255,7 +255,7 @@ def group_similar(docs: DataFrame, text: str = "text", row_id: str = "doc_id", s
             parts = np.split(found, np.cumsum(count)[:-1])
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array([p.tobytes() for p in parts], pa.binary())], ["_id", "fact"])
 
-    sets = stored(rows.join(near.select("_id"), "_id", "left_semi").dropDuplicates(["_id"]).mapInArrow(whole_sets, "_id long, fact binary"), "shingles")
+    sets = stored(rows.join(near.select("_id"), "_id", "left_semi").dropDuplicates(["_id"]).mapInArrow(frees_memory(whole_sets), "_id long, fact binary"), "shingles")
     # Only documents that the signatures connect can be linked.
     together = members.join(near, "_id").select(F.xxhash64("region", "comp").alias("region"), "_id", "n", *SKETCH)
     comps = _join_regions(together, sets, _same_enough_sets, percent)

@@ -7,7 +7,8 @@ and are the same on every machine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,22 @@ SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
 
 
+def frees_memory(work: Callable) -> Callable:
+    """``work`` on record batches, which gives the memory it used back to the system at its end.
+
+    Spark keeps its Python workers for later tasks and stages; without this each would hold on to the most it ever used."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from work(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+            if trim:
+                trim(0)
+
+    return run
+
+
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column (null: empty) into runs of whole rows of about
     ``limit`` bytes: the first row's index, the bytes, and row offsets."""

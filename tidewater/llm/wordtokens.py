@@ -14,8 +14,9 @@ import pyarrow as pa
 
 from tidewater.llm.textbytes import LOWER, slices
 
-CACHED_WORDS = 600_000
-SLICE_BYTES = 1_500_000
+CACHED_WORDS = 200_000  # some 50 MB
+LEARNT_WORDS = 4000
+SLICE_BYTES = 400_000
 
 _BLANK, _PLAIN, _MARK, _OTHER = 0, 1, 2, 3  # white space; a-z and 0-9; ASCII punctuation; the rest
 _CLASS = np.full(256, _OTHER, np.uint8)
@@ -81,8 +82,9 @@ class WordTokenizer:
             spelled = pa.StringArray.from_buffers(
                 len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data[shown])).dictionary_encode()
             distinct = spelled.dictionary.to_numpy(zero_copy_only=False).tolist()
-            if new := [w for w in distinct if w not in self.known]:
-                self._learn(new)
+            new = [w for w in distinct if w not in self.known]
+            for i in range(0, len(new), LEARNT_WORDS):  # the tokenizer's own results take far more room than the ids
+                self._learn(new[i:i + LEARNT_WORDS])
             word = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[spelled.indices.to_numpy()]
             start = self.starts[word]
             size = self.starts[word + 1] - start
