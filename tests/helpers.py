@@ -7,12 +7,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 
-def write_chunks(pdf, folder, n_chunks, schema=None):
+def write_chunks(pdf, folder, n_chunks, schema=None, first=0):
     """Write ``pdf`` (already in arrival order) as ``n_chunks`` Parquet files
-    with increasing modification times, so a file stream reads them in order."""
+    with modification times whole seconds apart, so a file stream reads them in
+    order.  ``first`` puts them after that many chunks written before."""
     os.makedirs(folder, exist_ok=True)
     size = max(1, -(-len(pdf) // n_chunks))
-    now = time.time() - 10_000
+    now = int(time.time()) - 10_000 + 10 * first
     paths = []
     for i in range(n_chunks):
         part = pdf.iloc[i * size:(i + 1) * size]

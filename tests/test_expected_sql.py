@@ -7,10 +7,10 @@ from pyspark.sql import types as T
 
 from tests.conftest import data_root, normalize
 from tidewater.plans import (
-    cdc_jobs, join_jobs, sensor_jobs, sql_jobs, stream_jobs, text_jobs, window_jobs,
+    cdc_jobs, join_jobs, report_jobs, sensor_jobs, sql_jobs, stream_jobs, text_jobs, window_jobs,
 )
 
-MODULES = [sensor_jobs, window_jobs, join_jobs, text_jobs, sql_jobs, cdc_jobs, stream_jobs]
+MODULES = [sensor_jobs, window_jobs, join_jobs, text_jobs, sql_jobs, cdc_jobs, report_jobs, stream_jobs]
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and not name.startswith("_")]
 

@@ -112,7 +112,7 @@ def test_threshold_stream_cuts(spark, work):
                  pdf[pdf.seq >= cuts[1]]]
         for i, part in enumerate(parts):
             write_chunks(part, os.path.join(root, f"{name}.parquet", f"c{i}"), 1,
-                         arrow_schema(SCHEMAS[name]))
+                         arrow_schema(SCHEMAS[name]), first=i)
     finish(threshold_alerts_stream(
         spark.readStream.schema(SCHEMAS["readings"]).option("maxFilesPerTrigger", 1)
         .option("recursiveFileLookup", "true").parquet(f"{root}/readings.parquet"),

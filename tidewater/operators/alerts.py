@@ -1,12 +1,13 @@
-"""Per-sensor alerts over arrival order: jumps and expiring jumps."""
+"""Per-sensor alerts over arrival order: jumps, expiring jumps and episodes above a threshold."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import thresholds_in_force
 from tidewater.operators.running import valid_readings
-from tidewater.operators.scan import DEFAULT_ROWS_PER_BUCKET, ScanBounds, with_previous
+from tidewater.operators.scan import DEFAULT_ROWS_PER_BUCKET, ScanBounds, running_aggregates, with_previous
 
 
 def jump_alert(readings: DataFrame, limit: int = 10, key: str = "id", order: str = "seq",
@@ -38,3 +39,19 @@ def jump_alert_ttl(readings: DataFrame, limit: int = 10, ttl_seconds: float = 10
     return (df.withColumn("prev_vc", prev.cast("int"))
             .where(F.abs(F.col("vc").cast("bigint") - F.col("prev_vc").cast("bigint")) > limit)
             .select(order, key, "vc", "prev_vc"))
+
+
+def alert_episodes(readings: DataFrame, thresholds: DataFrame, time_col: str = "arrival_time",
+                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Longest runs of a sensor's consecutive readings that are all above the threshold in force.
+
+    Every reading is numbered by the readings of its sensor so far that were not above; those above
+    with one number are one episode.  ``is_open``: no later reading of the sensor has ended it.
+    """
+    rows = thresholds_in_force(readings.where(F.col("id").isNotNull()), thresholds, keep=("id", "vc", time_col), rows_per_bucket=rows_per_bucket)
+    calm = (F.col("vc") <= F.col("threshold")).cast("int")
+    rows = running_aggregates(rows, ["id"], ["seq"], [("_before", "sum", calm), ("_in_all", "total", calm)], rows_per_bucket)
+    return (rows.where(F.col("vc") > F.col("threshold")).groupBy("id", "_before", "_in_all")
+            .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.min_by(time_col, "seq").alias("first_time"),
+                 F.max_by(time_col, "seq").alias("last_time"), F.count(F.lit(1)).alias("readings"), F.max("vc").alias("vc_max"))
+            .withColumn("is_open", F.col("_before") == F.col("_in_all")).drop("_before", "_in_all"))

@@ -61,14 +61,8 @@ def drop_tombstones(messages: DataFrame, value: str = "value") -> DataFrame:
     return messages.where(~is_tombstone(F.col(value)))
 
 
-def unwrap(messages: DataFrame, value: str = "value",
-           keep: tuple[str, ...] = ("partition_id", "record_offset")) -> DataFrame:
-    """Typed changes from envelope messages.
-
-    Skips tombstones, text that is not a JSON object, envelopes whose ``op``
-    is not one of r, c, u, d, and changes without an image.  The image is
-    ``before`` for a delete and ``after`` otherwise.
-    """
+def _envelopes(messages: DataFrame, value: str, keep: tuple[str, ...]) -> DataFrame:
+    """``keep``, the parsed envelope ``_e`` and its row image ``_img``, of messages that hold a change."""
     v = F.col(value)
     env = F.from_json(v, ENVELOPE_SCHEMA)
     # The one-element explode keeps the parse in a single place: filters on
@@ -78,17 +72,23 @@ def unwrap(messages: DataFrame, value: str = "value",
               .select(*keep, F.explode(F.array(env)).alias("_e")))
     op = F.col("_e.op")
     image = F.when(op == "d", F.col("_e.before")).otherwise(F.col("_e.after"))
-    return (parsed.where(op.isin(*OPS))
-            .select(*keep, op.alias("op"), image.alias("_img"),
-                    F.col("_e.source.db").alias("db"),
-                    F.col("_e.source.table").alias("table_name"),
-                    F.col("_e.source.file").alias("source_file"),
-                    F.col("_e.source.pos").alias("source_pos"),
-                    F.col("_e.source.row").alias("source_row"))
-            .where(F.col("_img").isNotNull())
-            .select(*keep, "op", F.col("_img.id").alias("id"), F.col("_img.name").alias("name"),
-                    F.col("_img.description").alias("description"), F.col("_img.age").alias("age"),
-                    "db", "table_name", *POSITION))
+    return parsed.where(op.isin(*OPS)).withColumn("_img", image).where(F.col("_img").isNotNull())
+
+
+def unwrap(messages: DataFrame, value: str = "value",
+           keep: tuple[str, ...] = ("partition_id", "record_offset")) -> DataFrame:
+    """Typed changes from envelope messages.
+
+    Skips tombstones, text that is not a JSON object, envelopes whose ``op``
+    is not one of r, c, u, d, and changes without an image.  The image is
+    ``before`` for a delete and ``after`` otherwise.
+    """
+    return _envelopes(messages, value, keep).select(
+        *keep, F.col("_e.op").alias("op"), F.col("_img.id").alias("id"), F.col("_img.name").alias("name"),
+        F.col("_img.description").alias("description"), F.col("_img.age").alias("age"),
+        F.col("_e.source.db").alias("db"), F.col("_e.source.table").alias("table_name"),
+        F.col("_e.source.file").alias("source_file"), F.col("_e.source.pos").alias("source_pos"),
+        F.col("_e.source.row").alias("source_row"))
 
 
 def flat_json(changes: DataFrame) -> DataFrame:

@@ -51,9 +51,19 @@ def threshold_alert(readings: DataFrame, thresholds: DataFrame, order: str = "se
                     broadcast_limit: int | None = 100_000,
                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                     initial: int = 0) -> DataFrame:
-    """Readings whose level exceeds the threshold in force when they arrived:
+    """Readings whose level exceeds the threshold in force when they arrived
+    (see :func:`thresholds_in_force`).  One threshold applies to all sensors."""
+    out = thresholds_in_force(readings, thresholds, order, broadcast_limit, rows_per_bucket, initial)
+    return out.where(F.col("vc") > F.col("threshold")).select(order, "id", "vc", "threshold")
+
+
+def thresholds_in_force(readings: DataFrame, thresholds: DataFrame, order: str = "seq",
+                        broadcast_limit: int | None = 100_000,
+                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, initial: int = 0,
+                        keep: tuple[str, ...] = ("id", "vc")) -> DataFrame:
+    """Readings that have a level, with the ``threshold`` in force when they arrived:
     that of the control row with the largest ``order`` below the reading's,
-    or ``initial`` (0) before the first.  One threshold applies to all sensors.
+    or ``initial`` (0) before the first.
 
     When the control table has at most ``broadcast_limit`` rows (counted
     first), its validity ranges are broadcast and the readings are never
@@ -64,16 +74,15 @@ def threshold_alert(readings: DataFrame, thresholds: DataFrame, order: str = "se
     control tables are merged with the readings in arrival order and scanned
     per ``order`` bucket, with the last threshold of earlier buckets carried in.
     """
-    vals = readings.where(F.col("vc").isNotNull()).select(order, "id", "vc")
+    vals = readings.where(F.col("vc").isNotNull()).select(order, *keep)
     n_ctl = None
     if broadcast_limit is not None:
         n_ctl = thresholds.limit(broadcast_limit + 1).count()
     if n_ctl is not None and n_ctl <= broadcast_limit:
         out = _broadcast_thresholds(vals, thresholds, order, n_ctl, initial)
     else:
-        ctl = thresholds.select(order, F.lit(None).cast("string").alias("id"),
-                                F.lit(None).cast("int").alias("vc"), "threshold")
-        merged = vals.withColumn("threshold", F.lit(None).cast("int")).unionByName(ctl)
+        ctl = thresholds.select(order, "threshold")
+        merged = vals.withColumn("threshold", F.lit(None).cast("int")).unionByName(ctl, allowMissingColumns=True)
         scan = Scan(merged, [], [order], rows_per_bucket=rows_per_bucket)
         if scan.single:
             out = scan.df.withColumn("_cthr", F.lit(None).cast("int"))
@@ -87,8 +96,7 @@ def threshold_alert(readings: DataFrame, thresholds: DataFrame, order: str = "se
         out = (out.withColumn("_in_force", F.coalesce(current, F.col("_cthr"), F.lit(initial)))
                .where(F.col("vc").isNotNull())
                .drop("threshold", BUCKET).withColumnRenamed("_in_force", "threshold"))
-    return (out.where(F.col("vc") > F.col("threshold"))
-            .select(order, "id", "vc", F.col("threshold").cast("int").alias("threshold")))
+    return out.select(order, *keep, F.col("threshold").cast("int").alias("threshold"))
 
 
 def _broadcast_thresholds(vals: DataFrame, thresholds: DataFrame, order: str,
@@ -117,5 +125,5 @@ def _broadcast_thresholds(vals: DataFrame, thresholds: DataFrame, order: str,
     cond = ((keyed["_b"] == listed["_b"]) & (F.col(order) > F.col("_from"))
             & (F.col("_to").isNull() | (F.col(order) < F.col("_to"))))
     joined = keyed.join(F.broadcast(listed), cond, "left")
-    return joined.select(order, "id", "vc",
+    return joined.select(*[keyed[c] for c in vals.columns],
                          F.coalesce(F.col("_thr"), F.lit(initial)).alias("threshold"))

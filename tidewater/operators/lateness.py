@@ -105,6 +105,17 @@ def window_versions(classes: DataFrame, size: int = 10, key: str = "id",
                       "version", F.col("cnt").cast("bigint").alias("cnt"))
 
 
+def delays_needed(readings: DataFrame, size: int = 10, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """How many ``readings`` need each watermark delay ``delay_s`` to find their window still open,
+    and how many need a longer one and would be ``lost``."""
+    seen = late_classes(readings, size, 0, 0, rows_per_bucket=rows_per_bucket)
+    end = shifted(F.col("window_start"), size)
+    needed = F.when(F.col("hi").isNull() | (F.col("hi") < end), F.lit(0)).otherwise(F.col("hi") - end + 1)
+    counts = seen.groupBy(needed.cast("bigint").alias("delay_s")).agg(F.count(F.lit(1)).alias("readings"))
+    summed = running_aggregates(counts, [], ["delay_s"], [("_upto", "sum", F.col("readings")), ("_all", "total", F.col("readings"))], rows_per_bucket)
+    return summed.select("delay_s", "readings", (F.col("_all") - F.col("_upto")).alias("lost"))
+
+
 def too_late(classes: DataFrame, key: str = "id", order: str = "seq") -> DataFrame:
     """The side output: readings whose window had finally closed."""
     return classes.where(F.col("class") == TOO_LATE).select(order, key, "ts", "vc")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import joins, projections
+from tidewater.operators import alerts, joins, projections
 from tidewater.sources.tables import read_table
 
 WINDOW_JOIN_SQL = """
@@ -26,6 +26,15 @@ WHERE r.vc IS NOT NULL
   AND r.vc > coalesce((SELECT arg_max(t.threshold, t.seq) FROM thresholds t WHERE t.seq < r.seq), 0)
 """
 
+ALERT_EPISODES_SQL = """
+WITH r AS (SELECT readings.seq, id, vc, arrival_time, vc > coalesce(threshold, 0) AS over
+           FROM readings ASOF LEFT JOIN thresholds ON thresholds.seq < readings.seq WHERE id IS NOT NULL AND vc IS NOT NULL),
+n AS (SELECT *, count(*) FILTER (NOT over) OVER (PARTITION BY id ORDER BY seq) AS calm, max(seq) OVER (PARTITION BY id) AS newest FROM r)
+SELECT id, min(seq) AS first_seq, max(seq) AS last_seq, arg_min(arrival_time, seq)::TIMESTAMP AS first_time, arg_max(arrival_time, seq)::TIMESTAMP AS last_time,
+       count(*) AS readings, max(vc) AS vc_max, max(seq) = any_value(newest) AS is_open
+FROM n WHERE over GROUP BY id, calm
+"""
+
 UNION_ALL_SQL = """
 SELECT key, ts FROM marks UNION ALL SELECT key, ts FROM probes
 """
@@ -53,6 +62,11 @@ def threshold_alert(spark: SparkSession, root: str) -> DataFrame:
                                  read_table(spark, root, "thresholds"))
 
 
+def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each sensor's consecutive threshold alerts joined into episodes."""
+    return alerts.alert_episodes(read_table(spark, root, "readings"), read_table(spark, root, "thresholds"))
+
+
 def union_all(spark: SparkSession, root: str) -> DataFrame:
     """Marks and probes (key, ts) merged, duplicates kept."""
     return projections.union_all(read_table(spark, root, "marks").select("key", "ts"),

@@ -102,6 +102,12 @@ FROM res
 """
 
 
+WATERMARK_DELAY_REPORT_SQL = f"""
+WITH d AS (SELECT CASE WHEN hi IS NULL OR hi < ws + 10 THEN 0 ELSE hi - (ws + 10) + 1 END AS delay_s FROM ({_CLASSES}))
+SELECT delay_s, count(*) AS readings, CAST((SELECT count(*) FROM d e WHERE e.delay_s > d.delay_s) AS BIGINT) AS lost FROM d GROUP BY delay_s
+"""
+
+
 def _readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "readings")
 
@@ -166,3 +172,8 @@ def late_side_output(spark: SparkSession, root: str) -> DataFrame:
     """Readings that arrived after their window finally closed."""
     c = lateness.late_classes(_readings(spark, root), size=10, delay=3, lateness=2)
     return lateness.too_late(c)
+
+
+def watermark_delay_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many readings each watermark delay would lose from 10 s windows."""
+    return lateness.delays_needed(_readings(spark, root), size=10)
