@@ -11,7 +11,7 @@ from tests.helpers import arrow_schema, write_chunks
 from tidewater.operators import alerts, cdc, joins, text
 from tidewater.sinks.files import read_part_files, write_part_files
 from tidewater.sources.tables import SCHEMAS, read_table, stream_table
-from tidewater.streaming import aggregates, cdc_stream, delivery, sequence, stateful
+from tidewater.streaming import aggregates, cdc_stream, delivery, scans, sequence
 from tidewater.streaming.alerts import threshold_alerts_stream
 from tidewater.streaming.runner import finish, latest_rows, read_batches, write_batch
 
@@ -37,6 +37,16 @@ def _aside(path):
                         os.path.basename(path))
 
 
+def record(stream, scan, work):
+    """Run a per-row scan with buckets so small that busy keys span several."""
+    finish(scans.record_scan(stream, scan, f"{work}/out", f"{work}/state", f"{work}/ckpt", rows_per_bucket=60))
+
+
+def recorded(spark, name, scan, work, prepare=lambda df: df):
+    assert {f for f in os.listdir(f"{work}/state")} <= {"0", "1"}
+    return normalize(scans.read_results(prepare(read_table(spark, data_root(SMALL), name)), scan, f"{work}/out").collect())
+
+
 def hide(paths):
     """Move chunk files out of the input so a first run sees only part of it."""
     for p in paths:
@@ -56,16 +66,15 @@ def reveal(paths):
 def test_jump_alert_stream_restart(spark, work):
     root, paths = chunked_table(spark, work, "readings", 6, ["seq"])
     later = hide(paths[3:])
-    out, ckpt = f"{work}/out", f"{work}/ckpt"
 
     def run():
         src = stream_table(spark, root, "readings", max_files_per_trigger=1)
-        finish(aggregates.record_appends(stateful.jump_alerts_stream(src), out, ckpt))
+        record(src, scans.jump_scan(), work)
 
     run()
     reveal(later)
     run()
-    got = normalize(spark.read.schema(stateful.JUMP_OUTPUT).parquet(out).collect())
+    got = recorded(spark, "readings", scans.jump_scan(), work)
     want = normalize(alerts.jump_alert(read_table(spark, data_root(SMALL), "readings")).collect())
     assert got and got == want
 
@@ -91,9 +100,8 @@ def test_word_counts_stream_restart(spark, work):
 def test_running_word_count_stream(spark, work):
     root, _ = chunked_table(spark, work, "word_lines", 4, ["seq"])
     tokens = text.tokenize(stream_table(spark, root, "word_lines", max_files_per_trigger=1))
-    finish(aggregates.record_appends(stateful.running_word_count_stream(tokens), f"{work}/out",
-                                     f"{work}/ckpt"))
-    got = normalize(spark.read.schema(stateful.COUNT_OUTPUT).parquet(f"{work}/out").collect())
+    record(tokens, scans.word_scan(), work)
+    got = recorded(spark, "word_lines", scans.word_scan(), work, text.tokenize)
     want = normalize(text.running_word_count(read_table(spark, data_root(SMALL), "word_lines")).collect())
     assert got == want
 
@@ -272,8 +280,8 @@ def test_shard_counts_restart(spark, work):
 def test_running_total_stream(spark, work):
     root, _ = chunked_table(spark, work, "readings", 3, ["seq"])
     src = stream_table(spark, root, "readings", 1).where(F.col("id") == "s1")
-    finish(aggregates.record_appends(stateful.running_total_stream(src), f"{work}/out", f"{work}/ckpt"))
-    got = normalize(spark.read.schema(stateful.TOTAL_OUTPUT).parquet(f"{work}/out").collect())
+    record(src, scans.running_scan("total"), work)
+    got = recorded(spark, "readings", scans.running_scan("total"), work)
     from tidewater.operators.running import running_total
     want = normalize(running_total(read_table(spark, data_root(SMALL), "readings")
                                    .where(F.col("id") == "s1")).collect())
@@ -309,12 +317,12 @@ def test_running_stream_equals_batch(spark, work, kind):
 
     def run():
         src = stream_table(spark, root, "readings", max_files_per_trigger=1)
-        finish(aggregates.record_appends(stateful.running_stream(src, kind), f"{work}/out", f"{work}/ckpt"))
+        record(src, scans.running_scan(kind), work)
 
     run()
     reveal(later)
     run()
-    got = normalize(spark.read.schema(stateful.RUNNING_OUTPUTS[kind]).parquet(f"{work}/out").collect())
+    got = recorded(spark, "readings", scans.running_scan(kind), work)
     batch = {"sum": running.running_sum, "max": running.running_max, "max_by": running.running_max_by,
              "reduce": running.running_reduce, "avg": running.running_avg,
              "top_k": running.running_top_k}[kind]
@@ -326,8 +334,8 @@ def test_histogram_stream_equals_batch(spark, work):
     from tidewater.operators import running
     root, _ = chunked_table(spark, work, "readings", 3, ["seq"])
     src = stream_table(spark, root, "readings", max_files_per_trigger=1)
-    finish(aggregates.record_appends(stateful.running_histogram_stream(src), f"{work}/out", f"{work}/ckpt"))
-    got = normalize(spark.read.schema(stateful.HISTOGRAM_OUTPUT).parquet(f"{work}/out").collect())
+    record(src, scans.running_scan("histogram"), work)
+    got = recorded(spark, "readings", scans.running_scan("histogram"), work)
     want = normalize(running.running_histogram(read_table(spark, data_root(SMALL), "readings")).collect())
     assert got == want
 
@@ -338,12 +346,12 @@ def test_jump_alert_ttl_stream_restart(spark, work):
 
     def run():
         src = stream_table(spark, root, "readings", max_files_per_trigger=1)
-        finish(aggregates.record_appends(stateful.jump_alerts_ttl_stream(src), f"{work}/out", f"{work}/ckpt"))
+        record(src, scans.jump_scan(ttl_seconds=10.0), work)
 
     run()
     reveal(later)
     run()
-    got = normalize(spark.read.schema(stateful.JUMP_OUTPUT).parquet(f"{work}/out").collect())
+    got = recorded(spark, "readings", scans.jump_scan(ttl_seconds=10.0), work)
     want = normalize(alerts.jump_alert_ttl(read_table(spark, data_root(SMALL), "readings")).collect())
     assert got and got == want
 
@@ -405,11 +413,11 @@ def test_count_windows_stream_restart(spark, work):
 
     def run():
         src = stream_table(spark, root, "readings", max_files_per_trigger=1)
-        finish(aggregates.record_appends(stateful.count_windows_stream(src, 5), f"{work}/out", f"{work}/ckpt"))
+        record(src, scans.count_window_scan(5), work)
 
     run()
     reveal(later)
     run()
-    got = normalize(spark.read.schema(stateful.COUNT_WINDOW_OUTPUT).parquet(f"{work}/out").collect())
+    got = recorded(spark, "readings", scans.count_window_scan(5), work)
     want = normalize(count_windows(read_table(spark, data_root(SMALL), "readings"), 5).collect())
     assert got and got == want

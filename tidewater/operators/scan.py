@@ -121,7 +121,7 @@ class Scan:
                  bounds: ScanBounds | None = None):
         if df.isStreaming:
             raise TypeError("ordered scans need the whole input; on a stream use the forms in "
-                            "tidewater.streaming (stateful, lateness, alerts) or run the scan "
+                            "tidewater.streaming (scans, lateness, alerts) or run the scan "
                             "inside foreachBatch")
         self.keys = list(keys)
         self.order = list(order)

@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 from tidewater.operators import text
 from tidewater.session import run_dir
 from tidewater.sources.tables import read_table, stream_table
-from tidewater.streaming import aggregates, alerts, cdc_stream, delivery, stateful
+from tidewater.streaming import aggregates, alerts, cdc_stream, delivery, scans
 from tidewater.streaming.runner import finish, latest_rows, read_batches, write_batch
 
+
+def _scanned(stream: DataFrame, scan: scans.RowScan, work: str, trigger: str | None) -> DataFrame:
+    """The results of a per-row scan, once the stream has been read."""
+    finish(scans.record_scan(stream, scan, f"{work}/out", f"{work}/state", f"{work}/checkpoint", trigger))
+    return scans.read_results(stream, scan, f"{work}/out")
+
+
 def jump_alert_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
     """Jump alerts as a long-lived stream with per-sensor state."""
     work = run_dir(spark, "jump_alert_stream")
-    alerts_out = stateful.jump_alerts_stream(stream_table(spark, root, "readings"))
-    finish(aggregates.record_appends(alerts_out, f"{work}/out", f"{work}/checkpoint", trigger))
-    return spark.read.schema(stateful.JUMP_OUTPUT).parquet(f"{work}/out")
+    return _scanned(stream_table(spark, root, "readings"), scans.jump_scan(), work, trigger)
 
 
 def threshold_alert_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
@@ -35,9 +40,7 @@ def running_word_count(spark: SparkSession, root: str, trigger: str | None = Non
     """Streaming word count emitting the count so far at every occurrence."""
     work = run_dir(spark, "running_word_count")
     tokens = text.tokenize(stream_table(spark, root, "word_lines"))
-    counts = stateful.running_word_count_stream(tokens)
-    finish(aggregates.record_appends(counts, f"{work}/out", f"{work}/checkpoint", trigger))
-    return spark.read.schema(stateful.COUNT_OUTPUT).parquet(f"{work}/out")
+    return _scanned(tokens, scans.word_scan(), work, trigger)
 
 
 def word_count_latest(spark: SparkSession, root: str, work: str | None = None,
@@ -240,9 +243,7 @@ def sql_to_stream(spark: SparkSession, root: str, sensor: str = "s1",
     view = view_with_columns(stream_table(spark, root, "readings"), "readings_live")
     selected = spark.sql(f"SELECT seq, id, ts, vc FROM {view} WHERE id = :sensor AND vc IS NOT NULL",
                          args={"sensor": sensor})
-    totals = stateful.running_total_stream(selected)
-    finish(aggregates.record_appends(totals, f"{work}/out", f"{work}/checkpoint", trigger))
-    return spark.read.schema(stateful.TOTAL_OUTPUT).parquet(f"{work}/out")
+    return _scanned(selected, scans.running_scan("total"), work, trigger)
 
 
 def sql_stream_view(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
@@ -331,9 +332,7 @@ CDC_FLAT_JSON_SQL = _flat_json_sql()
 
 def _running_stream_job(spark: SparkSession, root: str, kind: str, trigger: str | None) -> DataFrame:
     work = run_dir(spark, f"running_{kind}_stream")
-    rows = stateful.running_stream(stream_table(spark, root, "readings"), kind)
-    finish(aggregates.record_appends(rows, f"{work}/out", f"{work}/checkpoint", trigger))
-    return spark.read.schema(stateful.RUNNING_OUTPUTS[kind]).parquet(f"{work}/out")
+    return _scanned(stream_table(spark, root, "readings"), scans.running_scan(kind), work, trigger)
 
 
 def running_sum_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
@@ -369,17 +368,13 @@ def running_top_k_stream(spark: SparkSession, root: str, trigger: str | None = N
 def running_histogram_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
     """Per-sensor count of each level so far, one changed entry per reading, as a stream."""
     work = run_dir(spark, "running_histogram_stream")
-    rows = stateful.running_histogram_stream(stream_table(spark, root, "readings"))
-    finish(aggregates.record_appends(rows, f"{work}/out", f"{work}/checkpoint", trigger))
-    return spark.read.schema(stateful.HISTOGRAM_OUTPUT).parquet(f"{work}/out")
+    return _scanned(stream_table(spark, root, "readings"), scans.running_scan("histogram"), work, trigger)
 
 
 def running_total_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
     """Per-sensor total level so far, as a stream."""
     work = run_dir(spark, "running_total_stream")
-    rows = stateful.running_total_stream(stream_table(spark, root, "readings"))
-    finish(aggregates.record_appends(rows, f"{work}/out", f"{work}/checkpoint", trigger))
-    return spark.read.schema(stateful.TOTAL_OUTPUT).parquet(f"{work}/out")
+    return _scanned(stream_table(spark, root, "readings"), scans.running_scan("total"), work, trigger)
 
 
 def _batch_sql(name: str) -> str:
@@ -400,9 +395,7 @@ RUNNING_TOTAL_STREAM_SQL = _batch_sql("running_total")
 def jump_alert_ttl_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
     """Jump alerts with a 10 s expiring memory, as a long-lived stream."""
     work = run_dir(spark, "jump_alert_ttl_stream")
-    rows = stateful.jump_alerts_ttl_stream(stream_table(spark, root, "readings"))
-    finish(aggregates.record_appends(rows, f"{work}/out", f"{work}/checkpoint", trigger))
-    return spark.read.schema(stateful.JUMP_OUTPUT).parquet(f"{work}/out")
+    return _scanned(stream_table(spark, root, "readings"), scans.jump_scan(ttl_seconds=10.0), work, trigger)
 
 
 JUMP_ALERT_TTL_STREAM_SQL = _batch_sql("jump_alert_ttl")
@@ -427,9 +420,7 @@ SQL_STREAM_VIEW_SQL = "SELECT seq, value AS words FROM word_lines"
 def count_window_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
     """Per-sensor groups of 5 consecutive readings, emitted once full, as a stream."""
     work = run_dir(spark, "count_window_stream")
-    rows = stateful.count_windows_stream(stream_table(spark, root, "readings"), 5)
-    finish(aggregates.record_appends(rows, f"{work}/out", f"{work}/checkpoint", trigger))
-    return spark.read.schema(stateful.COUNT_WINDOW_OUTPUT).parquet(f"{work}/out")
+    return _scanned(stream_table(spark, root, "readings"), scans.count_window_scan(5), work, trigger)
 
 
 def _window_sql(name: str) -> str:
