@@ -38,7 +38,7 @@ def test_copies_split_over_partitions(spark, keep):
 
 
 def test_drop_copies_keeps_one_of_each(spark):
-    df = frame(spark, ODD).drop("_part")
+    df = frame(spark, ODD, "doc_id long, text string, _part string, _run int, _content int, _digest int")
     got = exact.drop_copies(df)
     assert got.columns == df.columns
     assert sorted((r.text or "" for r in got.collect())) == sorted({t or "" for _, t in ODD})
@@ -220,3 +220,21 @@ def test_word_count(spark):
     texts = [None, "", " ", "a", " a  b\nc\t", "\n\n"]
     got = frame(spark, enumerate(texts), "doc_id long, text string").select("doc_id", mixing.word_count(F.col("text")).alias("n"))
     assert {r.doc_id: r.n for r in got.collect()} == {0: 0, 1: 0, 2: 0, 3: 1, 4: 3, 5: 0}
+
+
+def test_any_column_names_are_welcome(spark):
+    rows = [(i, f"text {i} of me@mail.example.com", "en", 1, 2, 3, "t", 5) for i in range(20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, _l0 int, _full int, _cut int, _text string, tokens int")
+    mixed = mixing.mix_sources(df, ["lang"], F.length("text"))
+    assert mixed.columns == [*df.columns, "epoch"] and mixed.count() == 20
+    found = personal.find_personal_data(df)
+    assert found.columns == [*[c for c in df.columns if c != "text"], "spans"] and found.where("size(spans) = 1 AND _text = 't'").count() == 20
+
+
+def test_unknown_scripts_are_no_evidence(spark):
+    text = {"en": "the words of this language are here", "de": "die Wörter dieser Sprache sind hier"}
+    rows = [(i, text[lang], lang) for i in range(40) for lang in text]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(1, "это русский текст"), (2, text["en"])], "doc_id long, text string")
+    got = {r.doc_id: r.lang_score for r in language.label_languages(asked, model).collect()}
+    assert got[1] == 0 and got[2] > 0.9

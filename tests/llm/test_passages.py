@@ -43,3 +43,12 @@ def test_rows_sharing_an_id_and_no_rows(spark):
     got = remove_repeated_passages(df, length=100).collect()
     assert sorted(r.n_removed for r in got) == [0, 0, 0, 0]
     assert remove_repeated_passages(df.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    shared, own = "a passage that stands twice " * 6, "and words that stand nowhere else, " * 5
+    rows = [(1, shared), (3, shared), (3, own), (None, own[::-1]), (None, "x" + shared[1:])]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in got)
+    assert len(got) == 5 and (3, len(own), 0) in kept and (0, len(own), 0) in kept
+    assert [r.n_removed for r in got if r.doc_id == 3 and r.n_bytes == len(shared)] == [len(shared)]

@@ -94,9 +94,12 @@ def find_copies(docs: DataFrame, text: str = "text", row_id: str = "doc_id", kee
 def drop_copies(docs: DataFrame, text: str = "text", row_id: str = "doc_id", keep: str = "smallest",
                 normalise: Callable[[Column], Column] | None = None) -> DataFrame:
     """``docs`` with one row left of each group that :func:`find_copies` finds."""
+    # Under names of their own, the columns cannot clash with those added here.
+    columns, docs = docs.columns, docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    text, row_id = (f"c{columns.index(c)}" for c in (text, row_id))
     heads = stored(_content_runs(docs, text, row_id, keep, normalise, docs.columns).where("_head"), "copies")
     firsts = (_edges(heads.select("_part", "_run", "_digest")).groupBy("_digest")
               .agg(F.min("_part").alias("_first"), F.count(F.lit(1)).alias("_parts")).where("_parts > 1"))
     return (heads.join(F.broadcast(firsts), "_digest", "left")
             .where(F.coalesce("_first", "_part") == F.col("_part"))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+            .select(*docs.columns).toDF(*columns))

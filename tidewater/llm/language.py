@@ -174,7 +174,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -
     """``docs`` with ``lang_pred``, ``lang_score`` and ``lang_spans``.
 
     ``lang_pred`` is the language that holds most of the text's letters, and
-    ``lang_score`` the share it holds; ``und`` and 0 if the text is null, has
+    ``lang_score`` the share it holds, not counting scripts that no language of the
+    model uses; ``und`` and 0 if the text is null, has
     no letter, or the model knows no language.  ``lang_spans`` lists language,
     start and end (code points) of each stretch in order.  Columns of those
     names are replaced; repeated rows get the same labels.
@@ -202,6 +203,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -
                 row = np.searchsorted(offsets, start, side="right") - 1
                 labels = _best_labels(scores[word], np.bincount(row, minlength=len(offsets) - 1))
                 held = np.bincount(row * len(model.languages) + labels, end - start, (len(offsets) - 1) * len(model.languages)).reshape(-1, len(model.languages))
+                backed = np.bincount(row * len(model.languages) + labels, (end - start) * known[word], held.size).reshape(held.shape)
                 total = held.sum(1)
                 point = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
                 opens = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (labels[1:] != labels[:-1])))
@@ -213,7 +215,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -
                 ascii_letters = np.bincount(row, ((data[start] < 128) | (data[end - 1] < 128)), len(offsets) - 1) > 0
                 for r in np.flatnonzero(total):
                     if ascii_letters[r] or any(map(str.isalpha, batch.column(which)[first + int(r)].as_py())):
-                        found[first + r], sure[first + r] = model.languages[held[r].argmax()], held[r].max() / total[r]
+                        found[first + r], sure[first + r] = model.languages[held[r].argmax()], backed[r, held[r].argmax()] / total[r]
                     else:
                         parts[first + r] = []
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found), pa.array(sure), pa.array(parts, arrow)], schema.names)

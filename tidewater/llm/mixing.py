@@ -80,6 +80,11 @@ def mix_sources(docs: DataFrame, levels: list[str], tokens: Column, row_id: str
     A leaf without tokens gives no rows.  Rows that share an id are drawn
     together.  The same rows and ``seed`` always give the same mixture.
     """
+    # Under names of their own, the columns cannot clash with those added here.
+    kept = [c for c in docs.columns if c != "epoch"]
+    plain = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    docs = docs.select("*", tokens).toDF(*plain.values(), "tokens")
+    levels, row_id, tokens = [plain[c] for c in levels], plain[row_id], F.col("tokens")
     names = [f"_l{i}" for i in range(len(levels))]
     slim = stored(docs.select(*_levels(levels), F.col(f"`{row_id}`"), F.coalesce(tokens, F.lit(0)).cast("long").alias("_n")), "mixing")
     leaves = slim.groupBy(*names).agg(F.sum("_n").alias("_tokens"))
@@ -110,7 +115,7 @@ def mix_sources(docs: DataFrame, levels: list[str], tokens: Column, row_id: str
             .drop("_bucket"))
     ends = stored(ends, "mixing")
 
-    columns = [F.col(f"`{c}`") for c in docs.columns if c != "epoch"]
+    columns = [F.col(plain[c]).alias(c) for c in kept]
     return (docs.select("*", *_levels(levels)).join(small(ends), names)
             .withColumn("_times", F.col("_full") + (_draw(row_id, seed, F.col("_full") + 1) <= F.col("_cut")).cast("int"))
             .where("_times > 0")

@@ -144,10 +144,21 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", row_id: str =
     Strings are judged on the texts as given, as UTF-8, and never run over
     the end of a document.  Returns the id, ``n_bytes``, ``n_removed``,
     ``n_spans`` (separate stretches removed), ``kept`` (what is left, as bytes) and ``kept_sha256``.
-    A null text counts as empty.  Ids are expected to be unique: rows that
-    share one (or have none) are taken for the same document and not compared
-    with each other.
+    A null text counts as empty, and a null id as the smallest.  Rows that share an
+    id are documents of their own, in the order of their text's digest.
     """
+    named, body = F.col(f"`{row_id}`").alias("id"), F.col(f"`{text}`").alias("text")
+    if docs.groupBy(named).count().where("count > 1").isEmpty():
+        return _cut_repeats(docs.select(named, body), length).withColumnRenamed("id", row_id)
+    order = ["given", F.sha2("text", 256)]
+    rows = stored(docs.select(named.alias("given"), body).repartitionByRange(*order).sortWithinPartitions(*order)
+                  .withColumn("id", F.monotonically_increasing_id()), "passages")
+    found = _cut_repeats(rows.select("id", "text"), length).join(rows.select("id", "given"), "id")
+    return found.select(F.col("given").alias(row_id), *[c for c in found.columns if c not in ("id", "given")])
+
+
+def _cut_repeats(docs: DataFrame, length: int, text: str = "text", row_id: str = "id") -> DataFrame:
+    """:func:`remove_repeated_passages` for rows whose ids are all different."""
     rows = docs.select(F.coalesce(F.col(f"`{row_id}`").cast("long"), F.lit(NO_ID)).alias("_id"), F.col(f"`{text}`").alias("_text"))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

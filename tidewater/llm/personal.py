@@ -127,8 +127,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", to: str = "spans") -
     repeated rows, extra columns and nulls elsewhere pass through unchanged.
     """
     rest = [c for c in docs.columns if c not in (text, to)]
-    slim = docs.select(*[F.col(f"`{c}`") for c in rest], F.col(f"`{text}`").alias("_text"))
-    schema = widened(slim.drop("_text").schema, f"{to} {SPANS}")
+    slim = docs.select(*[F.col(f"`{c}`") for c in (*rest, text)])
+    schema = widened(slim.select(*[F.col(f"`{c}`") for c in rest]).schema, f"{to} {SPANS}")
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +136,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", to: str = "spans") -
             for at in range(0, whole.num_rows, ROWS_AT_A_TIME):
                 batch = whole.slice(at, ROWS_AT_A_TIME)
                 spans = [[{"kind": k, "start": a, "end": b} for a, k, b in find_spans(t or "")]
-                         for t in batch.column("_text").to_pylist()]
+                         for t in batch.column(len(rest)).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:-1], pa.array(spans, kind)], [*rest, to])
 
