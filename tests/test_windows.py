@@ -99,3 +99,23 @@ def test_threshold_alert_fixture(spark, limit):
     th = spark.createDataFrame([(2, BASE, 10)], "seq long, set_time timestamp, threshold int")
     got = normalize(joins.threshold_alert(rs, th, broadcast_limit=limit, rows_per_bucket=2).collect())
     assert got == [(1, "s1", 5, 0), (4, "s2", 11, 10), (5, None, 12, 10)]
+
+
+def test_window_bounds_are_in_utc(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # its clocks skip 02:00 to 03:00 that day
+    try:
+        got = windows.tumbling_count(readings(spark, [(1, "a", 1772937005, 1), (2, "a", -5, 1)]), 10).orderBy("window_start").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [(r.window_start, r.window_end) for r in got] == [
+        ("1969-12-31 23:59:50.000", "1970-01-01 00:00:00.000"), ("2026-03-08 02:30:00.000", "2026-03-08 02:30:10.000")]
+
+
+def test_too_late_readings_stand_beside_the_windows(spark, tmp_path):
+    c = lateness.late_classes(readings(spark, LATE), 10, 3, 2, rows_per_bucket=3)
+    for _ in range(2):  # a repeated job replaces both
+        lateness.write_window_results(c, str(tmp_path))
+    assert sorted(r.seq for r in spark.read.parquet(f"{tmp_path}/too_late").collect()) == [8, 9]
+    counts = spark.read.parquet(f"{tmp_path}/windows").groupBy("window_start").agg({"cnt": "max"}).collect()
+    assert sum(r[1] for r in counts) == len(LATE) - 2

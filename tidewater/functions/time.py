@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WINDOW_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
-
 
 def window_start(ts_seconds: Column, size_seconds: int) -> Column:
     """Start of the epoch-aligned ``[start, start + size)`` window of ``ts``."""
@@ -26,6 +24,13 @@ def as_timestamp(seconds: Column) -> Column:
     return F.timestamp_micros(F.try_multiply(seconds.cast("bigint"), F.lit(1_000_000)))
 
 
-def format_utc(instant: Column, fmt: str = WINDOW_FORMAT) -> Column:
-    """Render a TIMESTAMP in UTC whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(instant, F.current_timezone()), fmt)
+def format_utc(instant: Column) -> Column:
+    """Render a TIMESTAMP in UTC, as ``2026-03-02 00:00:10.000``, whatever the session time zone.
+
+    The text is made from a time without a zone: a detour through local time
+    would shift instants that clocks there skip or repeat."""
+    micros = F.unix_micros(instant)
+    seconds = F.make_dt_interval(secs=F.floor(micros / 1_000_000))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    millis = F.floor(F.pmod(micros, F.lit(1_000_000)) / 1000).cast("string")
+    return F.concat((epoch + seconds).cast("string"), F.lit("."), F.lpad(millis, 3, "0"))

@@ -121,8 +121,13 @@ def too_late(classes: DataFrame, key: str = "id", order: str = "seq") -> DataFra
     return classes.where(F.col("class") == TOO_LATE).select(order, key, "ts", "vc")
 
 
-def write_window_results(classes: DataFrame, path: str, size: int = 10,
-                         key: str = "id", order: str = "seq") -> None:
-    """Write window results and the too-late side output side by side."""
-    window_versions(classes, size, key, order).write.mode("overwrite").parquet(f"{path}/windows")
-    too_late(classes, key, order).write.mode("overwrite").parquet(f"{path}/too_late")
+def write_window_results(classes: DataFrame, path: str, size: int = 10, key: str = "id", order: str = "seq",
+                         bounds: ScanBounds | None = None) -> None:
+    """Write ``windows`` (see :func:`window_versions`) and ``too_late`` side by side under ``path``.
+    Readings are classed once, so each is in exactly one of the two, also when the job is repeated."""
+    classes = classes.persist()
+    try:
+        window_versions(classes, size, key, order, bounds=bounds).write.mode("overwrite").parquet(f"{path}/windows")
+        too_late(classes, key, order).write.mode("overwrite").parquet(f"{path}/too_late")
+    finally:
+        classes.unpersist()

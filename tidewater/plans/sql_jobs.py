@@ -45,7 +45,7 @@ def insert_select(spark: SparkSession, source_view: str, sink_table: str, sink_p
                   sensor: str = "s1") -> DataFrame:
     """Save the query for one sensor as its own view, declare a Parquet sink
     table at ``sink_path`` and fill it with ``INSERT INTO ... SELECT``."""
-    query_view = f"{source_view}_{sensor}_only"
+    query_view = f"{source_view}_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {query_view} AS "
               f"SELECT id, ts, vc FROM {source_view} WHERE id = :sensor", args={"sensor": sensor})
     spark.sql(f"CREATE TABLE IF NOT EXISTS {sink_table} (id STRING, ts BIGINT, vc INT) "
@@ -60,7 +60,7 @@ def insert_select_stream(spark: SparkSession, source_view: str, sink_table: str,
     """Streaming form of :func:`insert_select`: the saved query over a
     streaming view continuously appends to the declared sink table."""
     from tidewater.streaming.runner import with_trigger
-    query_view = f"{source_view}_{sensor}_only"
+    query_view = f"{source_view}_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {query_view} AS "
               f"SELECT id, ts, vc FROM {source_view} WHERE id = :sensor", args={"sensor": sensor})
     spark.sql(f"CREATE TABLE IF NOT EXISTS {sink_table} (id STRING, ts BIGINT, vc INT) "
@@ -75,7 +75,10 @@ def sql_insert_select(spark: SparkSession, root: str) -> DataFrame:
     from tidewater.session import run_dir
     view = view_with_columns(read_table(spark, root, "readings"), "tidewater_readings")
     table = f"tidewater_sink_{uuid.uuid4().hex[:12]}"
-    return insert_select(spark, view, table, run_dir(spark, "sql_insert_select"))
+    path = run_dir(spark, "sql_insert_select")
+    schema = insert_select(spark, view, table, path).schema
+    spark.sql(f"DROP TABLE {table}")  # only the catalog entry: the rows stay at their path
+    return spark.read.schema(schema).parquet(path)
 
 
 def sql_to_stream(spark: SparkSession, root: str, sensor: str = "s1") -> DataFrame:

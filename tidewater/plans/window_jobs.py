@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import lateness, windows
+from tidewater.session import run_dir
 from tidewater.sources.tables import read_table
 
 # Expected-result SQL (DuckDB dialect, tables as views).
@@ -168,10 +169,15 @@ def allowed_lateness(spark: SparkSession, root: str) -> DataFrame:
     return lateness.window_versions(c, size=10, bounds=bounds)
 
 
-def late_side_output(spark: SparkSession, root: str) -> DataFrame:
-    """Readings that arrived after their window finally closed."""
-    c = lateness.late_classes(_readings(spark, root), size=10, delay=3, lateness=2)
-    return lateness.too_late(c)
+def late_side_output(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Readings that arrived after their window finally closed, written to their own output
+    ``too_late`` beside the results of the ``windows``."""
+    readings = _readings(spark, root)
+    bounds = lateness.late_bounds(readings)
+    path = out_path or run_dir(spark, "late_side_output")
+    c = lateness.late_classes(readings, size=10, delay=3, lateness=2, bounds=bounds)
+    lateness.write_window_results(c, path, size=10, bounds=bounds)
+    return spark.read.schema("seq long, id string, ts long, vc int").parquet(f"{path}/too_late")
 
 
 def watermark_delay_report(spark: SparkSession, root: str) -> DataFrame:

@@ -119,10 +119,12 @@ def jdbc_load_stream(messages: DataFrame, url: str, table: str, properties: dict
 
 
 def read_topic(spark: SparkSession, servers: str, topics: str, group_id: str | None = None,
-               starting: str = "latest", committed_only: bool = False) -> DataFrame:
-    """Stream a Kafka topic's messages as ``partition_id, record_offset,
-    value`` (text).  ``starting`` is ``latest``, ``earliest`` or a JSON offset
-    map; ``committed_only`` hides messages of open or aborted transactions."""
+               starting: str = "latest", committed_only: bool = False,
+               max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Stream a Kafka topic's messages as ``partition_id, record_offset, record_time,
+    msg_key, value`` (key and value as text).  ``starting`` is ``latest``, ``earliest`` or a JSON offset
+    map; ``committed_only`` hides messages of open or aborted transactions;
+    ``max_offsets_per_trigger`` bounds the messages of one micro-batch."""
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", topics)
@@ -131,8 +133,12 @@ def read_topic(spark: SparkSession, servers: str, topics: str, group_id: str | N
         reader = reader.option("kafka.group.id", group_id)
     if committed_only:
         reader = reader.option("kafka.isolation.level", "read_committed")
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     return reader.load().select(F.col("partition").alias("partition_id"),
                                 F.col("offset").alias("record_offset"),
+                                F.col("timestamp").alias("record_time"),
+                                F.col("key").cast("string").alias("msg_key"),
                                 F.col("value").cast("string").alias("value"))
 
 
