@@ -106,6 +106,34 @@ def test_running_word_count_stream(spark, work):
     assert got == want
 
 
+@pytest.mark.parametrize("form", ["window", "interval"])
+def test_live_joins_equal_batch(spark, work, form):
+    from tidewater.streaming import joins as live
+    for name in ("marks", "probes"):
+        root, _ = chunked_table(spark, work, name, 3, ["ts"])
+    left, right = (stream_table(spark, root, t, max_files_per_trigger=1) for t in ("marks", "probes"))
+    join = {"window": live.window_join_stream, "interval": live.interval_join_stream}[form]
+    finish(aggregates.record_appends(join(left, right), f"{work}/out", f"{work}/ckpt"))
+    batch = {"window": joins.window_join, "interval": joins.interval_join}[form]
+    want = normalize(batch(*(read_table(spark, data_root(SMALL), t) for t in ("marks", "probes"))).collect())
+    assert want and normalize(spark.read.schema(live.PAIRS).parquet(f"{work}/out").collect()) == want
+
+
+def test_joined_rows_leave_the_state(spark, work):
+    from tidewater.streaming import joins as live
+    schema = "key string, ts long, payload int"
+    for i in range(6):  # each batch is an hour later than the one before
+        for name in ("left", "right"):
+            rows = spark.createDataFrame([(f"k{j}", 3600 * (i + 1) + j, j) for j in range(50)], schema)
+            write_chunks(rows.toPandas(), f"{work}/{name}/{i}", 1, first=i)
+    left, right = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+                   .parquet(f"{work}/{n}") for n in ("left", "right"))
+    query = finish(aggregates.record_appends(live.interval_join_stream(left, right, delay="10 minutes"), f"{work}/out", f"{work}/ckpt"))
+    assert spark.read.schema(live.PAIRS).parquet(f"{work}/out").count() == 300
+    kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert max(kept) <= 450  # at most three batches of two sides, right rows in up to two stretches
+
+
 def test_threshold_stream_cuts(spark, work):
     readings = read_table(spark, data_root(SMALL), "readings")
     thresholds = read_table(spark, data_root(SMALL), "thresholds")
@@ -176,7 +204,7 @@ def test_cdc_mirror_replay_and_restart(spark, work):
 
     def run():
         finish(cdc_stream.mirror_stream(stream_table(spark, root, "cdc_envelopes", 1), table, ckpt,
-                                        trigger=None, n_buckets=8, messages_path=msgs))
+                                        trigger=None, messages_path=msgs))
 
     run()
     reveal(later)
@@ -188,10 +216,24 @@ def test_cdc_mirror_replay_and_restart(spark, work):
     assert normalize(cdc_stream.compacted(spark, msgs).collect()) == normalize(
         cdc.upsert_messages(latest).collect())
     # Replaying an old batch again publishes an equal version.
-    cdc_stream.merge_changes(cdc.unwrap(envelopes), table, batch_id=99, n_buckets=8)
+    cdc_stream.merge_changes(cdc.unwrap(envelopes), table, batch_id=99)
     assert normalize(cdc_stream.read_mirror(spark, table).collect()) == want
 
 
+def test_small_batches_write_little(spark, work):
+    rows = [(i, f"n{i}", None, 1, "c", "bin.1", i, 0) for i in range(1000)]
+    frame = lambda some: spark.createDataFrame(some, cdc_stream.STATE_SCHEMA)
+    cdc_stream.merge_changes(frame(rows), work, 0)
+    written = []
+    for batch in range(1, 12):  # one changed product each
+        cdc_stream.merge_changes(frame([(batch, "new", None, 2, "u", "bin.2", batch, 0)]), work, batch)
+        written.append(spark.read.parquet(f"{work}/data/version={batch}").count())
+        assert len(cdc_stream.current_versions(spark, work)) <= 5
+    assert written[0] == 1 and sum(written) <= 4 * len(written)
+    mirror = {r.id: r.name for r in cdc_stream.read_mirror(spark, work).collect()}
+    assert mirror == {i: "new" if 1 <= i < 12 else f"n{i}" for i in range(1000)}
+
+
 def test_live_rows_stream(spark, work):
     root, _ = chunked_table(spark, work, "cdc_envelopes", 3, ["record_time", "partition_id", "record_offset"])
     changes = cdc_stream.live_row_changes(stream_table(spark, root, "cdc_envelopes", 1))
@@ -362,7 +404,7 @@ def test_mirror_version_published_only_when_complete(spark, work, monkeypatch):
     changes = cdc.unwrap(envelopes).orderBy("partition_id", "record_offset")
     first = changes.where("record_offset % 2 = 0")
     table = f"{work}/table"
-    mirror.merge_changes(first, table, batch_id=0, n_buckets=4)
+    mirror.merge_changes(first, table, batch_id=0)
     before = normalize(mirror.read_mirror(spark, table).collect())
 
     real_write = mirror.write_batch
@@ -374,11 +416,11 @@ def test_mirror_version_published_only_when_complete(spark, work, monkeypatch):
 
     monkeypatch.setattr(mirror, "write_batch", fail_on_manifest)
     with pytest.raises(RuntimeError):
-        mirror.merge_changes(changes, table, batch_id=1, n_buckets=4)
+        mirror.merge_changes(changes, table, batch_id=1)
     # The new version's data files exist, but readers still see version 0.
     assert normalize(mirror.read_mirror(spark, table).collect()) == before
     monkeypatch.setattr(mirror, "write_batch", real_write)
-    mirror.merge_changes(changes, table, batch_id=1, n_buckets=4)  # the replay
+    mirror.merge_changes(changes, table, batch_id=1)  # the replay
     latest = cdc.latest_per_key(cdc.unwrap(envelopes))
     assert normalize(mirror.read_mirror(spark, table).collect()) == normalize(
         cdc.present_rows(latest).collect())

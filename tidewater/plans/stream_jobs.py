@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import text
 from tidewater.session import run_dir
 from tidewater.sources.tables import read_table, stream_table
-from tidewater.streaming import aggregates, alerts, cdc_stream, delivery, scans
+from tidewater.streaming import aggregates, alerts, cdc_stream, delivery, joins, scans
 from tidewater.streaming.runner import finish, latest_rows, read_batches, write_batch
 
 
@@ -36,6 +36,27 @@ def threshold_alert_stream(spark: SparkSession, root: str, trigger: str | None =
                         "seq long, id string, vc int, threshold int, batch_id long").drop("batch_id")
 
 
+def nearest_probe(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
+    """Every mark with the closest probe of its sensor within 2 s, from two live streams.  No row
+    is ever too late, so the join keeps all of them in its state."""
+    work = run_dir(spark, "nearest_probe")
+    marks, probes = (stream_table(spark, root, t) for t in ("marks", "probes"))
+    seen = aggregates.record_appends(marks, f"{work}/marks", f"{work}/checkpoint-marks", trigger)
+    pairs = joins.interval_join_stream(marks, probes, -2, 2, delay=None)
+    met = aggregates.record_appends(pairs, f"{work}/pairs", f"{work}/checkpoint-pairs", trigger)
+    finish(seen)
+    finish(met)
+    return joins.nearest(spark.read.schema(marks.schema).parquet(f"{work}/marks"), spark.read.schema(joins.PAIRS).parquet(f"{work}/pairs"))
+
+
+NEAREST_PROBE_SQL = """
+WITH m AS (SELECT *, row_number() OVER () AS n FROM marks)
+SELECT m.key, m.ts, arg_min({'ts': p.ts, 'payload': p.payload}, (abs(p.ts - m.ts), p.ts, coalesce(p.payload, 1 << 30))).ts AS probe_ts,
+       arg_min({'ts': p.ts, 'payload': p.payload}, (abs(p.ts - m.ts), p.ts, coalesce(p.payload, 1 << 30))).payload AS payload
+FROM m LEFT JOIN probes p ON m.key = p.key AND p.ts BETWEEN m.ts - 2 AND m.ts + 2 GROUP BY m.n, m.key, m.ts
+"""
+
+
 def running_word_count(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
     """Streaming word count emitting the count so far at every occurrence."""
     work = run_dir(spark, "running_word_count")

@@ -1,18 +1,16 @@
 """Change-capture streams: publishing flat changes, a continuously updated
-live-rows table, and a mirrored table kept as versioned Parquet.
+live-rows table, and a mirrored table kept as a few Parquet folders.
 
 Mirror layout under ``path``:
 
-* ``data/version=N/bucket=B/`` holds the reduced state (latest change per
-  product id, deletes kept with their position) of hash bucket ``B`` as
-  rewritten by micro-batch ``N``;
-* ``manifest/batch_id=N/`` lists, for every bucket, the version holding its
-  current files.
+* ``data/version=N`` holds the latest change of every product that micro-batch ``N``
+  brought, deletes included, together with those of older folders that it has taken in;
+* ``manifest`` lists the folders that make up the table.  The lists of the last two batches are kept.
 
-Batch ``N`` rewrites only the buckets its changes touch, writing their
-merged state first and the manifest last, so a reader that follows the
-newest manifest sees either the old or the new version, never a partial one.
-A replayed batch overwrites its own data and manifest folders.
+A batch takes in older folders as long as they are at most twice as large as what it has.
+A small batch thus writes little, a row is rewritten only a few times however long the
+job runs, and the folders stay few.  Data comes before the manifest, so a reader sees either the
+old or the new table, and a repeated batch replaces its own folder and list.
 """
 
 from __future__ import annotations
@@ -26,45 +24,27 @@ from tidewater.streaming.runner import BATCH_ID, read_batches, read_saved, with_
 
 STATE_SCHEMA = ("id long, name string, description string, age int, op string, "
                 "source_file string, source_pos long, source_row int")
-MANIFEST_SCHEMA = "bucket int, version long, batch_id long"
-DEFAULT_BUCKETS = 64
+MANIFEST_SCHEMA = "version long, rows long, upto long, batch_id int"
 
 
-def _bucket(n_buckets: int):
-    return F.pmod(F.xxhash64(F.col("id")), F.lit(n_buckets)).cast("int")
-
-
-def current_manifest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    """``(bucket, version)`` of the newest published manifest (optionally the
-    newest one older than batch ``before``)."""
+def current_versions(spark: SparkSession, path: str, before: int | None = None) -> list[tuple[int, int]]:
+    """Folders of the newest table (optionally that from before batch ``before``) and
+    their rows, oldest first.  Each is more than twice as large as the next, so they are few."""
     manifests = read_saved(spark, f"{path}/manifest", MANIFEST_SCHEMA)
     if manifests is None:  # nothing published yet
-        return spark.createDataFrame([], "bucket int, version long")
-    if before is not None:
-        manifests = manifests.where(F.col(BATCH_ID) < before)
-    newest = manifests.agg(F.max(BATCH_ID).alias("m"))
-    return (manifests.join(newest, manifests[BATCH_ID] == newest["m"])
-            .select("bucket", "version"))
-
-
-def manifest_entries(spark: SparkSession, path: str, before: int | None = None) -> dict[int, int]:
-    """The newest manifest as ``{bucket: version}``; at most one entry per
-    bucket, so it is small whatever the table size."""
-    return {r.bucket: r.version for r in current_manifest(spark, path, before).collect()}
-
-
-def read_state(spark: SparkSession, path: str, before: int | None = None,
-               buckets: list[int] | None = None,
-               entries: dict[int, int] | None = None) -> DataFrame:
-    """The reduced change state of the newest version (deletes included)."""
-    if entries is None:
-        entries = manifest_entries(spark, path, before)
-    chosen = sorted(entries.items()) if buckets is None else \
-        [(b, entries[b]) for b in buckets if b in entries]
-    paths = [f"{path}/data/version={v}/bucket={b}" for b, v in chosen]
-    if not paths:
+        return []
+    known = [r for r in manifests.collect() if before is None or r.upto < before]
+    newest = max((r.upto for r in known), default=None)
+    return sorted((r.version, r.rows) for r in known if r.upto == newest and r.rows)
+
+
+def read_state(spark: SparkSession, path: str, versions: list[int] | None = None) -> DataFrame:
+    """The latest change of every id in the given folders, by default those of the newest table."""
+    if versions is None:
+        versions = [v for v, _ in current_versions(spark, path)]
+    if not versions:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(*paths)
+    return cdc.latest_per_key(spark.read.schema(STATE_SCHEMA).parquet(*[f"{path}/data/version={v}" for v in versions]))
 
 
 def read_mirror(spark: SparkSession, path: str) -> DataFrame:
@@ -72,45 +52,43 @@ def read_mirror(spark: SparkSession, path: str) -> DataFrame:
     return cdc.present_rows(read_state(spark, path))
 
 
-def merge_changes(changes: DataFrame, path: str, batch_id: int,
-                  n_buckets: int = DEFAULT_BUCKETS,
-                  messages_path: str | None = None) -> None:
-    """Merge one batch of unwrapped changes into the versioned mirror.
+def merge_changes(changes: DataFrame, path: str, batch_id: int, messages_path: str | None = None) -> None:
+    """Add one batch of unwrapped changes to the mirror.
 
     With ``messages_path`` the upsert messages of the ids whose latest change
     moved forward are written there as batch ``batch_id``.
     """
     spark = changes.sparkSession
-    batch = changes.where(F.col("id").isNotNull()).withColumn("bucket", _bucket(n_buckets)).persist()
+    latest = cdc.latest_per_key(changes).persist()
     try:
-        touched = sorted(r.bucket for r in batch.select("bucket").distinct().collect())
-        entries = manifest_entries(spark, path, before=batch_id)
-        previous = read_state(spark, path, buckets=touched, entries=entries)
-        incoming = batch.select(*[c.split()[0] for c in STATE_SCHEMA.split(", ")])
-        merged = cdc.latest_per_key(previous.unionByName(incoming)).withColumn("bucket", _bucket(n_buckets))
-        (merged.write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{path}/data/version={batch_id}"))
+        versions = current_versions(spark, path, before=batch_id)
         if messages_path is not None:
-            pos = ["id", "source_file", "source_pos", "source_row", "op"]
-            moved = merged.join(previous.select(*pos), on=pos, how="left_anti")
-            write_batch(cdc.upsert_messages(moved), messages_path, batch_id)
-        entries.update({b: batch_id for b in touched})
-        manifest = spark.createDataFrame(sorted(entries.items()), "bucket int, version long")
-        write_batch(manifest.coalesce(1), f"{path}/manifest", batch_id)
+            touched = read_state(spark, path, [v for v, _ in versions]).join(latest.select("id"), "id", "left_semi")
+            now = cdc.latest_per_key(touched.unionByName(latest))
+            position = ["id", *cdc.POSITION, "op"]
+            write_batch(cdc.upsert_messages(now.join(touched.select(*position), position, "left_anti")), messages_path, batch_id)
+        rows, taken = latest.count(), []
+        while versions and versions[-1][1] <= 2 * rows:
+            version, more = versions.pop()
+            taken.append(version)
+            rows += more
+        whole = cdc.latest_per_key(read_state(spark, path, taken).unionByName(latest)) if taken else latest
+        whole.write.mode("overwrite").parquet(f"{path}/data/version={batch_id}")
+        listed = [(v, n, batch_id) for v, n in [*versions, (batch_id, rows)]]
+        write_batch(spark.createDataFrame(listed, "version long, rows long, upto long").coalesce(1), f"{path}/manifest", batch_id % 2)
     finally:
-        batch.unpersist()
+        latest.unpersist()
 
 
 def mirror_stream(envelopes: DataFrame, path: str, checkpoint: str,
-                  trigger: str | None = "60 seconds", n_buckets: int = DEFAULT_BUCKETS,
+                  trigger: str | None = "60 seconds",
                   messages_path: str | None = None) -> StreamingQuery:
     """Keep a mirrored table current from a stream of change envelopes,
     starting from whatever the stream delivers first (read it from the
     earliest offset to rebuild from scratch)."""
     changes = cdc.unwrap(envelopes)
     writer = (changes.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: merge_changes(df, path, batch_id, n_buckets,
-                                                               messages_path)))
+              .foreachBatch(lambda df, batch_id: merge_changes(df, path, batch_id, messages_path)))
     return with_trigger(writer, trigger).start()
 
 
