@@ -46,7 +46,7 @@ def test_rows_sharing_an_id_and_no_rows(spark):
 
 
 def test_rows_that_share_an_id_keep_their_own_text(spark):
-    shared, own = "a passage that stands twice " * 6, "and words that stand nowhere else, " * 5
+    shared, own = "a passage that stands twice " * 6, " ".join(str(i * i) for i in range(100, 140))
     rows = [(1, shared), (3, shared), (3, own), (None, own[::-1]), (None, "x" + shared[1:])]
     got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     kept = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in got)
