@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import reports
-from tidewater.plans.stream_jobs import SENSOR_INGEST_SQL
+from tidewater.plans import stream_jobs
 from tidewater.sources.tables import read_table
 from tidewater.streaming.delivery import parse_lines
 
@@ -19,7 +19,7 @@ FROM held GROUP BY 1, 2
 
 DELIVERY_AUDIT_SQL = f"""
 WITH t AS (SELECT id, ts, vc, count(*) FILTER (side = 's') AS s, count(*) FILTER (side = 'r') AS r
-           FROM (SELECT id, ts, vc, 's' AS side FROM ({SENSOR_INGEST_SQL}) UNION ALL SELECT id, ts, vc, 'r' FROM readings) GROUP BY 1, 2, 3)
+           FROM (SELECT id, ts, vc, 's' AS side FROM ({stream_jobs.SENSOR_INGEST_SQL}) UNION ALL SELECT id, ts, vc, 'r' FROM readings) GROUP BY 1, 2, 3)
 SELECT id, CAST(sum(s) AS BIGINT) AS sent, CAST(sum(r) AS BIGINT) AS received, CAST(sum(least(s, r)) AS BIGINT) AS matched,
        CAST(sum(s) - sum(least(s, r)) AS BIGINT) AS lost, CAST(sum(r) - sum(least(s, r)) AS BIGINT) AS extra
 FROM t GROUP BY id
