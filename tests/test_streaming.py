@@ -304,6 +304,66 @@ def test_numbered_per_arrival(spark, work):
     assert values == list(range(1, read_table(spark, data_root(SMALL), "readings").count() + 1))
 
 
+def test_numbered_rows_keep_their_pace(spark, work):
+    import time
+    rows = spark.range(30).withColumnRenamed("id", "seq").toPandas()
+    write_chunks(rows, f"{work}/in", 3)
+    arrivals = spark.readStream.schema("seq long").option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+    began, handed = time.monotonic(), []
+
+    def sink(some, batch_id):
+        write_batch(some, f"{work}/out", batch_id)
+        handed.append(time.monotonic() - began)
+
+    finish(sequence.numbered_per_arrival(arrivals, sink, f"{work}/state", f"{work}/ckpt", rows_per_second=5))
+    assert time.monotonic() - began >= 30 / 5 and handed[2] - handed[0] >= 3
+    assert {r.value for r in read_batches(spark, f"{work}/out").collect()} == {f"Number:{i}" for i in range(30)}
+    assert {f for f in os.listdir(f"{work}/state")} == {"0", "1"}
+
+
+def test_live_sessions_equal_batch(spark, work):
+    from tidewater.operators.windows import sessions
+    # Made-up readings: b's sessions are joined by a late one, a's last two are exactly one gap apart.
+    first = [("a", 0), ("a", 5), ("b", 0), ("b", 15), (None, 3), ("c", None)]
+    late = [("b", 8), ("a", 100), ("a", 110), ("b", 121), ("a", 4)]
+    for i, rows in enumerate((first, late, [("end", 100_000)])):
+        write_chunks(spark.createDataFrame(rows, "id string, ts long").toPandas(), f"{work}/in/{i}", 1,
+                     arrow_schema(spark.createDataFrame(rows, "id string, ts long").schema), first=i)
+    stream = (spark.readStream.schema("id string, ts long").option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(f"{work}/in"))
+    query = finish(aggregates.record_appends(aggregates.session_counts(stream), f"{work}/out", f"{work}/ckpt"))
+    got = normalize(spark.read.parquet(f"{work}/out").collect())
+    want = normalize(sessions(spark.createDataFrame(first + late, "id string, ts long")).collect())
+    assert len(want) == 4 and got == want
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1  # only the session that is still open
+
+
+def test_repeated_messages_are_read_once(spark, work):
+    lines = read_table(spark, data_root(SMALL), "sensor_lines").orderBy("record_time").toPandas()
+    half = len(lines) // 2
+    schema = arrow_schema(SCHEMAS["sensor_lines"])
+    for i, part in enumerate((lines[:half], lines[half - 50:], lines[-50:])):  # a sender that begins again twice
+        write_chunks(part, f"{work}/in/{i}", 1, schema, first=i)
+    topic = (spark.readStream.schema(SCHEMAS["sensor_lines"]).option("maxFilesPerTrigger", 1)
+             .option("recursiveFileLookup", "true").parquet(f"{work}/in"))
+    once = delivery.read_once(topic, "1 hour", ("partition_id", "record_offset"))
+    query = finish(aggregates.record_appends(once, f"{work}/out", f"{work}/ckpt"))
+    got = spark.read.parquet(f"{work}/out")
+    assert normalize(got.collect()) == normalize(read_table(spark, data_root(SMALL), "sensor_lines").collect())
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < len(lines)
+
+
+def test_silent_sensors_are_forgotten(spark, work):
+    schema = "seq long, id string, ts long, vc int, arrival_time timestamp"
+    for i in range(4):  # every batch has sensors of its own, a minute after the one before
+        rows = spark.range(20).selectExpr(f"id + {20 * i} AS seq", f"concat('s', {i}, '-', id) AS id", "0L AS ts", "50 AS vc",
+                                          f"timestamp_seconds({60 * i} + id / 10) AS arrival_time")
+        write_chunks(rows.toPandas(), f"{work}/in/{i}", 1, arrow_schema(spark.createDataFrame([], schema).schema), first=i)
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{work}/in"))
+    record(stream, scans.jump_scan(ttl_seconds=10.0), work)
+    assert {r.id.split("-")[0] for r in spark.read.parquet(f"{work}/state/1").collect()} == {"s3"}
+
+
 def test_shard_counts_restart(spark, work):
     root, paths = chunked_table(spark, work, "readings", 4, ["seq"])
     later = hide(paths[2:])

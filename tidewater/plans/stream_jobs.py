@@ -194,6 +194,25 @@ def sequence_file_sink(spark: SparkSession, root: str, prefix: str = "readings",
     return read_part_files(spark, f"{work}/files")
 
 
+def sequence_source_stream(spark: SparkSession, root: str, start: int = 0, rows_per_second: float | None = None,
+                           trigger: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Numbered rows released one by one as readings arrive, at most ``rows_per_second``."""
+    from tidewater.streaming.sequence import numbered_per_arrival
+    work = run_dir(spark, "sequence_source_stream")
+    arrivals = stream_table(spark, root, "readings", max_files_per_trigger).select("seq")
+    finish(numbered_per_arrival(arrivals, lambda rows, batch_id: write_batch(rows, f"{work}/out", batch_id), f"{work}/state",
+                                f"{work}/checkpoint", start, trigger, rows_per_second=rows_per_second))
+    return read_batches(spark, f"{work}/out", "value string, batch_id long").select("value")
+
+
+def session_window_stream(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
+    """Sessions of every sensor, appended once no reading can change them any more."""
+    work = run_dir(spark, "session_window_stream")
+    found = aggregates.session_counts(stream_table(spark, root, "readings"))
+    finish(aggregates.record_appends(found, f"{work}/out", f"{work}/checkpoint", trigger))
+    return spark.read.schema("id string, session_start timestamp, session_end timestamp, cnt long").parquet(f"{work}/out")
+
+
 def sequence_kafka_sink(spark: SparkSession, root: str, trigger: str | None = None) -> DataFrame:
     """Numbered rows released by arriving readings, delivered as keyless
     topic messages (stored as files here); returns the distinct values."""

@@ -1,7 +1,7 @@
 """Text part files with a chosen name prefix and suffix in hourly folders.
 
 A batch is written by Spark's text writer into a hidden staging folder,
-then each part file is renamed into ``<path>/<yyyy-MM-dd--HH>/`` as
+then the part files, many at a time, are renamed into ``<path>/<yyyy-MM-dd--HH>/`` as
 ``<prefix>-<batch>-<n><suffix>``.  Renames are atomic per file and readers
 skip the staging folder, so no in-progress file is ever visible.  A replayed
 batch first removes the files it wrote before, wherever they landed.
@@ -10,12 +10,15 @@ batch first removes the files it wrote before, wherever they landed.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.streaming.runner import with_trigger
 
+RENAMES_AT_ONCE = 32
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -43,12 +46,15 @@ def write_part_files(df: DataFrame, path: str, batch_id: int, prefix: str = "par
     fs.mkdirs(target_dir)
     parts = sorted(s.getPath().toString() for s in fs.listStatus(Path(staging))
                    if s.getPath().getName().startswith("part-"))
-    published = []
-    for n, part in enumerate(parts):
+
+    def publish(n: int) -> str:
         target = Path(target_dir, f"{prefix}-{batch_id}-{n}{suffix}")
-        if not fs.rename(Path(part), target):
-            raise IOError(f"could not publish {part} as {target}")
-        published.append(target.toString())
+        if not fs.rename(Path(parts[n]), target):
+            raise IOError(f"could not publish {parts[n]} as {target}")
+        return target.toString()
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        published = list(pool.map(publish, range(len(parts))))
     fs.delete(Path(staging), True)  # the staging folder this call created
     return published
 

@@ -37,6 +37,17 @@ def windowed_counts(readings: DataFrame, size: str = "10 seconds", delay: str =
                          F.col("w.end").alias("window_end"), "cnt")
 
 
+def session_counts(readings: DataFrame, gap: int = 10, delay: str = "1 hour", key: str = "id", ts: str = "ts") -> DataFrame:
+    """Sessions of :func:`tidewater.operators.windows.sessions` on a live stream.  A late reading can
+    still join two sessions until the watermark, ``delay`` behind the largest event
+    time seen, has passed their end; then the session is appended and its state released."""
+    timed = (readings.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+             .withColumn("event_time", F.timestamp_seconds(F.col(ts))).withWatermark("event_time", delay))
+    found = (timed.groupBy(key, F.session_window("event_time", f"{gap} seconds").alias("s"))
+             .agg(F.count(F.lit(1)).alias("cnt")))
+    return found.select(key, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "cnt")
+
+
 def record_updates(updates: DataFrame, path: str, checkpoint: str,
                    trigger: str | None = None, name: str | None = None) -> StreamingQuery:
     """Run an update-mode aggregation, recording every micro-batch's changed

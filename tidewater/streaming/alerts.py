@@ -2,24 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.joins import threshold_alert
-from tidewater.streaming.runner import BATCH_ID, read_saved, with_trigger, write_batch
-
-_STATE_SCHEMA = "seq long, threshold int, batch_id long"
-
-
-def _carried(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame:
-    """The thresholds that the latest batch before ``batch_id`` left for later readings."""
-    saved = read_saved(spark, state_path, _STATE_SCHEMA)
-    if saved is None:  # no batch has written state yet
-        return spark.createDataFrame([], "seq long, threshold int")
-    saved = saved.where(F.col(BATCH_ID) < batch_id)
-    newest = saved.agg(F.max(BATCH_ID)).first()[0]
-    return saved.where(F.col(BATCH_ID) == F.lit(newest)).select("seq", "threshold")
+from tidewater.streaming.runner import read_carried, save_carried, with_trigger, write_batch
 
 
 def threshold_alerts_stream(readings: DataFrame, thresholds: DataFrame, out_path: str,
@@ -30,7 +18,7 @@ def threshold_alerts_stream(readings: DataFrame, thresholds: DataFrame, out_path
 
     Each micro-batch applies the thresholds carried from earlier batches plus
     any that arrived in this batch (in ``order``), writes its alerts, then
-    saves under its batch id what later readings can still need: the last
+    hands on what later readings can still need: the last
     threshold at or below the highest reading seen, and every one above it.  So a
     threshold may arrive any time ahead of its readings.  A replayed batch
     reads the same carried rows and overwrites its own output.
@@ -40,16 +28,15 @@ def threshold_alerts_stream(readings: DataFrame, thresholds: DataFrame, out_path
                                              F.lit(None).cast("int").alias("vc"), "threshold")))
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        carried = read_carried(batch.sparkSession, state_path, "seq long, threshold int", batch_id)
         known = (batch.where(F.col("threshold").isNotNull()).select(order, "threshold")
-                 .unionByName(_carried(spark, state_path, batch_id).withColumnRenamed("seq", order)))
+                 .unionByName(carried.withColumnRenamed("seq", order)))
         arrived = batch.where(F.col("threshold").isNull())
         write_batch(threshold_alert(arrived, known, order), out_path, batch_id)
         highest = arrived.agg(F.max(order)).first()[0]
         current = known.where(F.col(order) <= F.lit(highest)).agg(F.max(order)).first()[0]
         in_force = known if current is None else known.where(F.col(order) >= current)
-        in_force = in_force.withColumnRenamed(order, "seq")
-        write_batch(in_force, state_path, batch_id)
+        save_carried(in_force.withColumnRenamed(order, "seq"), state_path, batch_id)
 
     writer = (merged.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(run_batch))

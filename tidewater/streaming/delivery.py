@@ -88,6 +88,14 @@ def deliver_exactly_once(messages: DataFrame, dest: str, checkpoint: str,
     return with_trigger(writer, trigger).start()
 
 
+def read_once(messages: DataFrame, delay: str = "1 hour", ids: tuple[str, ...] = ("record_id",), time: str = "record_time") -> DataFrame:
+    """Messages of a topic that may hold some of them again, as after a sender's crash: each
+    ``ids`` passes once.  An id is remembered until the watermark, ``delay`` behind
+    the newest ``time``, has passed it by ``delay``, so the memory stays bounded; repeats must come within that time.
+    Messages without a ``time`` pass as they are not late, and a null id counts as one id."""
+    return messages.withWatermark(time, delay).dropDuplicatesWithinWatermark(list(ids))
+
+
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str],
                 batch_rows: int = 100, retries: int = 3, backoff_seconds: float = 1.0) -> None:
     """Insert ``df`` into ``table``, ``batch_rows`` rows per statement batch,

@@ -1,8 +1,8 @@
 """Late-data window results on a live stream.
 
 Each micro-batch classes its readings against the shared watermark, where
-``hi`` starts from the largest event time of earlier batches (saved per batch
-id).  Per window that is not yet finally closed the job keeps the on-time
+``hi`` starts from the largest event time of earlier batches (handed on from
+batch to batch).  Per window that is not yet finally closed the job keeps the on-time
 total and the number of late-allowed readings seen.  A batch emits:
 
 * version 0 with the window's on-time count so far, for every window that
@@ -24,25 +24,13 @@ from tidewater.functions.time import as_timestamp, shifted
 from tidewater.operators import lateness as L
 from tidewater.operators.scan import running_aggregates
 from tidewater.streaming.runner import (
-    BATCH_ID, latest_rows, read_batches, read_saved, with_trigger, write_batch,
+    latest_rows, read_batches, read_carried, save_carried, with_trigger, write_batch,
 )
 
 START_SECOND = "start_second"  # tells windows apart, also those beyond the timestamp range
-_HI_SCHEMA = "hi long, batch_id long"
-_WINDOW_SCHEMA = "id string, window_start long, on_total long, late_seen long, batch_id long"
 _FIRST = -(2 ** 63)
 
 
-def _saved(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame | None:
-    saved = read_saved(spark, path, schema)
-    if saved is None:  # nothing saved yet
-        return None
-    newest = saved.where(F.col(BATCH_ID) < batch_id).agg(F.max(BATCH_ID).alias("b")).first().b
-    if newest is None:
-        return None
-    return saved.where(F.col(BATCH_ID) == newest).drop(BATCH_ID)
-
-
 def late_report_stream(readings: DataFrame, out_path: str, too_late_path: str, state_path: str,
                        checkpoint: str, size: int = 10, delay: int = 3, lateness: int = 2,
                        order: list[str] | None = None, key: str = "id",
@@ -56,19 +44,17 @@ def late_report_stream(readings: DataFrame, out_path: str, too_late_path: str, s
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev_hi = _saved(spark, f"{state_path}/hi", _HI_SCHEMA, batch_id)
-        prev_windows = _saved(spark, f"{state_path}/windows", _WINDOW_SCHEMA, batch_id)
+        prev_hi = read_carried(spark, f"{state_path}/hi", "hi long", batch_id)
+        base = read_carried(spark, f"{state_path}/windows", f"`{key}` string, window_start long, on_total long, late_seen long", batch_id)
         rows = batch.where(F.col(key).isNotNull() & F.col("ts").isNotNull()).select(
             *order, key, "ts", "vc")
-        if prev_hi is not None:
-            # A row ahead of the batch carrying the earlier high-water mark.
-            carrier = prev_hi.select(*[F.lit(_FIRST).cast("bigint").alias(order[0])],
-                                     *[F.lit(None).cast(rows.schema[c].dataType).alias(c)
-                                       for c in order[1:]],
-                                     F.lit("\u0000carry").alias(key), F.col("hi").alias("ts"),
-                                     F.lit(None).cast("int").alias("vc"))
-            rows = rows.unionByName(carrier)
-        classes = L.late_classes(rows, size, delay, lateness, key=key, order=order)
+        # A row ahead of the batch carrying the earlier high-water mark.
+        carrier = prev_hi.select(*[F.lit(_FIRST).cast("bigint").alias(order[0])],
+                                 *[F.lit(None).cast(rows.schema[c].dataType).alias(c)
+                                   for c in order[1:]],
+                                 F.lit("\u0000carry").alias(key), F.col("hi").alias("ts"),
+                                 F.lit(None).cast("int").alias("vc"))
+        classes = L.late_classes(rows.unionByName(carrier), size, delay, lateness, key=key, order=order)
         classes = classes.where(F.col(order[0]) != F.lit(_FIRST)).persist()
         try:
             on = (F.col("class") == L.ON_TIME).cast("long")
@@ -76,8 +62,6 @@ def late_report_stream(readings: DataFrame, out_path: str, too_late_path: str, s
             deltas = (classes.where(F.col("class") != L.TOO_LATE)
                       .groupBy(key, "window_start")
                       .agg(F.sum(on).alias("_on"), F.sum(late).alias("_late")))
-            base = prev_windows if prev_windows is not None else spark.createDataFrame(
-                [], "id string, window_start long, on_total long, late_seen long").withColumnRenamed("id", key)
             merged = (base.join(deltas, on=[key, "window_start"], how="full")
                       .select(key, "window_start",
                               (F.coalesce("on_total", F.lit(0)) + F.coalesce("_on", F.lit(0))).alias("on_total"),
@@ -103,15 +87,12 @@ def late_report_stream(readings: DataFrame, out_path: str, too_late_path: str, s
             write_batch(results, out_path, batch_id)
             write_batch(classes.where(F.col("class") == L.TOO_LATE).select(*order, key, "ts", "vc"),
                         too_late_path, batch_id)
-            hi_now = classes.select(F.col("ts").alias("b"))
-            if prev_hi is not None:
-                hi_now = hi_now.unionByName(prev_hi.select(F.col("hi").alias("b")))
-            hi_value = hi_now.agg(F.max("b").alias("b")).first().b
-            write_batch(spark.createDataFrame([(hi_value,)], "hi long"), f"{state_path}/hi", batch_id)
+            hi_value = classes.select("ts").union(prev_hi).agg(F.max("ts")).first()[0]
+            save_carried(spark.createDataFrame([(hi_value,)], "hi long"), f"{state_path}/hi", batch_id)
             still_open = merged.where(F.lit(hi_value).isNull() |
                                       (shifted(F.lit(hi_value).cast("bigint"), -delay) < shifted(F.col("window_start"), size + lateness)))
-            write_batch(still_open.select(key, "window_start", "on_total", "late_seen"),
-                        f"{state_path}/windows", batch_id)
+            save_carried(still_open.select(key, "window_start", "on_total", "late_seen"),
+                         f"{state_path}/windows", batch_id)
         finally:
             classes.unpersist()
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 BATCH_ID = "batch_id"
 
@@ -59,6 +60,19 @@ def latest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return batches.groupBy(*keys).agg(last.alias("_l")).select(*keys, "_l.*")
 
 
+def read_carried(spark: SparkSession, path: str, schema: str | StructType, batch_id: int) -> DataFrame:
+    """What the batch before ``batch_id`` handed on with :func:`save_carried`; no rows for the first batch."""
+    if not batch_id:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/{(batch_id - 1) % 2}")
+
+
+def save_carried(df: DataFrame, path: str, batch_id: int) -> None:
+    """Hand ``df`` on to the next batch.  Two folders take turns: a batch reads one
+    and replaces the other, so it can be repeated after a crash, and nothing piles up."""
+    df.write.mode("overwrite").parquet(f"{path}/{batch_id % 2}")
+
+
 def read_saved(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """Parquet saved under ``path`` by earlier batches, or None when nothing
     has been saved there yet."""

@@ -4,9 +4,7 @@ Every micro-batch runs through the same bucketed scan as a whole table
 (:mod:`tidewater.operators.scan`), so a key with a large share of the rows is
 spread over many tasks.  What came before is one saved row for each key: its
 running values, put in front of the key's new rows as if they were a first
-row.  The saved rows lie in two folders that take turns.  A batch reads the one that the
-batch before it wrote and replaces the other, so it can be repeated after a crash,
-and nothing piles up.  Batches must bring each key's rows in order, as a keyed topic
+row.  Batches must bring each key's rows in order, as a keyed topic
 partition does.
 """
 
@@ -23,7 +21,7 @@ from tidewater.operators.running import valid_readings
 from tidewater.operators.scan import (
     DEFAULT_ROWS_PER_BUCKET, ScanBounds, int_div, running_aggregates, running_top_values, scan_bounds, with_previous,
 )
-from tidewater.streaming.runner import with_trigger, write_batch
+from tidewater.streaming.runner import read_carried, save_carried, with_trigger, write_batch
 
 
 @dataclass(frozen=True)
@@ -35,6 +33,7 @@ class RowScan:
     largest, and ``previous``, which shows a row the value of the one before it.
     ``then`` holds more of the first sort, whose values may use the running ``values``.
     ``report`` turns rows with all of these into results.
+    ``expires`` names a time (of a saved row and of a new one alike) and how long after it a saved row still counts.
     """
     values: dict[str, tuple[str, Column]]
     report: Callable[[DataFrame], DataFrame]
@@ -43,6 +42,7 @@ class RowScan:
     order: tuple[str, ...] = ("seq",)
     rows: Callable[[DataFrame], DataFrame] = valid_readings
     k: int = 3
+    expires: tuple[str, int] | None = None
 
     def own_values(self, batch: DataFrame) -> DataFrame:
         """The rows of a batch, each with its own value in ``_name``."""
@@ -82,9 +82,10 @@ def record_scan(stream: DataFrame, scan: RowScan, path: str, state: str, checkpo
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         rows, keys, untouched = scan.own_values(batch), list(scan.keys), None
         bounds = scan_bounds(rows, scan.order[0], rows_per_bucket)
+        newest = rows.agg(F.max(scan.expires[0])).first()[0] if scan.expires else None
         if batch_id:
             schema = scan.last_values(scan.scan(rows, ScanBounds(None, None, 0))).schema
-            saved = batch.sparkSession.read.schema(schema).parquet(f"{state}/{(batch_id - 1) % 2}")
+            saved = read_carried(batch.sparkSession, state, schema, batch_id)
             touched = rows.select(*keys).distinct()
             untouched = saved.join(touched, keys, "left_anti")
             before = saved.join(touched, keys, "left_semi").withColumn("_old", F.lit(True))
@@ -94,7 +95,9 @@ def record_scan(stream: DataFrame, scan: RowScan, path: str, state: str, checkpo
             write_batch(scan.report(scanned.where("NOT _old")), path, batch_id)
             after = scan.last_values(scanned)
             after = after.unionByName(untouched) if untouched is not None else after
-            after.write.mode("overwrite").parquet(f"{state}/{batch_id % 2}")
+            if newest is not None:  # later rows are no earlier than this, so what is too old for it can go
+                after = after.where(F.col(scan.expires[0]) > newest - scan.expires[1])
+            save_carried(after, state, batch_id)
         finally:
             scanned.unpersist()
 
@@ -137,7 +140,8 @@ def running_scan(kind: str, k: int = 3) -> RowScan:
 
 def jump_scan(limit: int = 10, ttl_seconds: float | None = None, time_col: str = "arrival_time") -> RowScan:
     """Readings that differ from their sensor's previous one by more than ``limit``.  With ``ttl_seconds``
-    the previous level counts only if it arrived less than that before, and is 0 otherwise."""
+    the previous level counts only if it arrived less than that before, and is 0 otherwise; sensors
+    silent for that long are forgotten.  Arrival times must not fall from one batch to the next then."""
     arrived = F.unix_micros(time_col) if ttl_seconds is not None else F.lit(0).cast("bigint")
 
     def report(rows: DataFrame) -> DataFrame:
@@ -146,7 +150,8 @@ def jump_scan(limit: int = 10, ttl_seconds: float | None = None, time_col: str =
         jump = F.abs(F.col("vc").cast("bigint") - F.col("prev_vc").cast("bigint")) > limit
         return rows.withColumn("prev_vc", F.coalesce(before, F.lit(0)).cast("int")).where(jump).select("seq", "id", "vc", "prev_vc")
 
-    return RowScan({"last": ("previous", F.struct("vc", arrived.alias("t")))}, report)
+    return RowScan({"last": ("previous", F.struct("vc", arrived.alias("t")))}, report,
+                   expires=None if ttl_seconds is None else ("_last.t", int(ttl_seconds * 1_000_000)))
 
 
 def word_scan() -> RowScan:
