@@ -3,8 +3,8 @@
 Distinct vectors are dealt out to shards of bounded size.  Each shard gets a
 hierarchical navigable small-world graph, saved as flat arrays: vectors in
 order of their level, so that each level is a prefix, and per level one row of
-neighbour numbers for each vector.  Queries walk every shard's graph in
-blocks, and the shards' best are merged.
+neighbour numbers for each vector.  Queries go to the tasks that hold shards, walk every
+shard's graph, and the shards' best are merged, first within a task.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from tidewater.llm.store import stored
 
 SHARD_ROWS = 8192
 QUERY_BLOCK = 512
+QUERY_BYTES = 32 << 20  # queries sent to all tasks at once
 DEGREE = 32  # neighbours of a vector
 WIDTH = 64  # candidates kept while building
 SEARCH_WIDTH = 160  # and while searching
@@ -133,13 +134,59 @@ def descend(vectors: np.ndarray, levels: list[np.ndarray], queries: np.ndarray)
     return entry
 
 
+def _best(query, ids, score, k):
+    """The ``k`` best different results of each query, ties to the smaller id."""
+    order = np.lexsort((ids, -score, query))
+    query, ids, score = query[order], ids[order], score[order]
+    new = np.append(True, (query[1:] != query[:-1]) | (ids[1:] != ids[:-1]) | (score[1:] != score[:-1]))[:len(query)]
+    query, ids, score = query[new], ids[new], score[new]
+    rank = np.arange(len(query)) - np.searchsorted(query, query)
+    return query[rank < k], ids[rank < k], score[rank < k]
+
+
+def _search(graphs: DataFrame, asked, k: int) -> DataFrame:
+    """Best ``k`` of each task's shards for each query of the broadcast ``asked``.  A task
+    loads a shard once, and merges the results of its shards before it hands them on."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, queries = asked.value
+        best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        for batch in batches:
+            for i in range(batch.num_rows):
+                get = lambda c: batch.column(c)[i]
+                raw = np.frombuffer(get("vectors").as_buffer(), np.float64).reshape(-1, queries.shape[1])
+                norm = (raw ** 2).sum(1)
+                long = np.concatenate([raw, np.sqrt(np.maximum(norm.max() - norm, 0))[:, None]], 1).astype(np.float32)
+                levels = [np.frombuffer(x.as_buffer(), np.int32).reshape(-1, DEGREE) for x in get("levels")]
+                ids = get("ids").values  # for each vector, the rows that have it
+                first, every = ids.offsets.to_numpy() - ids.offsets[0].as_py(), ids.flatten().to_numpy()
+                fresh = [best]
+                for q in range(0, len(names), QUERY_BLOCK):
+                    at = queries[q:q + QUERY_BLOCK]
+                    ask = np.concatenate([at, np.zeros((len(at), 1))], 1).astype(np.float32)
+                    found, _ = _walk(long, levels[-1], ask, descend(long, levels[:-1], ask), SEARCH_WIDTH)
+                    query, near = np.nonzero(found >= 0)
+                    node = found[query, near]
+                    score = np.einsum("bd,bd->b", at[query], raw[node])
+                    count = first[node + 1] - first[node]
+                    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first[node], count)
+                    query, score, row = np.repeat(query + q, count), np.repeat(score, count), every[place]
+                    other = row != names[query]
+                    fresh.append(_best(query[other], row[other], score[other], k))
+                best = _best(*(np.concatenate(x) for x in zip(*fresh)), k)
+        yield pa.RecordBatch.from_arrays([pa.array(names[best[0]]), pa.array(best[1]), pa.array(best[2])], ["query_id", "id", "score"])
+
+    return graphs.mapInArrow(work, "query_id long, id long, score double")
+
+
 def nearest_neighbours(table: DataFrame, queries: DataFrame, vector: str = "embedding", row_id: str = "vec_id", k: int = 20) -> DataFrame:
     """For each row of ``queries`` the ``k`` rows of ``table`` with the largest inner
     product, itself left out: ``query_id``, ``rank`` from 1, the id, and ``score``
     in double precision.  Ties go to the smaller id.
 
     Null, zero and non-finite vectors take no part, and vectors are compared only with those
-    of their length.  Equal vectors are indexed once, so any number of them can be found.
+    of their length.  Equal vectors are indexed once, so any number of them can be found.  Queries that
+    repeat an id are asked once.
     """
     values = F.col(f"`{vector}`").cast("array<double>")
     usable = lambda df: (df.select(F.col(f"`{row_id}`").alias("_id"), values.alias("v")).where("_id IS NOT NULL AND size(v) > 0")
@@ -164,33 +211,17 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, vector: str = "embe
                          "ids": pa.array([table.column("ids").take(pa.array(order)).to_pylist()], pa.list_(pa.list_(pa.int64()))),
                          "levels": pa.array([[x.astype(np.int32).tobytes() for x in levels]], pa.list_(pa.binary()))})
 
-    graphs = stored(points.groupBy("dim", "shard").applyInArrow(index, layout), "graphs")
-    asked = stored(usable(queries), "vectors")
-    blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    asked = (asked.withColumn("dim", F.size("v")).groupBy("dim", F.pmod(F.xxhash64("_id"), F.lit(blocks)).alias("block"))
-             .agg(F.collect_list("_id").alias("asked"), F.collect_list("v").alias("at"))
-             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>"))))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                get = lambda c: batch.column(c)[i]
-                dim = get("dim").as_py()
-                raw = np.frombuffer(get("vectors").as_py(), np.float64).reshape(-1, dim)
-                norm = (raw ** 2).sum(1)
-                long = np.concatenate([raw, np.sqrt(np.maximum(norm.max() - norm, 0))[:, None]], 1).astype(np.float32)
-                levels = [np.frombuffer(x, np.int32).reshape(-1, DEGREE) for x in get("levels").as_py()]
-                ids, names, at = get("ids").as_py(), get("asked").as_py(), np.array(get("at").as_py())
-                ask = np.concatenate([at, np.zeros((len(at), 1))], 1).astype(np.float32)
-                found, _ = _walk(long, levels[-1], ask, descend(long, levels[:-1], ask), SEARCH_WIDTH)
-                score = np.where(found >= 0, np.einsum("bd,bkd->bk", at, raw[np.maximum(found, 0)]), -np.inf)
-                rows = []
-                for q, some, s in zip(names, found, score):
-                    best = sorted((-x, v) for x, f in zip(s.tolist(), some.tolist()) if f >= 0 for v in ids[f] if v != q)[:k]
-                    rows += [(q, v, -x) for x, v in best]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[], [], []], (pa.int64(), pa.int64(), pa.float64()))],
-                                                 ["query_id", row_id, "score"])
-
-    found = asked.join(graphs, ["dim", "shard"]).repartition(blocks * shards, "block", "shard").mapInArrow(search, f"query_id long, `{row_id}` long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), row_id))
-    return found.distinct().withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", row_id, "score")
+    # A fixed number of partitions, which is not merged: one shard is the most that a task has to build at a time.
+    graphs = stored(points.repartition(shards, "dim", "shard").groupBy("dim", "shard").applyInArrow(index, layout), "graphs")
+    asked = stored(usable(queries).groupBy("_id").agg(F.min("v").alias("v")), "vectors")
+    found = table.sparkSession.createDataFrame([], "query_id long, id long, score double")
+    for dim, n in asked.groupBy(F.size("v")).count().collect():
+        blocks = -(-n * dim * 8 // QUERY_BYTES)
+        for b in range(blocks):
+            block = asked.where((F.size("v") == dim) & (F.pmod(F.xxhash64("_id"), F.lit(blocks)) == b)).toArrow()
+            if block.num_rows:
+                at = block.column("v").combine_chunks().flatten().to_numpy().reshape(-1, dim)
+                sent = table.sparkSession.sparkContext.broadcast((block.column("_id").to_numpy(), at))
+                found = found.unionAll(stored(_search(graphs.where(F.col("dim") == dim), sent, k), "neighbours"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    return found.distinct().withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(row_id), "score")
