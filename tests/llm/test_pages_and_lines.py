@@ -109,6 +109,16 @@ def test_block_whose_lines_were_each_known_singly(spark):
     assert got == texts | {6: "six"}
 
 
+def test_blocks_name_their_partner_and_order(spark):
+    one, two, three = (f"Passage number {i}, long enough to stand alone here." for i in "123")
+    rows = [(1, f"{one}\na\n{two}"), (2, f"b\n{three}"), (3, f"{two}\nc\n{three}\n{one}"), (4, f"{one}\nd\n{two}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: [tuple(b) for b in r.blocks] for r in delete_shared_blocks(docs).collect()}
+    assert got[1] == got[2] == [] and got[4] == [(0, 0, 1, False), (2, 2, 1, False)]
+    assert [b[:3] for b in got[3]] == [(0, 0, 1), (2, 2, 2), (3, 3, 1)]
+    assert sorted(b[3] for b in got[3]) == [False, False, True]  # one of the two passages from document 1 has moved
+
+
 def test_passage_that_stands_twice_in_one_document(spark):
     twice = "A line of more than forty characters stands here twice."
     rows = [(1, f"a\n{twice}\nb\n{twice}\nc"), (2, f"d\n{twice}\ne"), (3, f"f\n{twice}\ng\n{twice}\nh")]

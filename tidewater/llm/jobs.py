@@ -110,4 +110,4 @@ def judge_pages(spark: SparkSession, root: str) -> DataFrame:
 def delete_shared_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the blocks of lines that an earlier one has."""
     found = lines.delete_shared_blocks(read_table(spark, root, "documents"))
-    return found.select("doc_id", "n_lines", "n_deleted", F.sha2("kept", 256).alias("kept_sha256"), F.length("kept").cast("long").alias("kept_chars"))
+    return found.select("doc_id", "n_lines", "n_deleted", F.sha2("kept", 256).alias("kept_sha256"), F.length("kept").cast("long").alias("kept_chars"), "blocks")

@@ -2,9 +2,10 @@
 
 Any such block is covered by short runs: from each line, the fewest lines
 that hold enough characters, counted forwards and backwards.  Each run leads to
-the earliest document that holds it, so a run in very many documents costs one
-row for each, and no two documents are compared.  ``align`` matches the lines
-of two given texts in order.
+the earliest document that holds it, its *partner*, so a run in very many documents costs one
+row for each.  The runs that a document shares with one partner are then aligned by patience
+diff.  Aligned runs are the blocks that stand in the same order in both; the others
+were moved or repeated, and are deleted as well.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.store import stored
 
 STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit numbers
+BLOCKS = "array<struct<from: int, to: int, partner: long, moved: boolean>>"
 
 
 def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -74,13 +76,35 @@ def _runs(lines: np.ndarray, sizes: np.ndarray, count: np.ndarray, least: int) -
     return row[first], first - begin[first], last - begin[first], name.view(np.int64)
 
 
+def _blocks(hits: list[dict]) -> list[dict]:
+    """The lines of one document that ``hits`` cover, as blocks that do not overlap."""
+    in_order = set()
+    for partner in {h["partner"] for h in hits}:
+        here = sorted((h for h in hits if h["partner"] == partner), key=lambda h: (h["from"], h["to"]))
+        there = sorted({(h["at"], h["to"] - h["from"], h["run"]) for h in here})
+        in_order |= {(here[j]["from"], here[j]["to"]) for _, j in align([run for *_, run in there], [h["run"] for h in here])}
+    blocks, upto = [], -1
+    for h in sorted(hits, key=lambda h: (h["from"], h["to"])):
+        begin, moved = max(h["from"], upto + 1), (h["from"], h["to"]) not in in_order
+        if begin > h["to"]:
+            continue
+        last = blocks[-1] if blocks else None
+        if last and (last["to"] + 1, last["partner"], last["moved"]) == (begin, h["partner"], moved):
+            last["to"] = h["to"]
+        else:
+            blocks.append({"from": begin, "to": h["to"], "partner": h["partner"], "moved": moved})
+        upto = h["to"]
+    return blocks
+
+
 def delete_shared_blocks(docs: DataFrame, text: str = "text", row_id: str = "doc_id", least_chars: int = 40) -> DataFrame:
     """Delete from each document the blocks of lines that it shares with an earlier one (smaller id).
 
     A block is a run of lines that stand together in both documents, wherever and however often, with at
     least ``least_chars`` characters.  Blocks are judged on the texts as
-    given.  Returns the id, ``n_lines``, ``n_deleted`` and ``kept`` (the
-    text that is left).  A null text has no lines; rows that share an id are not compared.
+    given.  Returns the id, ``n_lines``, ``n_deleted``, ``kept`` (the
+    text that is left) and ``blocks``: the first and last line of what was deleted (from 0), the earliest document
+    that has it (``partner``), and whether it stands elsewhere in the order there (``moved``).  A null text has no lines; rows that share an id are not compared.
     """
     whole = docs.select(F.col(f"`{row_id}`"), F.col(f"`{row_id}`").cast("long").alias("_id"), F.col(f"`{text}`").alias("_text"))
     whole = whole.withColumn("_version", F.xxhash64("_text"))  # rows that share an id can differ
@@ -98,25 +122,21 @@ def delete_shared_blocks(docs: DataFrame, text: str = "text", row_id: str = "doc
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = []
-            for spans in batch.column("spans").to_pylist():
-                blocks.append([])
-                for span in sorted(spans, key=lambda s: s["from"]):
-                    if blocks[-1] and span["from"] <= blocks[-1][-1]["to"] + 1:
-                        blocks[-1][-1]["to"] = max(blocks[-1][-1]["to"], span["to"])
-                    else:
-                        blocks[-1].append(span)
-            kind = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("_version"), pa.array(blocks, kind)], ["_id", "_version", "_gone"])
+            kind = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32()), ("partner", pa.int64()), ("moved", pa.bool_())]))
+            blocks = pa.array((_blocks(hits.as_py()) for hits in batch.column("hits")), kind)
+            yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("_version"), blocks], ["_id", "_version", "_gone"])
 
     runs = stored(lined.mapInArrow(cut, "_id long, _version long, run long, from int, to int"), "lines")
-    earliest = runs.groupBy("run").agg(F.min("_id").alias("first"), F.max("_id").alias("newest")).where("first < newest")
-    earliest = stored(earliest.drop("newest"), "lines")  # as a table of its own, so that the join can split a very common run
-    gone = (runs.join(earliest, "run").where("first < _id").groupBy("_id", "_version").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
-            .mapInArrow(merge, "_id long, _version long, _gone array<struct<from:int,to:int>>"))
+    place = F.struct(F.col("_id").alias("partner"), F.col("from").alias("at"))
+    earliest = runs.groupBy("run").agg(F.min(place).alias("first"), F.max("_id").alias("newest")).where("first.partner < newest")
+    earliest = stored(earliest.select("run", "first.*"), "lines")  # as a table of its own, so that the join can split a very common run
+    hit = F.struct("from", "to", "run", "partner", "at")
+    gone = (runs.join(earliest, "run").where("partner < _id").groupBy("_id", "_version").agg(F.collect_set(hit).alias("hits"))
+            .mapInArrow(merge, f"_id long, _version long, _gone {BLOCKS}"))
     kept = F.filter(lines, lambda x, i: ~F.exists("_gone", lambda b: i.between(b["from"], b["to"])))
     deleted = F.aggregate("_gone", F.lit(0), lambda n, b: n + b["to"] - b["from"] + 1)
     return whole.join(gone, ["_id", "_version"], "left").select(
         F.col(f"`{row_id}`"), F.when(F.col("_text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         F.when(F.col("_gone").isNull(), 0).otherwise(deleted).cast("long").alias("n_deleted"),
-        F.when(F.col("_gone").isNull(), F.coalesce("_text", F.lit(""))).otherwise(F.array_join(kept, "\n")).alias("kept"))
+        F.when(F.col("_gone").isNull(), F.coalesce("_text", F.lit(""))).otherwise(F.array_join(kept, "\n")).alias("kept"),
+        F.coalesce("_gone", F.array().cast(BLOCKS)).alias("blocks"))
