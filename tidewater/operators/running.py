@@ -57,7 +57,8 @@ def running_max_by(readings: DataFrame, key: str = "id", order: str = "seq",
     df = valid_readings(readings, key).select(order, key, "ts", "vc")
     best = F.struct(F.col("vc").alias("vc"), (-F.col(order)).alias("neg_seq"),
                     F.col(order).alias("seq"), F.col("ts").alias("ts"))
-    out = running_aggregates(df, [key], [order], [("best", "max", best)], rows_per_bucket, bounds=bounds)
+    out = running_aggregates(df, [key], [order], [("best", "max", best)], rows_per_bucket, bounds=bounds,
+                             one_exchange=True)
     return out.select(order, key, F.col("best.seq").alias("max_seq"),
                       F.col("best.ts").alias("ts"), F.col("best.vc").alias("vc"))
 

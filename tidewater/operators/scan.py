@@ -13,8 +13,10 @@ order column into contiguous ranges ("buckets") sized from the data:
 3. the carry is joined back on ``(key, bucket)`` and combined with the
    in-bucket result.
 
-Steps 1 and 3 share one hash exchange of the rows on ``(key, bucket)``; only
-the small summary moves a second time.  Bucket bounds are measured once when
+Steps 1 and 3 share one hash exchange of the rows on ``(key, bucket)`` and one
+sort; only the small summary moves a second time.  The exchange has a partition
+for every ``ROWS_PER_TASK`` rows, so what a task sorts in memory stays the same
+when the table grows.  Bucket bounds are measured once when
 the scan is built (count and range, plus approximate quantiles when more
 than one bucket is needed) and enter the plan as constants, so retried tasks
 recompute the same buckets.  Input that fits one bucket skips steps 2 and 3.
@@ -32,6 +34,8 @@ BUCKET = "_bucket"
 
 # Rows per bucket over all keys: the most rows one key can put in one task.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Rows over all keys and buckets that a task gets on average.
+ROWS_PER_TASK = 250_000
 
 
 def int_div(a: Column, b: Column) -> Column:
@@ -56,6 +60,11 @@ class ScanBounds:
     def single(self) -> bool:
         return len(self.splits) == 0
 
+    @property
+    def tasks(self) -> int:
+        """Partitions for the measured rows, with about ``ROWS_PER_TASK`` in each."""
+        return max(1, -(-self.n // ROWS_PER_TASK))
+
 
 def scan_bounds(df: DataFrame, on: str | Column, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                 balance: str = "quantile", weight: Column | None = None) -> ScanBounds:
@@ -169,8 +178,16 @@ class Scan:
     def summarize(self, *aggs: Column, source: DataFrame | None = None) -> DataFrame:
         return (source if source is not None else self.df).groupBy(*self.keys, BUCKET).agg(*aggs)
 
+    @property
+    def rows(self) -> DataFrame:
+        """The rows for the windows inside the groups.  With more than one bucket they are
+        dealt out here: adaptive execution would merge small partitions into ever larger ones."""
+        if self.single:
+            return self.df
+        return self.df.repartition(self.bounds.tasks, *self.part)
+
     def attach(self, carry: DataFrame, df: DataFrame | None = None) -> DataFrame:
-        return (df if df is not None else self.df).join(carry, on=self.keys + [BUCKET], how="left")
+        return (df if df is not None else self.rows).join(carry, on=self.keys + [BUCKET], how="left")
 
     def last_in_order(self, value: Column) -> Column:
         """Aggregate: ``value`` at the last row in scan order of a group."""
@@ -182,7 +199,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                        specs: Sequence[tuple[str, str, Column]],
                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                        bucket_on: str | Column | None = None,
-                       bounds: ScanBounds | None = None) -> DataFrame:
+                       bounds: ScanBounds | None = None, one_exchange: bool = False) -> DataFrame:
     """Add running aggregates per key in ``order``, up to and including each row.
 
     ``specs`` holds ``(name, kind, value)`` with kind ``sum``, ``count``,
@@ -190,6 +207,10 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     which gives arg-max style results, ``first`` is the value at the key's
     first row and ``total`` the sum over all the key's rows.  Sums and counts
     come out as BIGINT.
+
+    ``one_exchange`` summarizes the buckets after the rows are dealt out, not before.  It suits
+    structs, for which Spark sorts what it aggregates, if the values use every column of ``df``:
+    then both steps share the exchange.
     """
     scan = Scan(df, keys, order, bucket_on, rows_per_bucket, bounds=bounds)
     if scan.single:
@@ -221,7 +242,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             win = F.max if kind == "max" else F.min
             carry_cols.append(win(part_name).over(scan.earlier_buckets).alias(carry_name))
         elif kind == "first":
-            summary_aggs.append(F.min_by(F.struct(value.alias("v")), scan_order).alias(part_name))
+            summary_aggs.append(F.struct(F.min_by(value, scan_order).alias("v")).alias(part_name))
             whole = scan.buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
             carry_cols.append(F.first(part_name).over(whole).alias(carry_name))
         elif kind == "total":
@@ -230,26 +251,25 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             carry_cols.append(F.sum(part_name).over(whole).alias(carry_name))
         else:
             raise ValueError(f"unknown running aggregate kind {kind!r}")
-    summary = scan.summarize(*summary_aggs)
+    summary = scan.summarize(*summary_aggs, source=scan.rows if one_exchange else None)
     carry = summary.select(*scan.keys, BUCKET, *carry_cols)
-    out = scan.attach(carry)
-    for name, kind, value in specs:
-        carry_col = F.col(f"_c_{name}")
-        if kind == "sum":
-            cur = F.sum(value).over(scan.upto).cast("bigint")
-            out = out.withColumn(name, F.coalesce(carry_col, F.lit(0)) + cur)
-        elif kind == "count":
-            cur = F.count(value).over(scan.upto).cast("bigint")
-            out = out.withColumn(name, F.coalesce(carry_col, F.lit(0)) + cur)
+    local = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
+    # The windows come before the join, which then needs no sort of its own.
+    out = scan.attach(carry, scan.rows.withColumns(
+        {f"_l_{name}": local[kind](value).over(scan.upto) for name, kind, value in specs if kind in local}))
+    for name, kind, _ in specs:
+        carry_col, cur = F.col(f"_c_{name}"), F.col(f"_l_{name}")
+        if kind in ("sum", "count"):
+            out = out.withColumn(name, F.coalesce(carry_col, F.lit(0)) + cur.cast("bigint"))
         elif kind == "max":
-            out = out.withColumn(name, F.greatest(carry_col, F.max(value).over(scan.upto)))
+            out = out.withColumn(name, F.greatest(carry_col, cur))
         elif kind == "first":
             out = out.withColumn(name, carry_col["v"])
         elif kind == "total":
             out = out.withColumn(name, carry_col.cast("bigint"))
         else:
-            out = out.withColumn(name, F.least(carry_col, F.min(value).over(scan.upto)))
-    drop = [BUCKET] + [f"_c_{n}" for n, _, _ in specs]
+            out = out.withColumn(name, F.least(carry_col, cur))
+    drop = [BUCKET] + [f"{part}{n}" for n, _, _ in specs for part in ("_c_", "_l_")]
     return out.drop(*drop)
 
 
@@ -296,13 +316,14 @@ def running_top_values(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                        bounds: ScanBounds | None = None) -> DataFrame:
     """Add ``name``: array of the k largest ``value`` so far per key, descending."""
     scan = Scan(df, keys, order, None, rows_per_bucket, bounds=bounds)
-    win, mcols = chained_top(scan.df, scan.upto, scan.within, value, k)
+    win, mcols = chained_top(scan.rows, scan.upto, scan.within, value, k)
     local = F.filter(F.array(*[F.col(c) for c in mcols]), lambda x: x.isNotNull())
     win = win.withColumn("_local", local).drop(*mcols)
     if scan.single:
         return win.withColumnRenamed("_local", name).drop(BUCKET)
     # Top k of each (key, bucket): the in-bucket result at its last row.
-    summary = scan.summarize(scan.last_in_order(F.col("_local")).alias("_bt"), source=win)
+    last = F.max_by("_local", F.col(scan.order[0]) if len(scan.order) == 1 else F.struct(*scan.order))
+    summary = scan.summarize(last.alias("_bt"), source=win)
     # Prefix top k over earlier buckets: explode the <= k values per bucket and
     # run the same chained maxima over the small table.
     exploded = summary.select(*scan.keys, BUCKET, F.posexplode("_bt").alias("_i", "_v"))
