@@ -5,11 +5,12 @@ import re
 
 import pytest
 
-from tidewater.operators import running, scan
+from tidewater.operators import alerts, running, scan
 from tidewater.sources.tables import READINGS_SCHEMA
 
 CASES = {
     "running_max_by": running.running_max_by,
+    "jump_alert_ttl": alerts.jump_alert_ttl,
 }
 
 

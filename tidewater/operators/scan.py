@@ -29,6 +29,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKET = "_bucket"
 
@@ -190,9 +191,14 @@ class Scan:
         return (df if df is not None else self.rows).join(carry, on=self.keys + [BUCKET], how="left")
 
     def last_in_order(self, value: Column) -> Column:
-        """Aggregate: ``value`` at the last row in scan order of a group."""
+        """Aggregate: ``value`` at the last row in scan order of a group.  The fields of a
+        struct are picked one by one: Spark aggregates plain values without sorting the rows."""
         order = F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
-        return F.max_by(value, order)
+        kind = self.df.select(value.alias("v")).schema["v"].dataType
+        if not isinstance(kind, StructType):
+            return F.max_by(value, order)
+        fields = F.struct(*[F.max_by(value[name], order).alias(name) for name in kind.names])
+        return F.when(F.max_by(value.isNotNull(), order), fields)
 
 
 def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -284,11 +290,10 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     wrapped = F.struct(value.alias("v"))
     if scan.single:
         return scan.df.withColumn(name, F.lag(wrapped).over(scan.within)["v"]).drop(BUCKET)
-    summary = scan.summarize(scan.last_in_order(wrapped).alias("_last"))
+    summary = scan.summarize(F.struct(scan.last_in_order(value).alias("v")).alias("_last"))
     carry = summary.select(*scan.keys, BUCKET, F.lag("_last").over(scan.buckets).alias("_carry"))
-    out = scan.attach(carry)
-    prev = F.coalesce(F.lag(wrapped).over(scan.within), F.col("_carry"))
-    return out.withColumn(name, prev["v"]).drop("_carry", BUCKET)
+    out = scan.attach(carry, scan.rows.withColumn("_before", F.lag(wrapped).over(scan.within)))
+    return out.withColumn(name, F.coalesce("_before", "_carry")["v"]).drop("_before", "_carry", BUCKET)
 
 
 def chained_top(df: DataFrame, upto, row_window, value: str, k: int,
