@@ -5,12 +5,13 @@ import re
 
 import pytest
 
-from tidewater.operators import alerts, running, scan
+from tidewater.operators import alerts, reports, running, scan
 from tidewater.sources.tables import READINGS_SCHEMA
 
 CASES = {
     "running_max_by": running.running_max_by,
     "jump_alert_ttl": alerts.jump_alert_ttl,
+    "level_report": reports.level_report,
 }
 
 
@@ -25,3 +26,12 @@ def test_rows_of_a_task_are_bounded(spark, monkeypatch, name):
     dealt = re.findall(r"Exchange hashpartitioning\(id#\d+, _bucket#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)
     assert dealt and set(dealt) == {"20"}
     assert out.count() > 0
+
+
+def test_report_groups_readings_in_bounded_partitions(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 10, raising=False)
+    rows = [(i, "s1", i, i % 5, None, 0) for i in range(200)]
+    out = reports.level_report(spark.createDataFrame(rows, READINGS_SCHEMA), rows_per_bucket=50)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(id#\d+, ts#\d+L, 20\), REPARTITION_BY_NUM", plan)
+    assert [(r.level_min, r.level_max, r.covered_s) for r in out.collect()] == [(0, 4, 209)]

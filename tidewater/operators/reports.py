@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import DEFAULT_ROWS_PER_BUCKET, with_previous
+from tidewater.operators.scan import DEFAULT_ROWS_PER_BUCKET, scan_bounds, with_previous
 
 
 def level_report(readings: DataFrame, hold: int = 10, period: int = 3600, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -15,9 +15,12 @@ def level_report(readings: DataFrame, hold: int = 10, period: int = 3600, rows_p
     (equal id, time and level) count once; of several readings of one second the latest arrival counts.
     """
     whole = readings.where("id IS NOT NULL AND ts IS NOT NULL AND vc IS NOT NULL")
+    # Both groupings work inside these partitions, whose size does not grow with the table.
+    bounds = scan_bounds(whole.select((-F.col("ts")).alias("_back")), "_back", rows_per_bucket)
+    whole = whole.select("id", "ts", "vc", "seq").repartition(bounds.tasks, "id", "ts")
     once = whole.groupBy("id", "ts", "vc").agg(F.min("seq").alias("seq"))
     levels = once.groupBy("id", "ts").agg(F.max_by("vc", "seq").alias("vc")).withColumn("_back", -F.col("ts"))
-    held = with_previous(levels, ["id"], ["_back"], F.col("ts"), "_next", rows_per_bucket)
+    held = with_previous(levels, ["id"], ["_back"], F.col("ts"), "_next", bounds=bounds)
     held = held.withColumn("_end", F.least(F.col("_next"), F.col("ts") + hold))
     hour = lambda t: t - F.pmod(t, F.lit(period))
     parts = held.withColumn("hour_start", F.explode(F.sequence(hour(F.col("ts")), hour(F.col("_end") - 1), F.lit(period).cast("bigint"))))
