@@ -5,13 +5,14 @@ import re
 
 import pytest
 
-from tidewater.operators import alerts, reports, running, scan
+from tidewater.operators import alerts, reports, running, scan, windows
 from tidewater.sources.tables import READINGS_SCHEMA
 
 CASES = {
     "running_max_by": running.running_max_by,
     "jump_alert_ttl": alerts.jump_alert_ttl,
     "level_report": reports.level_report,
+    "session_window": windows.sessions,
 }
 
 

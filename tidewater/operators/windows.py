@@ -89,7 +89,7 @@ def sessions(readings: DataFrame, gap: int = 10, key: str = "id", ts: str = "ts"
     scan = Scan(df, [key], [ts], rows_per_bucket=rows_per_bucket)
     prev = F.lag(ts).over(scan.within)
     starts = (prev.isNull() | (F.col(ts) - prev > gap)).cast("int")
-    local = scan.df.withColumn("_start", starts).withColumn(
+    local = scan.rows.withColumn("_start", starts).withColumn(
         "_j", F.sum("_start").over(scan.upto) - 1)
     if scan.single:
         out = local.groupBy(key, "_j").agg(
