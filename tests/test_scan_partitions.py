@@ -7,9 +7,11 @@ import pytest
 
 from tidewater.operators import alerts, reports, running, scan, windows
 from tidewater.sources.tables import READINGS_SCHEMA
+from tidewater.streaming import scans
 
 CASES = {
     "running_max_by": running.running_max_by,
+    "count_window_stream": lambda r, rows_per_bucket: (lambda s: s.scan(s.own_values(r), scan.scan_bounds(r, "seq", rows_per_bucket)))(scans.count_window_scan()),
     "jump_alert_ttl": alerts.jump_alert_ttl,
     "level_report": reports.level_report,
     "session_window": windows.sessions,
