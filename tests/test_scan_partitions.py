@@ -14,6 +14,7 @@ CASES = {
     "count_window_stream": lambda r, rows_per_bucket: (lambda s: s.scan(s.own_values(r), scan.scan_bounds(r, "seq", rows_per_bucket)))(scans.count_window_scan()),
     "jump_alert_ttl": alerts.jump_alert_ttl,
     "running_reduce": running.running_reduce,
+    "jump_alert": alerts.jump_alert,
     "level_report": reports.level_report,
     "session_window": windows.sessions,
 }
