@@ -15,6 +15,7 @@ CASES = {
     "jump_alert_ttl": alerts.jump_alert_ttl,
     "running_reduce": running.running_reduce,
     "jump_alert": alerts.jump_alert,
+    "running_avg": running.running_avg,
     "level_report": reports.level_report,
     "session_window": windows.sessions,
 }
