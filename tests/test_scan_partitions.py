@@ -16,6 +16,7 @@ CASES = {
     "running_reduce": running.running_reduce,
     "jump_alert": alerts.jump_alert,
     "running_avg": running.running_avg,
+    "running_total": running.running_total,
     "level_report": reports.level_report,
     "session_window": windows.sessions,
 }
