@@ -17,6 +17,7 @@ CASES = {
     "jump_alert": alerts.jump_alert,
     "running_avg": running.running_avg,
     "running_total": running.running_total,
+    "count_window": windows.count_windows,
     "level_report": reports.level_report,
     "session_window": windows.sessions,
 }
