@@ -18,6 +18,7 @@ CASES = {
     "running_avg": running.running_avg,
     "running_total": running.running_total,
     "count_window": windows.count_windows,
+    "running_max": running.running_max,
     "level_report": reports.level_report,
     "session_window": windows.sessions,
 }
