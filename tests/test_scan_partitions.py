@@ -19,6 +19,7 @@ CASES = {
     "running_total": running.running_total,
     "count_window": windows.count_windows,
     "running_max": running.running_max,
+    "running_sum": running.running_sum,
     "level_report": reports.level_report,
     "session_window": windows.sessions,
 }
