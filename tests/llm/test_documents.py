@@ -7,8 +7,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -238,3 +241,17 @@ def test_unknown_scripts_are_no_evidence(spark):
     asked = spark.createDataFrame([(1, "это русский текст"), (2, text["en"])], "doc_id long, text string")
     got = {r.doc_id: r.lang_score for r in language.label_languages(asked, model).collect()}
     assert got[1] == 0 and got[2] > 0.9
+
+
+def test_words_are_scored_a_few_at_a_time():
+    words = pa.array([f"{i * 7919:x}word".encode() for i in range(100_000)], pa.binary())
+    weights = np.random.default_rng(1).random((language.FEATURES, 3), np.float32)
+    model = language.LanguageModel(["a", "b", "c"], weights, np.ones((len(language.SCRIPT_NAMES), 3), bool))
+    tracemalloc.start()
+    scores = language._scores(words, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000  # the sequences of all words together take over 100 MB
+    for i in (0, 8191, 8192, 99_999):
+        codes, _ = language._sequences(words.slice(i, 1))
+        assert np.allclose(scores[i], weights[codes].sum(0))

@@ -36,6 +36,8 @@ LENGTHS = (2, 3, 4)  # bytes in a character sequence; a word's edges count as a
 SWITCH_PRICE = 12.0
 SCRIPT_SHARE = 0.01  # a language is a candidate for a script that holds this share of its words
 SLICE_BYTES = 3_000_000
+SCORED_WORDS = 8192  # distinct words scored at a time; each takes some 1 KB
+RETURNED_ROWS = 1000  # texts in a batch of results
 
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -100,6 +102,15 @@ def _scripts(words: pa.BinaryArray) -> np.ndarray:
     return script
 
 
+def _scores(words: pa.BinaryArray, model: LanguageModel) -> np.ndarray:
+    """How well each word fits each language by its character sequences."""
+    scores = np.empty((len(words), len(model.languages)), np.float32)
+    for i in range(0, len(words), SCORED_WORDS):
+        codes, at = _sequences(words.slice(i, SCORED_WORDS))
+        scores[i:i + SCORED_WORDS] = np.add.reduceat(model.weights[codes], at[:-1], axis=0)
+    return scores
+
+
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", rows_per_language: int = 4000) -> LanguageModel:
     """Learn the languages in ``lang`` from about ``rows_per_language`` texts of each.
 
@@ -121,7 +132,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", rows_
         scripts = np.zeros((len(languages), len(SCRIPT_NAMES)), np.int64)
         for batch in batches:
             of_row = np.array([languages.index(x) for x in batch.column("_lang").to_pylist()])
-            for first, data, offsets in slices(batch.column("_text"), SLICE_BYTES):
+            for first, data, offsets in slices(batch.column("_text")):
                 start, _, words, word = _letter_runs(data, offsets)
                 if not len(words):
                     continue
@@ -135,7 +146,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", rows_
 
     features = np.zeros((len(languages), FEATURES))
     scripts = np.zeros((len(languages), len(SCRIPT_NAMES)))
-    for row in sample.mapInArrow(count, "features binary, scripts binary").toLocalIterator():  # at most 8 rows
+    for row in sample.mapInArrow(frees_memory(count), "features binary, scripts binary").toLocalIterator():  # at most 8 rows
         features += np.frombuffer(row.features, np.int64).reshape(features.shape)
         scripts += np.frombuffer(row.scripts, np.int64).reshape(scripts.shape)
     likely = np.log((features + 0.5) / (features.sum(1, keepdims=True) + 0.5 * FEATURES))
@@ -194,8 +205,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -
                 start, end, words, word = _letter_runs(data, offsets)
                 if not len(words):
                     continue
-                codes, at = _sequences(words)
-                scores = np.add.reduceat(model.weights[codes], at[:-1], axis=0)
+                scores = _scores(words, model)
                 allowed = model.scripts[_scripts(words)]
                 known = allowed.any(1)
                 scores = np.where(allowed, scores, np.float32(-30))
@@ -205,7 +215,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -
                 held = np.bincount(row * len(model.languages) + labels, end - start, (len(offsets) - 1) * len(model.languages)).reshape(-1, len(model.languages))
                 backed = np.bincount(row * len(model.languages) + labels, (end - start) * known[word], held.size).reshape(held.shape)
                 total = held.sum(1)
-                point = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+                point = np.zeros(len(data) + 1, np.int32)
+                np.cumsum((data & 0xC0) != 0x80, out=point[1:])
                 opens = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (labels[1:] != labels[:-1])))
                 closes = np.append(opens[1:], len(row)) - 1
                 for a, b in zip(opens.tolist(), closes.tolist()):
@@ -218,6 +229,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -
                         found[first + r], sure[first + r] = model.languages[held[r].argmax()], backed[r, held[r].argmax()] / total[r]
                     else:
                         parts[first + r] = []
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found), pa.array(sure), pa.array(parts, arrow)], schema.names)
+            out = pa.RecordBatch.from_arrays([*batch.columns, pa.array(found), pa.array(sure), pa.array(parts, arrow)], schema.names)
+            for i in range(0, batch.num_rows, RETURNED_ROWS):
+                yield out.slice(i, RETURNED_ROWS)
 
     return slim.mapInArrow(frees_memory(label), schema)
