@@ -131,6 +131,29 @@ def test_packing_round_trip(spark, vocabulary):
     assert used <= 1.1 * sum(map(len, want.values()))  # a cut inside a sentence costs a third of so short a sequence
 
 
+def test_new_words_of_letters_are_not_tokenized_one_by_one(vocabulary):
+    import pyarrow as pa
+
+    from tidewater.llm.wordtokens import WordTokenizer
+
+    class Counting:
+        sent = 0
+
+        def __getattr__(self, name):
+            return getattr(model, name)
+
+        def encode_batch_fast(self, texts, **options):
+            self.sent += len(texts)
+            return model.encode_batch_fast(texts, **options)
+
+    words = WordTokenizer(vocabulary)
+    model, words.model = words.model, Counting()
+    texts = [" ".join(f"{a}{b}{c}" for b in "aeiouäöüéèßœ" for c in "bdfgklmnprst") for a in ("st", "É", "gr", "ñ")]
+    (_, ids, ends), = words.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [model.encode(t, add_special_tokens=False).ids for t in texts]
+    assert words.model.sent < 10  # for some 600 different words
+
+
 def test_packing_cuts_are_the_cheapest():
     import numpy as np
 

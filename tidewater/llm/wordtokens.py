@@ -2,7 +2,8 @@
 
 For vocabularies that lower-case texts, drop white space and never join
 letters to other characters, a text's ids are those of its words and
-punctuation one after the other.
+punctuation one after the other.  Lower-case ASCII letters must reach the
+vocabulary's model as they are.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 
 from tidewater.llm.textbytes import LOWER, slices
 
-CACHED_WORDS = 200_000  # some 50 MB
+CACHED_WORDS = 400_000  # some 100 MB
 LEARNT_WORDS = 4000
 SLICE_BYTES = 400_000
 
@@ -42,11 +43,15 @@ class WordTokenizer:
         self.starts = np.zeros(1, np.int64)  # where each known word's ids begin, and the end
 
     def _learn(self, words: list[str]) -> None:
-        plain, other = [], []
+        # Most new words are letters only: the model takes a-z directly, and accented Latin words are sent many at a time.
+        bare, plain, other = [], [], []
         for w in words:
-            (plain if w.isascii() and w.isalpha() else other).append(w)
+            letters = w.lower().isalpha()  # not so where lower case adds a mark
+            (bare if letters and w.isascii() and w.islower() else plain if letters and max(w) < "\u0250" else other).append(w)
+        tokenize = self.model.model.tokenize
+        direct = [[t.id for t in tokenize(w)] for w in bare]
         joined = self.model.encode_batch_fast([" ".join(plain[i:i + 200]) for i in range(0, len(plain), 200)], add_special_tokens=False)
-        apart = [x.ids for x in self.model.encode_batch_fast(other, add_special_tokens=False)]
+        apart = direct + [x.ids for x in self.model.encode_batch_fast(other, add_special_tokens=False)]
         flat = np.concatenate([np.zeros(0, np.uint32), *(np.array(x.ids, np.uint32) for x in joined)])
         ends = np.concatenate([np.flatnonzero(self.closes[flat]) + 1, len(flat) + np.cumsum([len(x) for x in apart], dtype=np.int64)])
         flat = np.concatenate([flat, np.array([i for x in apart for i in x], np.uint32)])
@@ -55,7 +60,7 @@ class WordTokenizer:
             self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(flat)), np.uint32)])
         self.ids[last:last + len(flat)] = flat
         at = len(self.starts) - 1
-        self.known.update(zip(plain + other, range(at, at + len(words))))
+        self.known.update(zip(plain + bare + other, range(at, at + len(words))))
         self.starts = np.concatenate([self.starts, last + ends])
 
     def encode(self, texts: pa.Array):
