@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
-from tidewater.llm.shingles import _same_enough_signatures, _signatures, drop_similar, group_similar
+from tidewater.llm.shingles import SKETCH, _may_link, _same_enough_signatures, _signatures, drop_similar, group_similar
 
 
 def by_pairs(rows, size, percent):
@@ -69,3 +69,10 @@ def test_signatures_of_different_lengths_rule_out_only_unlinked_sets():
     a, b, c = (packed[i:j].tobytes() for i, j in zip(at, at[1:]))
     n = np.array([4000, 4000]), np.array([4200, 4200])
     assert list(_same_enough_signatures([a, a], [b, c], *n, 90)) == [True, False]
+
+
+def test_sets_with_too_many_rarer_shingles_are_not_compared(spark):
+    # Of 400 and 400 shingles, 88 may differ at a similarity of 0.8.
+    rows = spark.createDataFrame([(44, 44), (45, 44), (None, 89)], "before_a int, before_b int").withColumns(
+        {"n_a": F.lit(400), "n_b": F.lit(400)} | {f"{c}_{x}": F.lit(0) for c in SKETCH for x in "ab"})
+    assert {r.before_a for r in rows.where(_may_link(80)).collect()} == {44, None}

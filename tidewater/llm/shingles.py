@@ -6,7 +6,9 @@ The sets of shingles form a metric space under the Jaccard distance.
    pivots it holds, and ties go to the rarest.  Two documents within the
    threshold need not have the same nearest pivot, so each is copied to the
    regions of as many further pivots as the triangle inequality leaves open:
-   for a similarity of 0.9, a tenth of its shingles.
+   for a similarity of 0.9, a tenth of its shingles.  In the region of the
+   rarest pivot that both hold, all rarer shingles of either set them apart;
+   where these are too many, the two are not compared.
 2. Within a region documents act as pivots in turn: one is compared with all
    others, then four more, and so on, until every pair that is not yet known
    to be connected has been decided.  Copies of one text are settled
@@ -32,7 +34,7 @@ from tidewater.llm.textbytes import LOWER, frees_memory, mix, prefix_hashes, sli
 COUNTERS = 1 << 20  # for how common shingles are; sharing a counter only costs time
 CHUNKS = 16
 SIGNATURE_BITS = 1024  # at least; a large set has about one bit for each shingle
-SKETCH = ["s0", "s1", "s2", "s3"]  # the signature folded to 256 bits, carried by every member of a region
+SKETCH = [f"s{i}" for i in range(8)]  # the signature folded to 512 bits, carried by every member of a region
 SPREAD = 16
 
 
@@ -96,9 +98,11 @@ def _same_enough_sets(a, b, n_a, n_b, percent):
 
 def _may_link(percent: int) -> str:
     """Condition on two members of a region.  Their sketches differ in at most as many bits
-    as their sets do in shingles, so it only rules out pairs that cannot be linked."""
+    as their sets do in shingles, and in the first region that they share none has a shingle
+    ``before`` it that the other has too.  So it only rules out pairs that cannot be linked."""
     apart = " + ".join(f"bit_count({b}_a ^ {b}_b)" for b in SKETCH)
     return (f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) AND "
+            f"{100 + percent} * coalesce(before_a + before_b, 0) <= {100 - percent} * (n_a + n_b) AND "
             f"{100 + percent} * (n_a + n_b - ({apart})) >= {2 * percent} * (n_a + n_b)")
 
 
@@ -113,7 +117,8 @@ def _with_facts(pairs: DataFrame, facts: DataFrame) -> DataFrame:
 
 def _join_regions(members: DataFrame, facts: DataFrame, test: Callable, percent: int) -> DataFrame:
     """Smallest document ``comp`` that each document of a region is connected
-    with, by pairs that pass ``test`` on their ``fact``.  ``members``: region, ``_id``, ``n`` and the sketch."""
+    with, by pairs that pass ``test`` on their ``fact``.  ``members``: region, ``_id``, ``n``, the sketch
+    and ``before``, the number of its shingles that are rarer than the region's (null: not known)."""
     # First the documents found in the most regions: an original comes before its edited copies.
     order = Window.partitionBy("region").orderBy(F.desc("regions"), "_id")
     members = members.join(members.groupBy("_id").agg(F.count(F.lit(1)).alias("regions")), "_id")
@@ -131,7 +136,7 @@ def _join_regions(members: DataFrame, facts: DataFrame, test: Callable, percent:
                 yield batch.select(["comp_a", "comp_b"]).filter(linked)
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("region", *[F.col(c).alias(f"{c}_{name}") for c in ("_id", "n", "comp", "rank", *SKETCH)])
+        return rows.select("region", *[F.col(c).alias(f"{c}_{name}") for c in ("_id", "n", "comp", "rank", "before", *SKETCH)])
 
     done, more = 0, 1
     while not members.isEmpty():
@@ -205,18 +210,19 @@ def group_similar(docs: DataFrame, text: str = "text", row_id: str = "doc_id", s
             found_in = found[np.lexsort((found, common.value[(found % np.uint64(COUNTERS)).astype(np.int64)], row))]
             open_ = count - -(-count * percent // 100) + 1
             first = np.cumsum(count) - count
-            near = np.arange(len(found)) - first[row] < open_[row]
+            before = np.arange(len(found)) - first[row]
+            near = before < open_[row]
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found))])
             content = (total[first + count] - total[first]).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                found_in[near].view(np.int64), content[row[near]], ids[row[near]])], ["region", "f2", "_id"])
+                found_in[near].view(np.int64), content[row[near]], ids[row[near]], before[near].astype(np.int32))], ["region", "f2", "_id", "before"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One member for each different set, from regions that have several (or may go on in the next partition).
         Regions are named by their members, so that those with the same ones become one."""
         held, opening = None, True
 
-        def members(region, content, ids, edge):
+        def members(region, content, ids, before, edge):
             same = region[1:] == region[:-1]
             first = np.append(True, ~(same & (content[1:] == content[:-1])))
             starts = np.flatnonzero(np.append(True, ~same))
@@ -227,7 +233,7 @@ def group_similar(docs: DataFrame, text: str = "text", row_id: str = "doc_id", s
                 several[[0, -1]] = True
                 name[[0, -1]] = region[[0, -1]]
             keep = first & several[group]
-            return pa.RecordBatch.from_arrays([pa.array(name[group][keep]), pa.array(ids[keep])], ["region", "_id"])
+            return pa.RecordBatch.from_arrays([pa.array(name[group][keep]), pa.array(ids[keep]), pa.array(before[keep])], ["region", "_id", "before"])
 
         for part in sorted_groups(batches):
             if held is not None:
@@ -237,16 +243,18 @@ def group_similar(docs: DataFrame, text: str = "text", row_id: str = "doc_id", s
         if held is not None:
             yield members(*held, True)
 
-    facts = stored(rows.mapInArrow(frees_memory(describe), "_id long, n long, f1 long, f2 long, s0 long, s1 long, s2 long, s3 long, fact binary"), "shingles")
+    facts = stored(rows.mapInArrow(frees_memory(describe), ", ".join(f"{c} long" for c in ("_id", "n", "f1", "f2", *SKETCH)) + ", fact binary"), "shingles")
     equal = ["n", "f1", "f2"]
     firsts = facts.where("n > 0").groupBy(*equal).agg(F.min("_id").alias("_first"))
     first_of = stored(facts.join(firsts, equal, "left").groupBy("_id").agg(F.min(F.coalesce("_first", "_id")).alias("_first")), "shingles")
     order = ["region", "f2", "_id"]
-    members = (rows.mapInArrow(frees_memory(regions), "region long, f2 long, _id long").repartitionByRange(*order).sortWithinPartitions(*order)
-               .mapInArrow(shared, "region long, _id long")
-               .join(first_of, "_id").select("region", F.col("_first").alias("_id")).distinct())
-    facts_of = stored(facts.groupBy("_id").agg(F.max(F.struct("n", *SKETCH, "fact")).alias("m")).select("_id", "m.*"), "shingles")
-    members = stored(members.join(facts_of.drop("fact"), "_id"), "regions")
+    members = (rows.mapInArrow(frees_memory(regions), "region long, f2 long, _id long, before int").repartitionByRange(*order).sortWithinPartitions(*order)
+               .mapInArrow(shared, "region long, _id long, before int")
+               .join(first_of, "_id").groupBy("region", F.col("_first").alias("_id")).agg(F.min("before").alias("before")))
+    facts_of = stored(facts.groupBy("_id").agg(F.max(F.struct("n", *SKETCH, "fact")).alias("m"), (F.min("f2") == F.max("f2")).alias("one_text"))
+                      .select("_id", "m.*", "one_text"), "shingles")
+    members = members.join(facts_of.drop("fact"), "_id").withColumn("before", F.when(F.col("one_text"), F.col("before")))
+    members = stored(members.drop("one_text"), "regions")
     near = _join_regions(members, facts_of, _same_enough_signatures, percent)
     near = stored(near.join(near.groupBy("comp").count().where("count > 1"), "comp").select("_id", "comp"), "regions")
 
@@ -257,7 +265,7 @@ def group_similar(docs: DataFrame, text: str = "text", row_id: str = "doc_id", s
 
     sets = stored(rows.join(near.select("_id"), "_id", "left_semi").dropDuplicates(["_id"]).mapInArrow(frees_memory(whole_sets), "_id long, fact binary"), "shingles")
     # Only documents that the signatures connect can be linked.
-    together = members.join(near, "_id").select(F.xxhash64("region", "comp").alias("region"), "_id", "n", *SKETCH)
+    together = members.join(near, "_id").select(F.xxhash64("region", "comp").alias("region"), "_id", "n", "before", *SKETCH)
     comps = _join_regions(together, sets, _same_enough_sets, percent)
     groups = (first_of.join(comps.withColumnRenamed("_id", "_first"), "_first", "left")
               .select("_id", F.coalesce("comp", "_first").alias("_group")))
